@@ -1,0 +1,157 @@
+"""Whole runs from the price histories to delivered predictions. They write files; none sends mail."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quarterwatt.cluster import run_together
+from quarterwatt.columns import ACTUAL, ACTUAL_PRICE, DAM_PRICE, FORECAST_PRICE, PREDICTED, PRICE, STAMP, TARGET_PRICE, TARGET_STAMP, ZONE
+from quarterwatt.features.aligned import ALIGNED_FEATURES
+from quarterwatt.features.histories import Histories, merged_dam
+from quarterwatt.features.minute import MINUTE_FEATURES, minute_rows
+from quarterwatt.features.quarter_hour import AHEAD_FEATURES, FORECAST_MEAN, ahead_examples, means_ahead
+from quarterwatt.features.requests import CURRENT_PRICE, CUTOFF, PREDICTED_PRICE, PREDICTION_TIME, REQUEST_KEYS, TARGET_TIME
+from quarterwatt.functions.numbers import change_columns
+from quarterwatt.functions.text import run_stamp_text
+from quarterwatt.models.boosted_model import BoostedModel
+from quarterwatt.models.boosting import fit_boosted
+from quarterwatt.models.forest import Forest, fit_forest
+from quarterwatt.operators.metrics import overall_errors
+from quarterwatt.operators.quantiles import exact_median
+from quarterwatt.operators.splits import HOLDOUT, TEST, THREE_WAY, TRAIN, VALIDATION, Shares, part, split_at_random, split_in_time
+from quarterwatt.operators.timeline import Timeline
+from quarterwatt.operators.versions import current_prices, winning_rows
+from quarterwatt.plans.evaluation.boosted import minute_examples, train_minute_model
+from quarterwatt.plans.evaluation.forests import ALIGNED_FOREST
+from quarterwatt.plans.serving.inputs import cutoff_serving_row, minute_serving_row
+from quarterwatt.plans.serving.layouts import TYPE, attachment_rows, report_rows, tagged_rows, wide_rows
+from quarterwatt.plans.training.feature_tables import aligned_training_table
+from quarterwatt.sources.tables import ACTUALS, DAM_LATEST, FORECASTS, PRICE_HISTORIES, REQUESTS, read_tables
+from quarterwatt.storage.exports import run_name, write_csv, write_single_csv
+from quarterwatt.storage.workspace import JobFolder, materialize
+
+MODEL_FILE = "model.npz"
+
+
+def boosted_train_and_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train boosted trees on the histories, and predict each zone's next quarter-hour from the live feed.
+
+    Zones without a complete serving row are left out. The job writes the model, the predictions, a
+    CSV attachment and a report text per zone. Every row carries the model's test error, and that of
+    the training median to compare it with.
+    """
+    folder = JobFolder.open(spark, "boosted_train_and_forecast", output_dir)
+    examples = minute_examples(Histories.read(spark, data_dir))
+    test = part(examples, TEST)
+
+    def median_error() -> float | None:
+        median = F.lit(exact_median(part(examples, TRAIN), TARGET_PRICE))
+        return overall_errors(test.withColumn(PREDICTED, median), TARGET_PRICE)["mae"]
+
+    model, serving, median_mae = run_together(
+        spark, lambda: fit_boosted(examples, MINUTE_FEATURES), lambda: minute_serving_row(spark, data_dir, folder.path), median_error
+    )
+    model.save(spark, folder / MODEL_FILE)
+    errors = {"test_mae": overall_errors(model.predict(test), TARGET_PRICE)["mae"], "median_mae": median_mae}
+    predictions = folder.save(_with_figures(next_quarter_predictions(model, serving).drop(DAM_PRICE), errors), "predictions")
+    run_together(
+        spark,
+        lambda: write_csv(attachment_rows(tagged_rows(predictions, [ZONE], PREDICTION_TIME), [ZONE]), folder / "attachment"),
+        lambda: write_csv(report_rows(predictions, [ZONE], PREDICTION_TIME).select(ZONE, "report"), folder / "reports"),
+    )
+    folder.report(best_round=model.best_round, **errors)
+    return predictions
+
+
+def next_quarter_predictions(model: BoostedModel, rows: DataFrame) -> DataFrame:
+    """For each minute row, the current price, the one predicted for the next quarter-hour, and the change."""
+    names = {STAMP: PREDICTION_TIME, TARGET_STAMP: TARGET_TIME, FORECAST_PRICE: CURRENT_PRICE}
+    scored = model.predict(rows, PREDICTED_PRICE).select(ZONE, *names, DAM_PRICE, PREDICTED_PRICE)
+    return scored.withColumnsRenamed(names).withColumns(change_columns(CURRENT_PRICE, PREDICTED_PRICE))
+
+
+def batch_score(spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None) -> DataFrame:
+    """Score every forecast that has all its features, labelled or not, with a saved model.
+
+    Without `model_path`, a model is trained and saved first. The result is the stored table `scores`.
+    """
+    folder = JobFolder.open(spark, "batch_score", output_dir)
+    model = BoostedModel.load(spark, model_path or train_and_save(spark, data_dir, folder))
+    rows = minute_rows(Histories.read(spark, data_dir)).dropna(subset=MINUTE_FEATURES.names)
+    scores = model.predict(rows).select(ZONE, STAMP, TARGET_STAMP, FORECAST_PRICE, F.col(TARGET_PRICE).alias(ACTUAL), PREDICTED)
+    return folder.save(scores, "scores")
+
+
+def train_and_save(spark: SparkSession, data_dir: str, folder: JobFolder) -> str:
+    """Train the boosted minute model, save it in a job's folder and return its path."""
+    model, _ = train_minute_model(spark, data_dir)
+    model.save(spark, folder / MODEL_FILE)
+    return folder / MODEL_FILE
+
+
+def aligned_forest_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime | None = None
+) -> DataFrame:
+    """Train a forest on a random 80% of the shared stamps, and answer every request with two tagged rows.
+
+    A folder named by `run_time` gets the rows, a report per request, and the requests that have no
+    forecast at their cutoff, all as CSV. Every row carries the forest's test errors.
+    """
+    folder = JobFolder.open(spark, "aligned_forest_forecast", output_dir)
+    run = folder / run_name(run_time)
+    forecast, actual, requests = read_tables(spark, data_dir, FORECASTS, ACTUALS, REQUESTS)
+
+    def train() -> tuple:
+        rows = materialize(split_at_random(materialize(aligned_training_table(spark, data_dir)), ALIGNED_FOREST.seed))
+        forest = fit_forest(part(rows, TRAIN), ALIGNED_FEATURES, ALIGNED_FOREST)
+        return forest, overall_errors(forest.predict(part(rows, TEST)), ACTUAL_PRICE)
+
+    def describe_inputs() -> dict:
+        forecasts, latest = forecast.agg(F.count("*"), run_stamp_text(F.max(STAMP))).first()
+        return {"forecast_rows": forecasts, "actual_rows": actual.count(), "requests": requests.count(), "latest_forecast": latest}
+
+    (forest, errors), serving, inputs = run_together(spark, train, lambda: materialize(cutoff_serving_row(spark, data_dir)), describe_inputs)
+    errors = {f"test_{name}": value for name, value in errors.items()}
+    tagged = write_csv(tagged_rows(forest.predict(serving, PREDICTED_PRICE), REQUEST_KEYS), f"{run}/predictions")
+    reports = report_rows(wide_rows(tagged, REQUEST_KEYS), REQUEST_KEYS, CUTOFF).select(*REQUEST_KEYS, "report")
+    unanswered = requests.join(serving, REQUEST_KEYS, "left_anti")
+    _, unanswered_count = run_together(
+        spark, lambda: write_csv(reports, f"{run}/reports"), lambda: write_csv(unanswered, f"{run}/unanswered").count()
+    )
+    folder.report(**inputs, unanswered_requests=unanswered_count, **errors)
+    return _with_figures(tagged.select("request_id", TYPE, ZONE, STAMP, PRICE), errors)
+
+
+def submission_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Predict the quarter-hour after each zone's newest forecasts, and write the single file `submission.csv`.
+
+    A forest and boosted trees both learn from the older 80% of every zone, the boosted trees using
+    the last eighth of that to stop early. Whichever does better on the rest makes the prediction.
+    """
+    folder = JobFolder.open(spark, "submission_export", output_dir)
+    forecast, actual, dam, dam_latest = read_tables(spark, data_dir, *PRICE_HISTORIES, DAM_LATEST)
+    means = materialize(means_ahead(forecast))
+    timeline = Timeline.measure(means, actual, dam, dam_latest)
+    examples = materialize(timeline.merge(ahead_examples(means, current_prices(actual), merged_dam(dam, dam_latest), timeline)))
+    shares = Shares(THREE_WAY.train_end, HOLDOUT.train_end)
+    labelled = materialize(split_in_time(examples.dropna(subset=[ACTUAL_PRICE]), timeline, shares))
+
+    def with_test_error(model: Forest | BoostedModel) -> tuple:
+        return model, overall_errors(model.predict(part(labelled, TEST)), ACTUAL_PRICE)["mae"]
+
+    (forest, forest_mae), (boosted, boosted_mae) = run_together(
+        spark,
+        lambda: with_test_error(fit_forest(part(labelled, TRAIN, VALIDATION), AHEAD_FEATURES)),
+        lambda: with_test_error(fit_boosted(labelled, AHEAD_FEATURES)),
+    )
+    name, model = ("forest", forest) if forest_mae <= boosted_mae else ("boosted", boosted)
+    newest = model.predict(winning_rows(examples, [ZONE], STAMP), PRICE).select(ZONE, STAMP, FORECAST_MEAN, DAM_PRICE, PRICE)
+    predictions = folder.save(_with_figures(newest, {"model": name, "test_mae": min(forest_mae, boosted_mae)}), "predictions")
+    write_single_csv(predictions.select(ZONE, STAMP, PRICE), folder / "submission.csv")
+    folder.report(forest_test_mae=forest_mae, boosted_test_mae=boosted_mae, model=name)
+    return predictions
+
+
+def _with_figures(rows: DataFrame, figures: dict) -> DataFrame:
+    return rows.withColumns({name: F.lit(value) for name, value in figures.items()})

@@ -1,0 +1,128 @@
+"""Labels, features and predictions for forecasts as they arrive."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import timedelta
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quarterwatt.cluster import cached, run_together
+from quarterwatt.columns import DATASET, FORECAST_PRICE, PRICE, ROW_ID, STAMP, TABLE_NAME, ZONE
+from quarterwatt.features.histories import merged_dam
+from quarterwatt.features.minute import HISTORY_COLUMNS, HISTORY_ROWS, history_columns, minute_inputs
+from quarterwatt.features.refresh import STALE, narrow_for, plan_refresh
+from quarterwatt.features.requests import PREDICTED_PRICE, PREDICTION_TIME
+from quarterwatt.functions.clock import QUARTER_HOUR, shift_time
+from quarterwatt.models.boosted_model import BoostedModel
+from quarterwatt.operators.align import with_label
+from quarterwatt.operators.incremental import BLOCK, Scope, block_sizes, blocks_of
+from quarterwatt.operators.timeline import Timeline
+from quarterwatt.operators.versions import stamped_rows
+from quarterwatt.plans.serving.forecasts import MODEL_FILE, next_quarter_predictions, train_and_save
+from quarterwatt.sources.polls import parse_polls
+from quarterwatt.sources.tables import ACTUALS, DAM_HISTORY, DAM_LATEST, FORECASTS, POLLS, read_tables
+from quarterwatt.storage import files
+from quarterwatt.storage.keyed_table import KeyedTable
+from quarterwatt.storage.workspace import JobFolder, materialize
+from quarterwatt.streaming.ingest import first_published
+from quarterwatt.streaming.landing import SCHEMAS, arrivals, process_available
+
+
+def stream_label_join(spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None) -> DataFrame:
+    """Label each forecast once its next quarter-hour has settled. Either side may come first or be revised."""
+    folder = JobFolder.open(spark, "stream_label_join", output_dir)
+    histories = {name: _loaded_prices(folder, name) for name in (FORECASTS, ACTUALS)}
+    schema = "zone_id bigint, datetime_utc timestamp, forecast_price double, target_timestamp timestamp, target_actual_price double"
+    labelled = KeyedTable(spark, folder / "labelled", schema, [ZONE, STAMP])
+
+    def side(name: str, partner: timedelta) -> DataFrame:
+        rows = stamped_rows(arrivals(folder, data_dir, name, landing_dir))
+        return rows.withColumns({TABLE_NAME: F.lit(name), "partner_stamp": shift_time(STAMP, partner)})
+
+    def add_batch(batch: DataFrame, _: int) -> None:
+        both_ends = batch.select(ZONE, F.explode(F.array(STAMP, "partner_stamp")).alias(STAMP))
+        with cached(blocks_of(both_ends)) as blocks:
+            upserts = (partial(history.upsert, batch.where(F.col(TABLE_NAME) == name)) for name, history in histories.items())
+            scope, *_ = run_together(spark, lambda: Scope.of(blocks), *upserts)
+            forecast, actual = (history.read(scope).drop(ROW_ID) for history in histories.values())
+            labelled.upsert(with_label(forecast.withColumnRenamed(PRICE, FORECAST_PRICE), actual, how="inner"))
+
+    forecasts, actuals = run_together(spark, lambda: side(FORECASTS, QUARTER_HOUR), lambda: side(ACTUALS, -QUARTER_HOUR))
+    process_available(forecasts.unionByName(actuals), folder, add_batch)
+    return labelled.read()
+
+
+def stream_rolling_features(spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None) -> DataFrame:
+    """Keep lags, rolling mean and volatility for every forecast. A late row also corrects the 15 after it."""
+    folder = JobFolder.open(spark, "stream_rolling_features", output_dir)
+    history = _loaded_prices(folder, FORECASTS)
+    schema = "zone_id bigint, datetime_utc timestamp, " + ", ".join(f"{name} double" for name in (FORECAST_PRICE, *HISTORY_COLUMNS))
+    features = KeyedTable(spark, folder / "features", schema, [ZONE, STAMP])
+
+    def add_batch(forecasts: DataFrame, _: int) -> None:
+        with _absorb(folder, history, stamped_rows(forecasts)) as (context, scope):
+            timeline = Timeline.measure(context)
+            rows = timeline.look_back(context.withColumnRenamed(PRICE, FORECAST_PRICE), HISTORY_ROWS, history_columns(timeline.window))
+            features.upsert(narrow_for(scope, STALE).narrow(rows))
+
+    process_available(arrivals(folder, data_dir, FORECASTS, landing_dir), folder, add_batch)
+    return features.read()
+
+
+def stream_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Predict the next quarter-hour for every forecast on the feed, as first published, that has all its features.
+
+    The model is loaded once, from `model_path` or from the job's folder, where the first run trains
+    and saves it. If a late row leaves a minute without a feature, its prediction is withdrawn.
+    """
+    folder = JobFolder.open(spark, "stream_forecast", output_dir)
+    history = first_published(folder)
+    schema = (
+        "zone_id bigint, prediction_time timestamp, target_time timestamp, current_price double, dam_price double, "
+        "predicted_price double, price_change double"
+    )
+    predictions = KeyedTable(spark, folder / "predictions", schema, [ZONE, PREDICTION_TIME], time=PREDICTION_TIME)
+
+    def load_model() -> BoostedModel:
+        if not model_path and not files.exists(spark, folder / MODEL_FILE):
+            train_and_save(spark, data_dir, folder)
+        return BoostedModel.load(spark, model_path or folder / MODEL_FILE)
+
+    def prepare_dam() -> tuple[DataFrame, DataFrame]:
+        prices = materialize(merged_dam(*read_tables(spark, data_dir, DAM_HISTORY, DAM_LATEST)).sortWithinPartitions(STAMP))
+        return prices, materialize(block_sizes(prices, "dam_rows"))
+
+    model, (dam, dam_sizes), polls = run_together(spark, load_model, prepare_dam, lambda: arrivals(folder, data_dir, POLLS, landing_dir))
+
+    def add_batch(records: DataFrame, _: int) -> None:
+        with cached(records), _absorb(folder, history, records.where(F.isnotnull(STAMP)), dam_sizes) as (context, scope):
+            dam_context = narrow_for(scope, "dam").narrow(dam)
+            rows = narrow_for(scope, STALE).narrow(minute_inputs(context, dam_context, Timeline.measure(context, dam_context)))
+            predictions.upsert(next_quarter_predictions(model, rows), deleted=F.isnull(PREDICTED_PRICE))
+
+    process_available(parse_polls(polls.where(F.col(DATASET) == "forecast")).drop("reason", "detail"), folder, add_batch)
+    return predictions.read()
+
+
+def _loaded_prices(folder: JobFolder, name: str) -> KeyedTable:
+    return KeyedTable(folder.spark, folder / name, SCHEMAS[name], [ZONE, STAMP], ROW_ID)
+
+
+@contextmanager
+def _absorb(folder: JobFolder, history: KeyedTable, arrived: DataFrame, *facts: DataFrame) -> Iterator[tuple[DataFrame, Scope]]:
+    """Add forecasts to their history. Yields the part of it that their windows need, and the planned refresh.
+
+    The size of every block is kept in a small table of its own, so planning never scans the history.
+    A block that filled over several batches counts with the largest of them, which errs on the safe side.
+    """
+    schema = f"zone_id bigint, {BLOCK} timestamp, forecast_rows int"
+    sizes = KeyedTable(folder.spark, folder / "block_sizes", schema, [ZONE, BLOCK], "forecast_rows", time=BLOCK)
+    _, touched = run_together(folder.spark, lambda: history.upsert(arrived), lambda: sizes.upsert(block_sizes(arrived, "forecast_rows")))
+    with cached(plan_refresh(sizes.read(), touched.withColumn("forecast_changed", F.lit(True)), *facts)) as plan:
+        scope = Scope.of(plan)
+        with cached(history.read(narrow_for(scope, "forecast")).select(ZONE, STAMP, PRICE)) as context:
+            yield context, scope
