@@ -4,10 +4,11 @@ from quarterwatt.plans.evaluation.baselines import actual_vs_predicted, approx_e
 from quarterwatt.plans.evaluation.boosted import boosted_backtest, boosted_early_stopping, feature_importance, model_comparison
 from quarterwatt.plans.evaluation.forests import aligned_forest_backtest, per_zone_backtest, quarter_hour_forest_backtest, walk_forward_backtest
 from quarterwatt.plans.evaluation.sequences import recurrent_network_fit, sequence_backtest_no_leak, sequence_model_backtest, sequence_score
-from quarterwatt.plans.ingest.deliveries import csv_history_load, csv_parse_audit, input_contract_check, weather_csv_scan
+from quarterwatt.plans.ingest.deliveries import csv_history_load, csv_parse_audit, csv_series_scan, input_contract_check, weather_csv_scan
 from quarterwatt.plans.ingest.feeds import feed_snapshot_table, json_records_extract, rest_feed_scan
 from quarterwatt.plans.ingest.merges import dam_latest_merge, feed_history_upsert
 from quarterwatt.plans.quality.defects import duplicate_stamp_report, incomplete_row_report, series_gap_report, timestamp_parts
+from quarterwatt.plans.quality.feeds import feed_health_report, feed_revision_report, weather_measure_check
 from quarterwatt.plans.quality.previews import head_tail_preview, latest_n, latest_row, tail_mean
 from quarterwatt.plans.quality.profiles import approx_describe, describe_numeric, null_profile, series_summary
 from quarterwatt.plans.series.alignment import asof_join_backward, inner_align, next_bucket_label_join, outer_align, price_change, resample_mean, weather_asof_join
@@ -42,13 +43,16 @@ __all__ = [
     "chronological_split",
     "csv_history_load",
     "csv_parse_audit",
+    "csv_series_scan",
     "csv_to_minute_features",
     "cutoff_serving_row",
     "dam_latest_merge",
     "describe_numeric",
     "duplicate_stamp_report",
     "feature_importance",
+    "feed_health_report",
     "feed_history_upsert",
+    "feed_revision_report",
     "feed_snapshot_table",
     "filled_series_features",
     "forecast_error_by_lead",
@@ -107,4 +111,5 @@ __all__ = [
     "walk_forward_backtest",
     "weather_asof_join",
     "weather_csv_scan",
+    "weather_measure_check",
 ]

@@ -5,6 +5,7 @@ depend on the data. The blocks are kept in an RDD because a pass then needs neit
 conversion to Arrow, and because `treeReduce` adds the statistics up on the executors.
 """
 
+import gc
 import io
 import math
 import pickle
@@ -30,6 +31,9 @@ def cached_blocks(frame: DataFrame, pack: Callable[[pa.Table], Any], block_rows:
     ship_package(frame.sparkSession)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Workers collect garbage after every task. Sparing them the imported modules shortens each pass.
+        if not gc.get_freeze_count():
+            gc.freeze()
         for rows in _regroup(batches, block_rows):
             yield pa.record_batch({"block": [pickle.dumps(pack(rows))]})
 

@@ -78,12 +78,12 @@ def _grow_share(zone: pa.Table, features: FeatureSet, settings: ForestSettings)
     total = np.zeros(tests.sum())
     if tests.any():
         for group in batched(range(share, settings.trees, shares), math.ceil(_WORK_PER_SHARE / len(zone))):
-            total += _summed_predictions(inputs[trains], labels[trains], inputs[tests], len(group), settings, random)
+            total += summed_predictions(inputs[trains], labels[trains], inputs[tests], len(group), settings, random)
     held_out = zone.filter(tests)
     return pa.table({ZONE: held_out[ZONE], POSITION: held_out[POSITION], ACTUAL: labels[tests], "total": total})
 
 
-def _summed_predictions(
+def summed_predictions(
     inputs: np.ndarray, labels: np.ndarray, unseen: np.ndarray, trees: int, settings: ForestSettings, random: np.random.Generator
 ) -> np.ndarray:
     """Grow bootstrapped trees level by level, all at once, and lead the unseen rows down with them."""

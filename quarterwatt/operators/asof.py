@@ -65,3 +65,17 @@ def asof_join(left: DataFrame, timeline: Timeline, *lookups: Lookup) -> DataFram
         for output, value in lookup.outputs(F.col(name)).items()
     ]
     return matched.where(F.col(_IS_LEFT)).select(*left.columns, *outputs)
+
+
+def flag_matches(series: DataFrame, moments: DataFrame, timeline: Timeline, name: str) -> DataFrame:
+    """Flag the rows of a series that are in force at any of the moments, and a few more.
+
+    This shares its shuffle with the windows that follow. When the moments are few, only the flagged
+    rows then have to enter the as-of join.
+    """
+    series = timeline.split(series)
+    stacked = series.withColumn(_IS_LEFT, F.lit(False)).unionByName(
+        timeline.split(moments).withColumn(_IS_LEFT, F.lit(True)), allowMissingColumns=True
+    )
+    moment_or_end_follows = F.lead(_IS_LEFT, 1, True).over(timeline.window.orderBy(STAMP, _IS_LEFT))
+    return stacked.withColumn(name, moment_or_end_follows).where(~F.col(_IS_LEFT)).select(*series.columns, name)

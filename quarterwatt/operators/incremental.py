@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from quarterwatt.columns import STAMP, ZONE
 from quarterwatt.functions.clock import DAY, HOUR, bucket_number, floor_time, micros, utc_minute
+from quarterwatt.storage.workspace import materialize
 
 BLOCK = "block_start"
 
-# Two 8-byte keys per block: a few tens of megabytes as a hash table. Larger scopes are shuffled.
-MAX_BROADCAST_BLOCKS = 500_000
+# A scope of up to this many blocks, a few megabytes, is broadcast. Larger ones are stored and joined.
+MAX_BROADCAST_BLOCKS = 100_000
 _MAX_DAY_RANGES = 8
 
 
@@ -68,14 +69,19 @@ class Scope:
 
     blocks: DataFrame
     span: timedelta
-    block_count: int
     day_ranges: tuple[tuple[int, int], ...]
 
     @classmethod
     def of(cls, blocks: DataFrame, span: timedelta = HOUR) -> "Scope":
-        """Measure a stored or cached frame of blocks. One number per calendar day is collected."""
-        per_day = dict(blocks.groupBy(bucket_number(BLOCK, DAY)).count().collect())
-        return cls(blocks, span, sum(per_day.values()), _enclosing_ranges(sorted(per_day)))
+        """Compute a frame of blocks once, and note the calendar days that they lie in."""
+        listed = blocks.withColumn("day", bucket_number(BLOCK, DAY))
+        few = listed.limit(MAX_BROADCAST_BLOCKS + 1).toArrow()
+        if few.num_rows <= MAX_BROADCAST_BLOCKS:
+            listed, days = F.broadcast(blocks.sparkSession.createDataFrame(few)), few["day"].unique()
+        else:
+            listed = materialize(listed)
+            days = listed.select("day").distinct().toArrow()["day"]
+        return cls(listed, span, _enclosing_ranges(sorted(days.to_pylist())))
 
     def where(self, condition: Column) -> "Scope":
         """The part of the scope whose blocks meet a condition."""
@@ -88,13 +94,10 @@ class Scope:
 
     def narrow(self, rows: DataFrame, stamp: str = STAMP) -> DataFrame:
         """The rows whose stamp lies in a block of the scope."""
-        blocks = self.blocks.select(ZONE, BLOCK)
-        if self.block_count <= MAX_BROADCAST_BLOCKS:
-            blocks = F.broadcast(blocks)
         return (
             rows.where(self.covers(F.col(stamp), lambda day: F.timestamp_micros(F.lit(day * micros(DAY)))))
             .withColumn(BLOCK, floor_time(stamp, self.span))
-            .join(blocks, [ZONE, BLOCK], "left_semi")
+            .join(self.blocks.select(ZONE, BLOCK), [ZONE, BLOCK], "left_semi")
             .select(rows.columns)
         )
 

@@ -46,15 +46,15 @@ THREE_WAY = Shares(0.7, 0.85)
 HOLDOUT = Shares(0.8, 0.8)
 
 
-def split_in_time(rows: DataFrame, timeline: Timeline, shares: Shares) -> DataFrame:
+def split_in_time(rows: DataFrame, timeline: Timeline, shares: Shares, store: bool = False) -> DataFrame:
     """Add a `split` column by position in each series, so that models are tested on later rows only."""
-    return timeline.merge(timeline.number(rows)).withColumn(SPLIT, shares.label())
+    return timeline.merge(timeline.number(rows, store=store)).withColumn(SPLIT, shares.label())
 
 
 def stored_split(table: DataFrame, shares: Shares) -> DataFrame:
     """Compute a table once, split it in time and store the result, for the many passes of training."""
     rows = materialize(table)
-    return materialize(split_in_time(rows, Timeline.measure(rows), shares))
+    return split_in_time(rows, Timeline.measure(rows), shares, store=True)
 
 
 def split_at_random(series: DataFrame, seed: int, test_one_in: int = 5, like: DataFrame | None = None) -> DataFrame:

@@ -29,14 +29,21 @@ POSITION = "position"
 SERIES_ROWS = "series_rows"
 
 SERIES_LIMIT_SETTING = "spark.quarterwatt.maxSeriesRows"
-NEVER_CUT_UP_TO = 20_000
 ALWAYS_CUT_ABOVE = 2_000_000
+NEVER_CUT_UP_TO = 100_000
+
+# A series without keys has no neighbours that would keep the other cores busy, so it is cut sooner.
+NEVER_CUT_UNKEYED_UP_TO = 10_000
 
 # Slices grow rather than exceed this number. It bounds the cut points and the slice summaries,
 # which are all that is broadcast here, to a few megabytes at any data size.
 MAX_SLICES = 250_000
 _SAMPLES_PER_SLICE = 50
 
+# Slices are dealt to tasks by hash, which comes out even only if each task gets several.
+_SLICES_PER_SHARE = 16
+_MAX_PUSHED_KEYS = 200
+
 _WHOLE = "_series"
 _CUTS = "_cuts"
 _SLICE = "_slice"
@@ -52,6 +59,7 @@ class Timeline:
     order: tuple[str, ...]
     cuts: DataFrame | None = None
     most_cuts: int = 0
+    cut_keys: tuple[Column, ...] = ()
 
     @classmethod
     def measure(cls, *frames: DataFrame, keys: Sequence[str] = (ZONE,), order: Sequence[str] = (STAMP,)) -> "Timeline":
@@ -63,10 +71,10 @@ class Timeline:
         uncut = cls(tuple(keys), tuple(order))
         rows = reduce(DataFrame.unionByName, (frame.select(*keys, *order) for frame in frames))
         total, longest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-        limit = _series_limit(rows.sparkSession, total or 0)
+        limit = _series_limit(rows.sparkSession, total or 0, NEVER_CUT_UP_TO if keys else NEVER_CUT_UNKEYED_UP_TO)
         if not longest or longest <= limit:
             return uncut
-        return uncut._cut(rows, slice_rows=max(1, limit // 2, total // MAX_SLICES))
+        return uncut._cut(rows, total, limit)
 
     @property
     def is_cut(self) -> bool:
@@ -79,12 +87,12 @@ class Timeline:
         return Window.partitionBy(*self._partition).orderBy(*self.order)
 
     def split(self, rows: DataFrame, overlap: int = 0) -> DataFrame:
-        """Assign rows to slices, and lend each slice the `overlap` rows that precede it."""
+        """Assign rows to slices, and lend each slice the `overlap` rows that precede it, unless that is done."""
         if not self.is_cut:
             return rows
         if _SLICE not in rows.columns:
             rows = self._locate(rows)
-        if not overlap:
+        if not overlap or _BORROWED in rows.columns:
             return rows
         return rows.withColumn(_BORROWED, F.lit(False)).unionByName(self._lent_rows(rows, overlap))
 
@@ -116,16 +124,19 @@ class Timeline:
             .select(rows.columns)
         )
 
-    def number(self, rows: DataFrame, weight: str | None = None) -> DataFrame:
+    def number(self, rows: DataFrame, weight: str | None = None, store: bool = False) -> DataFrame:
         """Add each row's `position` in its series, from 0, and the series' size as `series_rows`.
 
-        With a `weight` column, each row stands for that many and is numbered by the first.
+        With a `weight` column, each row stands for that many and is numbered by the first. With
+        `store`, the rows are computed once and kept, for callers that read them many times.
         """
         rows = self.split(rows)
         size = F.col(weight) if weight else F.lit(1)
         so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         numbered = rows.withColumns({POSITION: F.sum(size).over(so_far) - size, SERIES_ROWS: F.sum(size).over(whole)})
+        if store:
+            rows = numbered = materialize(numbered)
         if not self.is_cut:
             return numbered
         offsets = [
@@ -170,8 +181,9 @@ class Timeline:
         """Give a series without keys one, so that it finds its cuts by the same equi-join."""
         return rows if self.keys else rows.withColumn(_WHOLE, F.isnotnull(self.order[0]))
 
-    def _cut(self, rows: DataFrame, slice_rows: int) -> "Timeline":
-        """Estimate where each further `slice_rows` rows of a series end, as a range partitioner does."""
+    def _cut(self, rows: DataFrame, total_rows: int, limit: int) -> "Timeline":
+        """Place the cuts of the long series from a sample of their order, as a range partitioner does."""
+        slice_rows = max(1, limit // _SLICES_PER_SHARE, total_rows // MAX_SLICES)
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
         ordered = Window.partitionBy(*self._series).orderBy(*self.order)
         cuts = (
@@ -179,13 +191,21 @@ class Timeline:
             .withColumn("_rank", F.row_number().over(ordered))
             .where(F.col("_rank") % stride == 0)
             .groupBy(*self._series)
-            .agg(F.sort_array(F.collect_set(self._sort_key)).alias(_CUTS))
+            .agg(F.sort_array(F.collect_list(self._sort_key)).alias(_CUTS))
+            .where(F.array_size(_CUTS) >= 0.75 * limit / slice_rows)
             .toArrow()
         )
-        if not cuts.num_rows:
+        counts = [len(points) for points in cuts[_CUTS]]
+        if not counts:
             return self
-        most_cuts = max(len(points) for points in cuts[_CUTS])
-        return replace(self, cuts=rows.sparkSession.createDataFrame(cuts), most_cuts=most_cuts)
+        # Naming a few cut series lets the hand-over skip all other rows in the scan. Where cut series
+        # hold most rows, it is cheaper to name none, so that it can reuse the main branch's shuffles.
+        selective = len(counts) <= _MAX_PUSHED_KEYS and sum(counts) * slice_rows < total_rows / 2
+        cut_keys = tuple(F.col(key).isin(cuts[key].to_pylist()) for key in self.keys if selective)
+        return replace(self, cuts=rows.sparkSession.createDataFrame(cuts), most_cuts=max(counts), cut_keys=cut_keys)
+
+    def _of_cut_series(self, rows: DataFrame) -> DataFrame:
+        return reduce(DataFrame.where, self.cut_keys, rows).where(F.col(_LAST_SLICE) > 0)
 
     def _with_cuts(self, rows: DataFrame) -> DataFrame:
         joined = self._keyed(rows).join(F.broadcast(self.cuts), self._series, "left")
@@ -203,7 +223,7 @@ class Timeline:
         """Copies of each slice's last rows for the later slices, until `overlap` newer rows exist."""
         newest_first = Window.partitionBy(*self._partition).orderBy(*(F.desc(name) for name in self.order))
         tails = (
-            rows.where(F.col(_LAST_SLICE) > 0)
+            self._of_cut_series(rows)
             .withColumn("_age", F.row_number().over(newest_first))
             .where(F.col("_age") <= overlap)
         )
@@ -217,14 +237,14 @@ class Timeline:
 
     def _slice_summaries(self, rows: DataFrame, per_slice: list[Column], across_slices: list[Column]) -> DataFrame:
         """One row for each slice of a cut series: aggregates, then windows along the slices."""
-        summaries = rows.where(F.col(_LAST_SLICE) > 0).groupBy(*self._partition).agg(*per_slice)
+        summaries = self._of_cut_series(rows).groupBy(*self._partition).agg(*per_slice)
         return F.broadcast(summaries.select(*self._partition, *across_slices))
 
 
-def _series_limit(spark: SparkSession, total_rows: int) -> int:
+def _series_limit(spark: SparkSession, total_rows: int, least: int) -> int:
     """The most rows that a series may have and still be left to one task."""
     configured = spark.conf.get(SERIES_LIMIT_SETTING, None)
     if configured:
         return int(configured)
     fair_share = total_rows // spark.sparkContext.defaultParallelism
-    return min(max(fair_share, NEVER_CUT_UP_TO), ALWAYS_CUT_ABOVE)
+    return min(max(fair_share, least), ALWAYS_CUT_ABOVE)

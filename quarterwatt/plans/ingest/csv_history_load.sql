@@ -1,7 +1,3 @@
-SELECT zone_id, dataset,
-    stamps[list_position(header, 'datetime_utc')] AS datetime_utc,
-    numbers[list_position(header, 'price_eur_mwh')] AS price_eur_mwh,
-    file_id
-FROM {delivered_lines}
-WHERE dataset IN ('forecast', 'actual', 'dam') AND list_contains(header, 'price_eur_mwh') AND datetime_utc IS NOT NULL
+SELECT zone_id, dataset, datetime_utc, price_eur_mwh, file_id
+FROM {csv_series_scan}
 QUALIFY row_number() OVER (PARTITION BY zone_id, dataset, datetime_utc ORDER BY file_id DESC, line_no DESC) = 1

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quarterwatt.columns import DATASET, PRICE, PRICE_DATASETS, STAMP, WEATHER_MEASURES, ZONE
 from quarterwatt.sources.deliveries import (
     EMPTY_FILE,
+    INVALID_STAMP,
     MISSING_COLUMN,
     parse_deliveries,
     parse_price_deliveries,
@@ -22,6 +23,19 @@ from quarterwatt.validation import InputError
 _PROBLEMS_IN_MESSAGE = 20
 
 
+def csv_series_scan(spark: SparkSession, data_dir: str, csv_dir: str | None = None, strict: bool = False) -> DataFrame:
+    """Read delivered price files as they are: one typed row per line with a valid stamp, repeats included.
+
+    Other lines are dropped; with `strict`, reading fails at the first of them.
+    """
+    lines = parse_price_deliveries(read_deliveries(spark, data_dir, csv_dir))
+    keep = F.isnotnull(STAMP)
+    if strict:
+        message = F.format_string("Invalid stamp in line %d of file %d", "line_no", "file_id")
+        keep = F.when(F.col("reason") == INVALID_STAMP, F.raise_error(message)).otherwise(keep)
+    return lines.where(keep).select("file_id", "line_no", ZONE, DATASET, STAMP, PRICE)
+
+
 def csv_history_load(spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None) -> DataFrame:
     """Load delivered price files into one typed history and return it as stored.
 
@@ -100,4 +114,4 @@ def _fail_on_problems(problems: DataFrame, folder: JobFolder) -> None:
     folder.report(problems=count)
     if count:
         first = "\n".join(str(row.asDict()) for row in problems.orderBy(ZONE, DATASET).take(_PROBLEMS_IN_MESSAGE))
-        raise InputError(f"{count} required inputs are missing or faulty; {folder / 'problems'} lists them all:\n{first}")
+        raise InputError(f"{count} required inputs are missing or faulty; {folder.result('problems')} lists them all:\n{first}")

@@ -52,13 +52,13 @@ def boosted_train_and_forecast(spark: SparkSession, data_dir: str, output_dir: s
     model, serving, median_mae = run_together(
         spark, lambda: fit_boosted(examples, MINUTE_FEATURES), lambda: minute_serving_row(spark, data_dir, folder.path), median_error
     )
-    model.save(spark, folder / MODEL_FILE)
+    model.save(spark, folder.result(MODEL_FILE))
     errors = {"test_mae": overall_errors(model.predict(test), TARGET_PRICE)["mae"], "median_mae": median_mae}
     predictions = folder.save(_with_figures(next_quarter_predictions(model, serving).drop(DAM_PRICE), errors), "predictions")
     run_together(
         spark,
-        lambda: write_csv(attachment_rows(tagged_rows(predictions, [ZONE], PREDICTION_TIME), [ZONE]), folder / "attachment"),
-        lambda: write_csv(report_rows(predictions, [ZONE], PREDICTION_TIME).select(ZONE, "report"), folder / "reports"),
+        lambda: write_csv(attachment_rows(tagged_rows(predictions, [ZONE], PREDICTION_TIME), [ZONE]), folder.result("attachment")),
+        lambda: write_csv(report_rows(predictions, [ZONE], PREDICTION_TIME).select(ZONE, "report"), folder.result("reports")),
     )
     folder.report(best_round=model.best_round, **errors)
     return predictions
@@ -77,17 +77,17 @@ def batch_score(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     Without `model_path`, a model is trained and saved first. The result is the stored table `scores`.
     """
     folder = JobFolder.open(spark, "batch_score", output_dir)
-    model = BoostedModel.load(spark, model_path or train_and_save(spark, data_dir, folder))
+    model = BoostedModel.load(spark, model_path or train_and_save(spark, data_dir, folder.result(MODEL_FILE)))
     rows = minute_rows(Histories.read(spark, data_dir)).dropna(subset=MINUTE_FEATURES.names)
     scores = model.predict(rows).select(ZONE, STAMP, TARGET_STAMP, FORECAST_PRICE, F.col(TARGET_PRICE).alias(ACTUAL), PREDICTED)
     return folder.save(scores, "scores")
 
 
-def train_and_save(spark: SparkSession, data_dir: str, folder: JobFolder) -> str:
-    """Train the boosted minute model, save it in a job's folder and return its path."""
+def train_and_save(spark: SparkSession, data_dir: str, path: str) -> str:
+    """Train the boosted minute model, save it and return its path."""
     model, _ = train_minute_model(spark, data_dir)
-    model.save(spark, folder / MODEL_FILE)
-    return folder / MODEL_FILE
+    model.save(spark, path)
+    return path
 
 
 def aligned_forest_forecast(
@@ -99,7 +99,7 @@ def aligned_forest_forecast(
     forecast at their cutoff, all as CSV. Every row carries the forest's test errors.
     """
     folder = JobFolder.open(spark, "aligned_forest_forecast", output_dir)
-    run = folder / run_name(run_time)
+    run = folder.result(run_name(run_time))
     forecast, actual, requests = read_tables(spark, data_dir, FORECASTS, ACTUALS, REQUESTS)
 
     def train() -> tuple:
@@ -135,7 +135,7 @@ def submission_export(spark: SparkSession, data_dir: str, output_dir: str | None
     timeline = Timeline.measure(means, actual, dam, dam_latest)
     examples = materialize(timeline.merge(ahead_examples(means, current_prices(actual), merged_dam(dam, dam_latest), timeline)))
     shares = Shares(THREE_WAY.train_end, HOLDOUT.train_end)
-    labelled = materialize(split_in_time(examples.dropna(subset=[ACTUAL_PRICE]), timeline, shares))
+    labelled = split_in_time(examples.dropna(subset=[ACTUAL_PRICE]), timeline, shares, store=True)
 
     def with_test_error(model: Forest | BoostedModel) -> tuple:
         return model, overall_errors(model.predict(part(labelled, TEST)), ACTUAL_PRICE)["mae"]

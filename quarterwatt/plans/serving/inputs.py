@@ -30,7 +30,7 @@ def minute_serving_row(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     newest = folder.save(newest_minute_rows(live).withColumn("missing", missing_names(MINUTE_FEATURES.names)), "newest_rows")
     complete = F.array_size("missing") == 0
-    folder.report(incomplete_zones=newest.where(~complete).count(), listed_in=folder / "newest_rows")
+    folder.report(incomplete_zones=newest.where(~complete).count(), listed_in=folder.result("newest_rows"))
     return newest.where(complete).select(MINUTE_COLUMNS)
 
 

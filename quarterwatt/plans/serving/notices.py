@@ -26,9 +26,9 @@ def prediction_csv_sink(
     tagged = tagged_rows(materialize(_baseline_answers(spark, data_dir)), REQUEST_KEYS)
     written, _, _ = run_together(
         spark,
-        lambda: write_csv(tagged, f"{run}/tagged"),
-        lambda: write_csv(submission_rows(tagged), f"{run}/submission"),
-        lambda: write_csv(attachment_rows(tagged, REQUEST_KEYS), f"{run}/attachment"),
+        lambda: write_csv(tagged, f"{run}/tagged", replace=True),
+        lambda: write_csv(submission_rows(tagged), f"{run}/submission", replace=True),
+        lambda: write_csv(attachment_rows(tagged, REQUEST_KEYS), f"{run}/attachment", replace=True),
     )
     return written.select("request_id", TYPE, ZONE, STAMP, PRICE)
 

@@ -95,5 +95,5 @@ def assemble_features(spark: SparkSession, data_dir: str, output_dir: str | None
         MINUTE_FEATURES.array().alias("features", metadata=MINUTE_FEATURES.metadata()),
         SPLIT,
     )
-    files.write_bytes(spark, folder / "features.json", json.dumps(asdict(MINUTE_FEATURES)).encode())
+    files.write_bytes(spark, folder.result("features.json"), json.dumps(asdict(MINUTE_FEATURES)).encode())
     return folder.save(examples, "examples", partition_by=SPLIT)

@@ -64,11 +64,19 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     return explode_results(with_results(polls))
 
 
+def first_publication_wins() -> Column:
+    """A precedence of records: the earliest poll and, within it, the first element."""
+    return F.struct(F.bitwise_not("poll_id"), F.bitwise_not("position"))
+
+
+def last_publication_wins() -> Column:
+    """A precedence of records: the latest poll and, within it, the first element."""
+    return F.struct("poll_id", F.bitwise_not("position"))
+
+
 def last_published(records: DataFrame) -> DataFrame:
-    """One price per zone, dataset and stamp: from the latest poll and, within it, the first element."""
-    precedence = F.struct("poll_id", (-F.col("position")).alias("earliness"))
-    versions = records.select(ZONE, DATASET, STAMP, PRICE, "poll_id", "position")
-    return winning_rows(versions, [ZONE, DATASET, STAMP], precedence).drop("poll_id", "position")
+    """One price per zone, dataset and stamp, as last published."""
+    return records.groupBy(ZONE, DATASET, STAMP).agg(F.max_by(PRICE, last_publication_wins()).alias(PRICE))
 
 
 def _results(element_type: str) -> Column:

@@ -16,9 +16,9 @@ def run_name(run_time: datetime | None = None) -> str:
     return (moment.astimezone(UTC) if moment.tzinfo else moment).strftime("%Y%m%d_%H%M%S")
 
 
-def write_csv(rows: DataFrame, folder: str) -> DataFrame:
-    """Write a folder of CSV files anew, with stamps to the second, and return the rows as read back."""
-    rows.write.options(**_CSV_OPTIONS).csv(folder, mode="overwrite")
+def write_csv(rows: DataFrame, folder: str, replace: bool = False) -> DataFrame:
+    """Write a folder of CSV files, with stamps to the second, and return the rows as read back."""
+    rows.write.options(**_CSV_OPTIONS).csv(folder, mode="overwrite" if replace else "errorifexists")
     return rows.sparkSession.read.options(**_CSV_OPTIONS).csv(folder, schema=rows.schema, mode="FAILFAST")
 
 

@@ -4,7 +4,9 @@ import json
 import logging
 import tempfile
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,21 +18,24 @@ log = logging.getLogger("quarterwatt")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in `spark.checkpoint.dir`, made ready for Spark's own checkpoints too.
-
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
+    """The folder named in `spark.checkpoint.dir`. Only a local session may leave the setting out."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="quarterwatt-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="quarterwatt-"))
+        folder = context.getCheckpointDir()
     return files.qualify(spark, folder)
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Point Spark's own checkpoints at the shared folder, unless they have a folder already."""
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder inside the shared folder that lasts as long as the application."""
     return files.make_temporary_folder(spark, shared_folder(spark), purpose)
@@ -49,29 +54,48 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class JobFolder:
-    """The folder that holds one job's tables, exports and report."""
+    """Where one job writes.
+
+    What lasts from run to run, such as upserted tables and checkpoints, lies directly in `path`.
+    Results and the report go to `run`, a new folder under `runs`, so that a run which fails midway
+    never harms those of an earlier one.
+    """
 
     spark: SparkSession
-    job: str
     path: str
+    run: str
 
     @classmethod
     def open(cls, spark: SparkSession, job: str, output_dir: str | None = None) -> "JobFolder":
         """The job's own folder inside `output_dir`, or a new one inside the shared folder."""
-        if output_dir is None:
-            return cls(spark, job, f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}")
-        return cls(spark, job, files.qualify(spark, f"{output_dir}/{job}"))
+        token = uuid.uuid4().hex
+        path = files.qualify(spark, f"{output_dir}/{job}") if output_dir else f"{shared_folder(spark)}/{job}-{token}"
+        return cls(spark, path, f"{path}/runs/{datetime.now(UTC):%Y%m%d_%H%M%S_%f}-{token[:8]}")
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def result(self, name: str) -> str:
+        """The path of one of this run's results."""
+        return f"{self.run}/{name}"
+
     def save(self, frame: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
-        """Write one of the job's Parquet tables anew and return it as stored."""
-        frame.write.parquet(self / name, mode="overwrite", partitionBy=partition_by)
-        return self.spark.read.schema(frame.schema).parquet(self / name).select(frame.columns)
+        """Write a result as Parquet and return it as stored."""
+        frame.write.parquet(self.result(name), partitionBy=partition_by)
+        return self.spark.read.schema(frame.schema).parquet(self.result(name)).select(frame.columns)
+
+    def once(self, name: str, write: Callable[[str], object]) -> str:
+        """The path of a result that all runs share. `write` makes it, unless an earlier run finished doing so."""
+        pointer = self / f"{name}.path"
+        written = files.exists(self.spark, pointer) and files.read_bytes(self.spark, pointer).decode()
+        if not written:
+            written = self.result(name)
+            write(written)
+            files.write_bytes(self.spark, pointer, written.encode())
+        return written
 
     def report(self, **figures: object) -> None:
-        """Log the run's key figures and keep them in `report.json`."""
-        text = json.dumps(figures, default=str)
-        log.info("%s (%s): %s", self.job, self.path, text)
-        files.write_bytes(self.spark, self / "report.json", text.encode())
+        """Log the run's key figures and keep them in its `report.json`."""
+        text = json.dumps(figures)
+        log.info("%s: %s", self.run, text)
+        files.write_bytes(self.spark, self.result("report.json"), text.encode())

@@ -23,7 +23,6 @@ from quarterwatt.operators.versions import stamped_rows
 from quarterwatt.plans.serving.forecasts import MODEL_FILE, next_quarter_predictions, train_and_save
 from quarterwatt.sources.polls import parse_polls
 from quarterwatt.sources.tables import ACTUALS, DAM_HISTORY, DAM_LATEST, FORECASTS, POLLS, read_tables
-from quarterwatt.storage import files
 from quarterwatt.storage.keyed_table import KeyedTable
 from quarterwatt.storage.workspace import JobFolder, materialize
 from quarterwatt.streaming.ingest import first_published
@@ -43,11 +42,10 @@ def stream_label_join(spark: SparkSession, data_dir: str, output_dir: str | None
 
     def add_batch(batch: DataFrame, _: int) -> None:
         both_ends = batch.select(ZONE, F.explode(F.array(STAMP, "partner_stamp")).alias(STAMP))
-        with cached(blocks_of(both_ends)) as blocks:
-            upserts = (partial(history.upsert, batch.where(F.col(TABLE_NAME) == name)) for name, history in histories.items())
-            scope, *_ = run_together(spark, lambda: Scope.of(blocks), *upserts)
-            forecast, actual = (history.read(scope).drop(ROW_ID) for history in histories.values())
-            labelled.upsert(with_label(forecast.withColumnRenamed(PRICE, FORECAST_PRICE), actual, how="inner"))
+        upserts = (partial(history.upsert, batch.where(F.col(TABLE_NAME) == name)) for name, history in histories.items())
+        scope = run_together(spark, lambda: Scope.of(blocks_of(both_ends)), *upserts)[0]
+        forecast, actual = (history.read(scope).drop(ROW_ID) for history in histories.values())
+        labelled.upsert(with_label(forecast.withColumnRenamed(PRICE, FORECAST_PRICE), actual, how="inner"))
 
     forecasts, actuals = run_together(spark, lambda: side(FORECASTS, QUARTER_HOUR), lambda: side(ACTUALS, -QUARTER_HOUR))
     process_available(forecasts.unionByName(actuals), folder, add_batch)
@@ -88,9 +86,7 @@ def stream_forecast(
     predictions = KeyedTable(spark, folder / "predictions", schema, [ZONE, PREDICTION_TIME], time=PREDICTION_TIME)
 
     def load_model() -> BoostedModel:
-        if not model_path and not files.exists(spark, folder / MODEL_FILE):
-            train_and_save(spark, data_dir, folder)
-        return BoostedModel.load(spark, model_path or folder / MODEL_FILE)
+        return BoostedModel.load(spark, model_path or folder.once(MODEL_FILE, partial(train_and_save, spark, data_dir)))
 
     def prepare_dam() -> tuple[DataFrame, DataFrame]:
         prices = materialize(merged_dam(*read_tables(spark, data_dir, DAM_HISTORY, DAM_LATEST)).sortWithinPartitions(STAMP))
@@ -121,8 +117,11 @@ def _absorb(folder: JobFolder, history: KeyedTable, arrived: DataFrame, *facts:
     """
     schema = f"zone_id bigint, {BLOCK} timestamp, forecast_rows int"
     sizes = KeyedTable(folder.spark, folder / "block_sizes", schema, [ZONE, BLOCK], "forecast_rows", time=BLOCK)
-    _, touched = run_together(folder.spark, lambda: history.upsert(arrived), lambda: sizes.upsert(block_sizes(arrived, "forecast_rows")))
-    with cached(plan_refresh(sizes.read(), touched.withColumn("forecast_changed", F.lit(True)), *facts)) as plan:
-        scope = Scope.of(plan)
-        with cached(history.read(narrow_for(scope, "forecast")).select(ZONE, STAMP, PRICE)) as context:
-            yield context, scope
+
+    def plan() -> Scope:
+        touched = sizes.upsert(block_sizes(arrived, "forecast_rows")).withColumn("forecast_changed", F.lit(True))
+        return Scope.of(plan_refresh(sizes.read(), touched, *facts))
+
+    scope, _ = run_together(folder.spark, plan, lambda: history.upsert(arrived))
+    with cached(history.read(narrow_for(scope, "forecast")).select(ZONE, STAMP, PRICE)) as context:
+        yield context, scope

@@ -56,14 +56,15 @@ def process_available(
 
 def _replay(folder: JobFolder, data_dir: str, table: str) -> tuple[str, int]:
     """Lay a stored table out as files of consecutive loads, once per job folder."""
-    spark, path = folder.spark, folder / f"replay/{table}"
+    spark = folder.spark
     batches = int(spark.conf.get(REPLAY_BATCHES_SETTING, "3"))
-    if not files.exists(spark, f"{path}/_READY"):
+
+    def lay_out(path: str) -> None:
         columns = StructType.fromDDL(SCHEMAS[table]).names
-        rows = read_table(spark, data_dir, table).select(columns)
         batch_bytes = files.size_in_bytes(spark, table_path(data_dir, table)) // batches
         file_count = batches * task_count(spark, batch_bytes, _SMALLEST_FILE, _LARGEST_FILE)
-        rows.repartitionByRange(file_count, columns[0]).write.parquet(path, mode="overwrite")
-        files.write_bytes(spark, f"{path}/_READY", b"")
+        read_table(spark, data_dir, table).select(columns).repartitionByRange(file_count, columns[0]).write.parquet(path)
+
+    path = folder.once(f"replay_of_{table}", lay_out)
     file_count = sum(name.endswith(".parquet") for name in files.list_names(spark, path))
     return path, max(1, math.ceil(file_count / batches))
