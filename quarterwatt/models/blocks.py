@@ -51,10 +51,10 @@ def add_up(statistics: RDD) -> np.ndarray:
     return np.asarray(statistics.treeReduce(lambda a, b: np.add(a, b, dtype=np.float64), depth), np.float64)
 
 
-def tally(cells: np.ndarray, size: int) -> np.ndarray:
-    """How often each of `size` cells occurs, in the narrowest type that holds the counts."""
-    counts = np.bincount(cells.ravel(), minlength=size)
-    return counts.astype(np.min_scalar_type(counts.max()))
+def tally(cells: np.ndarray, *shape: int) -> np.ndarray:
+    """A histogram of flat cell numbers, in the narrowest type that holds its counts."""
+    counts = np.bincount(cells, minlength=math.prod(shape))
+    return counts.astype(np.min_scalar_type(counts.max())).reshape(shape)
 
 
 def save_arrays(spark: SparkSession, path: str, arrays: Mapping[str, Any]) -> None:
