@@ -24,4 +24,5 @@ def defined_names() -> list[str]:
 
 def sql_definition(name: str) -> str:
     """One self-contained statement for the named result."""
-    return _OTHER_RESULT.sub(lambda match: f"(\n{sql_definition(match[1])})", _files()[name].read_text(encoding="utf-8"))
+    text = _files()[name].read_text(encoding="utf-8")
+    return _OTHER_RESULT.sub(lambda match: f"(\n{sql_definition(match[1])})", text)

@@ -1,5 +1,6 @@
 """The minute recipe: for every forecast, what was known then and what the next quarter-hour settled at."""
 
+from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -25,9 +26,11 @@ HISTORY_COLUMNS = ("forecast_price_lag_1min", "forecast_price_lag_15min", ROLLIN
 _CATEGORIES = {"dayofweek": 7, "month": 13, "quarter": 5, "is_weekend": 2}
 _CALENDAR = ("hour", "minute", *_CATEGORIES)
 
-MINUTE_FEATURES = FeatureSet((FORECAST_PRICE, DAM_PRICE, *_CATEGORIES, *HISTORY_COLUMNS, SPREAD), TARGET_PRICE, _CATEGORIES)
+MINUTE_FEATURES = FeatureSet(
+    (FORECAST_PRICE, DAM_PRICE, *_CATEGORIES, *HISTORY_COLUMNS, SPREAD), TARGET_PRICE, _CATEGORIES
+)
 
-MINUTE_COLUMN_TYPES = {
+_TYPES = {
     ZONE: "bigint",
     STAMP: "timestamp",
     FORECAST_PRICE: "double",
@@ -37,7 +40,12 @@ MINUTE_COLUMN_TYPES = {
     **dict.fromkeys(_CALENDAR, "int"),
     **dict.fromkeys([*HISTORY_COLUMNS, SPREAD], "double"),
 }
-MINUTE_COLUMNS = list(MINUTE_COLUMN_TYPES)
+MINUTE_COLUMNS = list(_TYPES)
+
+
+def minute_schema(names: Iterable[str]) -> str:
+    """The named columns of the minute table with their types, as DDL."""
+    return ", ".join(f"{name} {_TYPES[name]}" for name in names)
 
 
 def history_columns(window: WindowSpec) -> dict[str, Column]:

@@ -27,7 +27,8 @@ scaled AS (
     WINDOW whole AS (PARTITION BY zone_id)
 )
 SELECT zone_id, datetime_utc,
-    list(channels) OVER (PARTITION BY zone_id ORDER BY datetime_utc ROWS BETWEEN 60 PRECEDING AND 1 PRECEDING) AS inputs,
+    list(channels) OVER (PARTITION BY zone_id ORDER BY datetime_utc ROWS BETWEEN 60 PRECEDING AND 1 PRECEDING)
+        AS inputs,
     channels[1] AS label,
     CASE
         WHEN sample_no < floor(samples * 0.7::DOUBLE) THEN 'train'

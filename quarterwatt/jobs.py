@@ -1,28 +1,92 @@
 """Every job under one name space. Each is called as `job(spark, data_dir, ...)` and returns a DataFrame."""
 
-from quarterwatt.plans.evaluation.baselines import actual_vs_predicted, approx_error_quantiles, baseline_comparison, forecast_error_by_lead, regression_metrics
-from quarterwatt.plans.evaluation.boosted import boosted_backtest, boosted_early_stopping, feature_importance, model_comparison
-from quarterwatt.plans.evaluation.forests import aligned_forest_backtest, per_zone_backtest, quarter_hour_forest_backtest, walk_forward_backtest
-from quarterwatt.plans.evaluation.sequences import recurrent_network_fit, sequence_backtest_no_leak, sequence_model_backtest, sequence_score
-from quarterwatt.plans.ingest.deliveries import csv_history_load, csv_parse_audit, csv_series_scan, input_contract_check, weather_csv_scan
+from quarterwatt.plans.evaluation.baselines import (
+    actual_vs_predicted,
+    approx_error_quantiles,
+    baseline_comparison,
+    forecast_error_by_lead,
+    regression_metrics,
+)
+from quarterwatt.plans.evaluation.boosted import (
+    boosted_backtest,
+    boosted_early_stopping,
+    feature_importance,
+    model_comparison,
+)
+from quarterwatt.plans.evaluation.forests import (
+    aligned_forest_backtest,
+    per_zone_backtest,
+    quarter_hour_forest_backtest,
+    walk_forward_backtest,
+)
+from quarterwatt.plans.evaluation.sequences import (
+    recurrent_network_fit,
+    sequence_backtest_no_leak,
+    sequence_model_backtest,
+    sequence_score,
+)
+from quarterwatt.plans.ingest.deliveries import (
+    csv_history_load,
+    csv_parse_audit,
+    csv_series_scan,
+    input_contract_check,
+    weather_csv_scan,
+)
 from quarterwatt.plans.ingest.feeds import feed_snapshot_table, json_records_extract, rest_feed_scan
 from quarterwatt.plans.ingest.merges import dam_latest_merge, feed_history_upsert
-from quarterwatt.plans.quality.defects import duplicate_stamp_report, incomplete_row_report, series_gap_report, timestamp_parts
+from quarterwatt.plans.quality.defects import (
+    duplicate_stamp_report,
+    incomplete_row_report,
+    series_gap_report,
+    timestamp_parts,
+)
 from quarterwatt.plans.quality.feeds import feed_health_report, feed_revision_report, weather_measure_check
 from quarterwatt.plans.quality.previews import head_tail_preview, latest_n, latest_row, tail_mean
 from quarterwatt.plans.quality.profiles import approx_describe, describe_numeric, null_profile, series_summary
-from quarterwatt.plans.series.alignment import asof_join_backward, inner_align, next_bucket_label_join, outer_align, price_change, resample_mean, weather_asof_join
-from quarterwatt.plans.series.windows import calendar_features, forward_fill, lag_features, rolling_stats_partial, rolling_stats_prior, sequence_windows, sort_by_time, unkeyed_series_features
-from quarterwatt.plans.serving.forecasts import aligned_forest_forecast, batch_score, boosted_train_and_forecast, submission_export
+from quarterwatt.plans.series.alignment import (
+    asof_join_backward,
+    inner_align,
+    next_bucket_label_join,
+    outer_align,
+    price_change,
+    resample_mean,
+    weather_asof_join,
+)
+from quarterwatt.plans.series.windows import (
+    calendar_features,
+    forward_fill,
+    lag_features,
+    rolling_stats_partial,
+    rolling_stats_prior,
+    sequence_windows,
+    sort_by_time,
+    unkeyed_series_features,
+)
+from quarterwatt.plans.serving.aligned import aligned_forest_forecast
+from quarterwatt.plans.serving.boosted import batch_score, boosted_train_and_forecast
 from quarterwatt.plans.serving.inputs import cutoff_serving_row, minute_serving_row
 from quarterwatt.plans.serving.notices import format_report, prediction_csv_sink
-from quarterwatt.plans.training.feature_tables import aligned_training_prior_only, aligned_training_table, filled_series_features, quarter_hour_feature_table, sequence_training_table
-from quarterwatt.plans.training.minute_tables import assemble_features, csv_to_minute_features, minute_feature_refresh, minute_feature_table
+from quarterwatt.plans.serving.submission import submission_export
+from quarterwatt.plans.training.feature_tables import (
+    aligned_training_prior_only,
+    aligned_training_table,
+    filled_series_features,
+    quarter_hour_feature_table,
+    sequence_training_table,
+)
+from quarterwatt.plans.training.minute_tables import (
+    assemble_features,
+    csv_to_minute_features,
+    minute_feature_refresh,
+    minute_feature_table,
+)
 from quarterwatt.plans.training.scalers import minmax_inverse, minmax_scale
 from quarterwatt.plans.training.splitting import chronological_split, shared_time_split, shuffled_split
 from quarterwatt.streaming.aggregates import stream_error_monitor, stream_latest_price, stream_resample_mean
-from quarterwatt.streaming.features import stream_forecast, stream_label_join, stream_rolling_features
+from quarterwatt.streaming.forecast import stream_forecast
 from quarterwatt.streaming.ingest import stream_csv_ingest, stream_feed_ingest
+from quarterwatt.streaming.labels import stream_label_join
+from quarterwatt.streaming.rolling import stream_rolling_features
 
 __all__ = [
     "actual_vs_predicted",

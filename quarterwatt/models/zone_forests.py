@@ -41,7 +41,8 @@ def predict_per_zone(
     fits_in_task = F.col(SERIES_ROWS) <= max_rows_in_task
     count, large_zones = rows.agg(F.count("*"), F.collect_set(F.when(~fits_in_task, F.col(ZONE)))).first()
 
-    shares = F.least(F.ceil(F.col(SERIES_ROWS) * settings.trees / _WORK_PER_SHARE), F.lit(min(_MAX_SHARES, settings.trees)))
+    work = F.col(SERIES_ROWS) * settings.trees
+    shares = F.least(F.ceil(work / _WORK_PER_SHARE), F.lit(min(_MAX_SHARES, settings.trees)))
     tasks = task_count(spark, count * settings.trees, least=_WORK_PER_SHARE // 4, most=50 * _WORK_PER_SHARE)
     small = (
         rows.where(fits_in_task)
@@ -84,7 +85,12 @@ def _grow_share(zone: pa.Table, features: FeatureSet, settings: ForestSettings)
 
 
 def summed_predictions(
-    inputs: np.ndarray, labels: np.ndarray, unseen: np.ndarray, trees: int, settings: ForestSettings, random: np.random.Generator
+    inputs: np.ndarray,
+    labels: np.ndarray,
+    unseen: np.ndarray,
+    trees: int,
+    settings: ForestSettings,
+    random: np.random.Generator,
 ) -> np.ndarray:
     """Grow bootstrapped trees level by level, all at once, and lead the unseen rows down with them."""
     size, width = inputs.shape
@@ -102,7 +108,9 @@ def summed_predictions(
         tries = math.ceil(settings.feature_fraction * width) if depth < settings.max_depth else 0
         for candidate in random.random((width, len(mean))).argsort(axis=0)[:tries]:
             order = (node * size + ranks[row, candidate[node]]).argsort()
-            gain, cut = _best_cuts(node, inputs[row[order], candidate[node]], weight[order], centred[order], settings.min_leaf_rows)
+            gain, cut = _best_cuts(
+                node, inputs[row[order], candidate[node]], weight[order], centred[order], settings.min_leaf_rows
+            )
             better = gain > best_gain
             best_gain[better], feature[better], threshold[better] = gain[better], candidate[better], cut[better]
 

@@ -1,7 +1,7 @@
 """Putting series of different cadence on common stamps."""
 
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,9 +32,14 @@ def quarter_hour_means(forecast_table: DataFrame) -> DataFrame:
     return bucket_means(bucket_totals(forecast_table)).select(ZONE, F.col(BUCKET).alias(STAMP), FORECAST_PRICE)
 
 
+def stack(*frames: DataFrame) -> DataFrame:
+    """The rows of all frames, matched by column name; a column that a frame lacks is null there."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+
 def side_by_side(*series: DataFrame) -> DataFrame:
     """Full outer join of clean series on zone and stamp, in one shuffle for any number of them."""
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), series)
+    stacked = stack(*series)
     values = [name for name in stacked.columns if name not in (ZONE, STAMP)]
     return stacked.groupBy(ZONE, STAMP).agg(*(F.max(name).alias(name) for name in values))
 

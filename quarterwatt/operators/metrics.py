@@ -35,7 +35,11 @@ def forecast_errors(forecast: DataFrame, actual: DataFrame) -> DataFrame:
 def error_totals() -> list[Column]:
     """Aggregates of the `error` column that can be added up further, unlike means."""
     error = F.col(ERROR)
-    return [F.count(error).alias("pairs"), F.sum(F.abs(error)).alias("absolute_sum"), F.sum(error * error).alias("squared_sum")]
+    return [
+        F.count(error).alias("pairs"),
+        F.sum(F.abs(error)).alias("absolute_sum"),
+        F.sum(error * error).alias("squared_sum"),
+    ]
 
 
 def metrics_of_totals() -> list[Column]:

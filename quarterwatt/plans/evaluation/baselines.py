@@ -6,8 +6,16 @@ from pyspark.sql import functions as F
 from quarterwatt.columns import ACTUAL, PREDICTED, PRICE, STAMP, TARGET_STAMP, ZONE
 from quarterwatt.features.histories import Histories, read_series
 from quarterwatt.functions.clock import MICROSECOND, MINUTE, micros, micros_between, utc_hour
+from quarterwatt.operators.align import stack
 from quarterwatt.operators.asof import Lookup, asof_join
-from quarterwatt.operators.metrics import ERROR, error_metrics, error_totals, forecast_errors, metrics_of_totals, prediction_error
+from quarterwatt.operators.metrics import (
+    ERROR,
+    error_metrics,
+    error_totals,
+    forecast_errors,
+    metrics_of_totals,
+    prediction_error,
+)
 from quarterwatt.operators.quantiles import approximate_quantiles
 from quarterwatt.operators.splits import HOLDOUT, TEST, part, split_in_time
 from quarterwatt.operators.versions import current_prices
@@ -19,7 +27,7 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = _published_errors(spark, data_dir).groupBy(ZONE).agg(*error_totals())
     zones = totals.groupBy(ZONE).agg(*metrics_of_totals()).withColumn("scope", F.lit("zone"))
     overall = totals.agg(*metrics_of_totals()).withColumn("scope", F.lit("all"))
-    return zones.unionByName(overall, allowMissingColumns=True).select("scope", ZONE, "pair_count", "mae", "mse", "rmse")
+    return stack(zones, overall).select("scope", ZONE, "pair_count", "mae", "mse", "rmse")
 
 
 def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:

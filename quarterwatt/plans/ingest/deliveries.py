@@ -36,7 +36,9 @@ def csv_series_scan(spark: SparkSession, data_dir: str, csv_dir: str | None = No
     return lines.where(keep).select("file_id", "line_no", ZONE, DATASET, STAMP, PRICE)
 
 
-def csv_history_load(spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None) -> DataFrame:
+def csv_history_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
     """Load delivered price files into one typed history and return it as stored.
 
     For each zone, dataset and instant the latest file wins, then its last line, even without a
@@ -44,11 +46,14 @@ def csv_history_load(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     folder = JobFolder.open(spark, "csv_history_load", output_dir)
     history = delivered_history(folder)
-    store_parsed(parse_price_deliveries(read_deliveries(spark, data_dir, csv_dir)), history, delivery_quarantine(folder))
+    lines = parse_price_deliveries(read_deliveries(spark, data_dir, csv_dir))
+    store_parsed(lines, history, delivery_quarantine(folder))
     return history.read().drop("line_no")
 
 
-def weather_csv_scan(spark: SparkSession, data_dir: str, csv_dir: str | None = None, time_column: str = "date") -> DataFrame:
+def weather_csv_scan(
+    spark: SparkSession, data_dir: str, csv_dir: str | None = None, time_column: str = "date"
+) -> DataFrame:
     """Read delivered weather files: one row per line with a valid stamp, repeats included."""
     weather_files = read_deliveries(spark, data_dir, csv_dir).where(F.col(DATASET) == "weather")
     lines = parse_deliveries(weather_files, time_column, WEATHER_MEASURES)
@@ -114,4 +119,6 @@ def _fail_on_problems(problems: DataFrame, folder: JobFolder) -> None:
     folder.report(problems=count)
     if count:
         first = "\n".join(str(row.asDict()) for row in problems.orderBy(ZONE, DATASET).take(_PROBLEMS_IN_MESSAGE))
-        raise InputError(f"{count} required inputs are missing or faulty; {folder.result('problems')} lists them all:\n{first}")
+        raise InputError(
+            f"{count} required inputs are missing or faulty; {folder.result('problems')} lists them all:\n{first}"
+        )

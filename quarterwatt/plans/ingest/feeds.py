@@ -49,6 +49,6 @@ def rest_feed_scan(spark: SparkSession, data_dir: str, limit: int = DEFAULT_LIMI
     register_feed_source(spark)
     feed = spark.read.format(FEED_FORMAT).options(limit=limit, timeout=DEFAULT_TIMEOUT_SECONDS)
     answers = feed.options(transport="replay", recording=recording).load()
-    return explode_results(with_results(answers).withColumn("results", F.slice("results", 1, limit))).select(
-        ZONE, DATASET, F.coalesce("position", F.lit(0)).alias("position"), F.isnotnull("position").alias("ok"), STAMP, PRICE
-    )
+    records = explode_results(with_results(answers).withColumn("results", F.slice("results", 1, limit)))
+    records = records.withColumn("ok", F.isnotnull("position")).fillna({"position": 0})
+    return records.select(ZONE, DATASET, "position", "ok", STAMP, PRICE)

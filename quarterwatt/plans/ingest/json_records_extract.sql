@@ -1,5 +1,6 @@
 WITH answers AS (
-    SELECT poll_id, zone_id, dataset, json_extract(CASE WHEN json_valid(payload) THEN payload END, '$.results[*]') AS results
+    SELECT poll_id, zone_id, dataset,
+        json_extract(CASE WHEN json_valid(payload) THEN payload END, '$.results[*]') AS results
     FROM (SELECT DISTINCT poll_id, zone_id, dataset, payload FROM feed_polls)
 ), records AS (
     SELECT * EXCLUDE (results), generate_subscripts(results, 1) - 1 AS place, unnest(results) AS record FROM answers

@@ -9,11 +9,27 @@ from pyspark.sql import functions as F
 from quarterwatt.columns import DAM_PRICE, FORECAST_PRICE, PRICE, ROW_ID, STAMP, TABLE_NAME, TARGET_PRICE, ZONE
 from quarterwatt.features.histories import Histories
 from quarterwatt.features.minute import ROLLING_STD, minute_rows
-from quarterwatt.functions.clock import MINUTE, QUARTER_HOUR, STORED_FIELDS, calendar, floor_time, micros_between, whole_spans
+from quarterwatt.functions.clock import (
+    MINUTE,
+    QUARTER_HOUR,
+    STORED_FIELDS,
+    calendar,
+    floor_time,
+    micros_between,
+    whole_spans,
+)
 from quarterwatt.functions.numbers import all_present, finite
 from quarterwatt.operators.timeline import Timeline
 from quarterwatt.operators.versions import stamped_rows
-from quarterwatt.sources.tables import ACTUALS, DAM_HISTORY, FORECASTS, PRICE_HISTORIES, for_each_table, read_table, read_tables
+from quarterwatt.sources.tables import (
+    ACTUALS,
+    DAM_HISTORY,
+    FORECASTS,
+    PRICE_HISTORIES,
+    for_each_table,
+    read_table,
+    read_tables,
+)
 
 CADENCES = {FORECASTS: MINUTE, ACTUALS: QUARTER_HOUR, DAM_HISTORY: QUARTER_HOUR}
 

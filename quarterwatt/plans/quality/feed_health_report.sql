@@ -1,5 +1,8 @@
 WITH newest AS (
-    SELECT poll_id, max(datetime_utc) AS stamp FROM {json_records_extract} WHERE price_eur_mwh IS NOT NULL GROUP BY poll_id
+    SELECT poll_id, max(datetime_utc) AS stamp
+    FROM {json_records_extract}
+    WHERE price_eur_mwh IS NOT NULL
+    GROUP BY poll_id
 )
 SELECT zone_id, dataset,
     count(*) AS polls,

@@ -1,6 +1,6 @@
 """A look at the ends of every series. Rows without a price keep their place."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwatt.columns import PRICE, STAMP, ZONE
@@ -35,8 +35,10 @@ def head_tail_preview(spark: SparkSession, data_dir: str, head_rows: int = 10, t
     """The oldest and the newest forecasts of every zone, with their position in the whole series."""
     table = read_table(spark, data_dir, FORECASTS)
     sizes = table.groupBy(ZONE).agg(F.count_distinct(STAMP).alias("stamps"))
-    head = oldest_prices(table, head_rows).withColumns({"section": F.lit("head"), "position": F.col(RANK).cast("long") - 1})
-    tail = newest_prices(table, tail_rows).join(sizes, ZONE)
-    tail = tail.withColumns({"section": F.lit("tail"), "position": F.col("stamps") - F.col(RANK)})
-    columns = [ZONE, "section", STAMP, "position", PRICE]
-    return head.select(columns).unionByName(tail.select(columns))
+
+    def section(name: str, rows: DataFrame, position: Column) -> DataFrame:
+        return rows.select(ZONE, F.lit(name).alias("section"), STAMP, position.cast("long").alias("position"), PRICE)
+
+    head = section("head", oldest_prices(table, head_rows), F.col(RANK) - 1)
+    tail = section("tail", newest_prices(table, tail_rows).join(sizes, ZONE), F.col("stamps") - F.col(RANK))
+    return head.unionByName(tail)

@@ -1,5 +1,7 @@
 """Sizes, missing values and distributions of the stored tables, on their raw rows."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,33 +41,47 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     def profile(table: DataFrame) -> DataFrame:
-        columns = F.array(*(column_profile(name, kind) for name, kind in table.dtypes))
-        return table.agg(columns.alias("columns")).select(F.inline("columns"))
+        return _row_per_struct(table, (column_profile(name, kind) for name, kind in table.dtypes))
 
     return for_each_table(spark, data_dir, [*PRICE_HISTORIES, DAM_LATEST, WEATHER], profile)
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every zone's finite prices in each history."""
-    prices = for_each_table(spark, data_dir, PRICE_HISTORIES, lambda table: table.select(ZONE, finite(PRICE).alias("price")))
+    finite_price = finite(PRICE).alias("price")
+    prices = for_each_table(spark, data_dir, PRICE_HISTORIES, lambda table: table.select(ZONE, finite_price))
     keys = [TABLE_NAME, ZONE]
-    moments = prices.groupBy(*keys).agg(*_moments("price"))
+    moments = prices.groupBy(*keys).agg(*_description(F.col("price"), "price"))
     described = moments.join(exact_quantiles(prices, keys, "price", QUARTILES), keys, "left")
     return described.select(*keys, "price_count", "mean_price", "std_price", "min_price", *QUARTILES, "max_price")
 
 
 def approx_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same figures for every price and weather column over all zones, in one pass with approximate quartiles."""
+    """Quick statistics of every price and weather column over all zones, with approximate quartiles."""
+
+    def column_description(name: str) -> Column:
+        figures = _description(F.col(name), "value", *approximate_quantiles(name, QUARTILES))
+        return F.struct(F.lit(name).alias("column_name"), *figures)
 
     def describe(table: DataFrame) -> DataFrame:
         measures = [name for name in (PRICE, *WEATHER_MEASURES) if name in table.columns]
-        values = table.select(*(finite(name).alias(name) for name in measures)).unpivot([], measures, "column_name", "value")
-        return values.groupBy("column_name").agg(*_moments("value"), *approximate_quantiles("value", QUARTILES))
+        values = table.select(*(finite(name).alias(name) for name in measures))
+        return _row_per_struct(values, map(column_description, measures))
+
+    return for_each_table(spark, data_dir, [*PRICE_HISTORIES, WEATHER], describe)
+
 
-    described = for_each_table(spark, data_dir, [*PRICE_HISTORIES, WEATHER], describe)
-    return described.select(TABLE_NAME, "column_name", "value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
+def _description(value: Column, noun: str, *quantiles: Column) -> list[Column]:
+    return [
+        F.count(value).alias(f"{noun}_count"),
+        F.avg(value).alias(f"mean_{noun}"),
+        F.stddev_samp(value).alias(f"std_{noun}"),
+        F.min(value).alias(f"min_{noun}"),
+        *quantiles,
+        F.max(value).alias(f"max_{noun}"),
+    ]
 
 
-def _moments(value: str) -> list[Column]:
-    statistics = {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
-    return [F.count(value).alias(f"{value}_count"), *(of(value).alias(f"{name}_{value}") for name, of in statistics.items())]
+def _row_per_struct(table: DataFrame, aggregates: Iterable[Column]) -> DataFrame:
+    """Compute structs of aggregates in one pass, and return each as a row, even for an empty table."""
+    return table.agg(F.array(*aggregates).alias("structs")).select(F.inline("structs"))

@@ -13,5 +13,6 @@ WITH readings AS (
 )
 SELECT zone_id, measure, count(reading) AS value_count, min(reading) = max(reading) AS is_constant, copy_of
 FROM readings
-LEFT JOIN (SELECT zone_id, measure, arg_min(original, place) AS copy_of FROM copies GROUP BY ALL) USING (zone_id, measure)
+LEFT JOIN (SELECT zone_id, measure, arg_min(original, place) AS copy_of FROM copies GROUP BY ALL)
+    USING (zone_id, measure)
 GROUP BY zone_id, measure, copy_of

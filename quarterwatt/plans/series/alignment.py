@@ -14,7 +14,15 @@ from quarterwatt.operators.align import BUCKET, bucket_means, bucket_totals, wit
 from quarterwatt.operators.asof import Lookup, asof_join
 from quarterwatt.operators.timeline import Timeline
 from quarterwatt.operators.versions import current_prices
-from quarterwatt.sources.tables import ACTUALS, DAM_HISTORY, FORECASTS, PRICE_HISTORIES, WEATHER, read_table, read_tables
+from quarterwatt.sources.tables import (
+    ACTUALS,
+    DAM_HISTORY,
+    FORECASTS,
+    PRICE_HISTORIES,
+    WEATHER,
+    read_table,
+    read_tables,
+)
 
 
 def next_bucket_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +36,8 @@ def asof_join_backward(spark: SparkSession, data_dir: str) -> DataFrame:
     forecast, dam = read_tables(spark, data_dir, FORECASTS, DAM_HISTORY)
     in_force = Lookup(current_prices(dam), {"dam_time": STAMP, DAM_PRICE: PRICE})
     joined = asof_join(current_prices(forecast, FORECAST_PRICE), Timeline.measure(forecast, dam), in_force)
-    return joined.select(ZONE, STAMP, FORECAST_PRICE, *in_force.columns, (F.col(FORECAST_PRICE) - F.col(DAM_PRICE)).alias(SPREAD))
+    spread = F.col(FORECAST_PRICE) - F.col(DAM_PRICE)
+    return joined.select(ZONE, STAMP, FORECAST_PRICE, *in_force.columns, spread.alias(SPREAD))
 
 
 def weather_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:

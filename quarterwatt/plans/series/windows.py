@@ -37,10 +37,9 @@ def sort_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: Timeline.measure(stamped, keys=(), order=(STAMP, ROW_ID)),
     )
     columns = [ROW_ID, ZONE, STAMP, PRICE]
-    in_zone = by_zone.number(stamped.distinct()).select(
-        *columns, F.col(POSITION).alias("zone_position"), (F.col(SERIES_ROWS) - 1 - F.col(POSITION)).alias("zone_position_desc")
-    )
-    return overall.number(overall.settle(in_zone)).select(*columns, POSITION, "zone_position", "zone_position_desc")
+    places = {"zone_position": F.col(POSITION), "zone_position_desc": F.col(SERIES_ROWS) - 1 - F.col(POSITION)}
+    in_zone = by_zone.number(stamped.distinct()).withColumns(places).select(*columns, *places)
+    return overall.number(overall.settle(in_zone)).select(*columns, POSITION, *places)
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,11 @@ SELECT request_id, zone_id,
     strftime(target_time, '%H:%M - ') || strftime(target_time + INTERVAL 15 MINUTE, '%H:%M') AS period,
     replace(printf('%.2f EUR/MWh', current_price), '-0.00 ', '0.00 ') AS current_text,
     replace(printf('%.2f EUR/MWh', predicted_price), '-0.00 ', '0.00 ') AS predicted_text,
-    replace(replace(printf('%.2f EUR/MWh (%.1f%%)', change, percentage), '-0.00 ', '0.00 '), '-0.0%', '0.0%') AS change_text,
+    replace(replace(printf('%.2f EUR/MWh (%.1f%%)', change, percentage), '-0.00 ', '0.00 '), '-0.0%', '0.0%')
+        AS change_text,
     printf(
-        'Imbalance price outlook for zone %d, run %s. Delivery %s UTC. Current price: %s. Predicted price: %s. Change: %s.',
+        'Imbalance price outlook for zone %d, run %s. Delivery %s UTC. '
+            || 'Current price: %s. Predicted price: %s. Change: %s.',
         zone_id, run_stamp, period, current_text, predicted_text, change_text
     ) AS report
 FROM changes

@@ -22,13 +22,19 @@ def minute_serving_row(spark: SparkSession, data_dir: str, output_dir: str | Non
     The label may be missing. A zone whose newest row lacks a feature gives no row, because an older
     one would predict a quarter-hour that has passed. The table `newest_rows` names what each lacks.
     """
-    folder = JobFolder.open(spark, "minute_serving_row", output_dir)
-    dam = read_table(spark, data_dir, DAM_LATEST)
-    records = materialize(parse_polls(read_polls(spark, data_dir, "forecast", "actual")).drop("reason", "detail"))
+    return live_minute_rows(JobFolder.open(spark, "minute_serving_row", output_dir), data_dir)
+
+
+def live_minute_rows(folder: JobFolder, data_dir: str) -> DataFrame:
+    """`minute_serving_row` as a step of another job's run."""
+    dam = read_table(folder.spark, data_dir, DAM_LATEST)
+    polls = read_polls(folder.spark, data_dir, "forecast", "actual")
+    records = materialize(parse_polls(polls).drop("reason", "detail"))
     published = last_published(records.where(F.isnotnull(STAMP)))
-    live = Histories(series_of(published, "forecast"), series_of(published, "actual"), current_prices(dam), Timeline.measure(records, dam))
+    forecast, actual = series_of(published, "forecast"), series_of(published, "actual")
+    newest = newest_minute_rows(Histories(forecast, actual, current_prices(dam), Timeline.measure(records, dam)))
 
-    newest = folder.save(newest_minute_rows(live).withColumn("missing", missing_names(MINUTE_FEATURES.names)), "newest_rows")
+    newest = folder.save(newest.withColumn("missing", missing_names(MINUTE_FEATURES.names)), "newest_rows")
     complete = F.array_size("missing") == 0
     folder.report(incomplete_zones=newest.where(~complete).count(), listed_in=folder.result("newest_rows"))
     return newest.where(complete).select(MINUTE_COLUMNS)

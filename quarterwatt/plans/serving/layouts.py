@@ -52,6 +52,11 @@ def attachment_rows(tagged: DataFrame, keys: Sequence[str]) -> DataFrame:
     return labelled.select(*keys, F.col(STAMP).alias("timestamp"), F.col(TYPE).alias("price_type"), PRICE)
 
 
+def with_figures(rows: DataFrame, **figures: float | str) -> DataFrame:
+    """Repeat figures about the whole run, such as the model's test error, on every row."""
+    return rows.withColumns({name: F.lit(value) for name, value in figures.items()})
+
+
 def report_rows(predictions: DataFrame, keys: Sequence[str], run_time: str) -> DataFrame:
     """The notification for each wide prediction, and the pieces of text that it is made of."""
     pieces = {
@@ -62,7 +67,8 @@ def report_rows(predictions: DataFrame, keys: Sequence[str], run_time: str) -> D
         "change_text": change_text(*change_columns(CURRENT_PRICE, PREDICTED_PRICE).values()),
     }
     report = F.format_string(
-        "Imbalance price outlook for zone %d, run %s. Delivery %s UTC. Current price: %s. Predicted price: %s. Change: %s.",
+        "Imbalance price outlook for zone %d, run %s. Delivery %s UTC. "
+        "Current price: %s. Predicted price: %s. Change: %s.",
         F.col(ZONE),
         *(F.coalesce(name, F.lit("unknown")) for name in pieces),
     )

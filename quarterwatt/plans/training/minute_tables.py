@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quarterwatt.cluster import run_together
 from quarterwatt.columns import DATASET, PRICE_DATASETS, STAMP, ZONE
 from quarterwatt.features.histories import Histories, delivered_dam, series_of
-from quarterwatt.features.minute import MINUTE_COLUMN_TYPES, MINUTE_COLUMNS, MINUTE_FEATURES, minute_training_rows
+from quarterwatt.features.minute import MINUTE_COLUMNS, MINUTE_FEATURES, minute_schema, minute_training_rows
 from quarterwatt.features.refresh import refreshed_minute_rows
 from quarterwatt.functions.numbers import all_present
 from quarterwatt.operators.splits import SPLIT, THREE_WAY, split_in_time
@@ -44,11 +44,13 @@ def csv_to_minute_features(
         histories = Histories.from_series(*(series_of(prices, dataset) for dataset in PRICE_DATASETS))
         return folder.save(minute_training_rows(histories).select(MINUTE_COLUMNS), "features")
 
-    features, input_rows, lacking = run_together(
-        spark, build, prices.groupBy(DATASET).count().collect, quarantine.read().where(F.col("reason") == MISSING_COLUMN).count
-    )
+    files_lacking_a_column = quarantine.read().where(F.col("reason") == MISSING_COLUMN)
+    rows_per_input = prices.groupBy(DATASET).count()
+    features, lacking, input_rows = run_together(spark, build, files_lacking_a_column.count, rows_per_input.collect)
     folder.report(
-        input_rows=dict.fromkeys(PRICE_DATASETS, 0) | dict(input_rows), feature_rows=features.count(), files_lacking_a_column=lacking
+        input_rows=dict.fromkeys(PRICE_DATASETS, 0) | dict(input_rows),
+        feature_rows=features.count(),
+        files_lacking_a_column=lacking,
     )
     return features
 
@@ -61,8 +63,7 @@ def minute_feature_refresh(spark: SparkSession, data_dir: str, output_dir: str |
     """
     folder = JobFolder.open(spark, "minute_feature_refresh", output_dir)
     *stored, dam_latest = read_tables(spark, data_dir, *PRICE_HISTORIES, DAM_LATEST)
-    schema = ", ".join(f"{name} {kind}" for name, kind in MINUTE_COLUMN_TYPES.items())
-    table = KeyedTable(spark, folder / "features", schema, [ZONE, STAMP])
+    table = KeyedTable(spark, folder / "features", minute_schema(MINUTE_COLUMNS), [ZONE, STAMP])
 
     def build_if_new() -> None:
         if not table.exists():

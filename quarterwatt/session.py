@@ -20,5 +20,6 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     """Start a session on `local_cores` of this machine, or wherever spark-submit points."""
     builder = SparkSession.builder.appName("quarterwatt").config(map=DEFAULT_SETTINGS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        local = {"spark.sql.shuffle.partitions": local_cores, "spark.python.unix.domain.socket.enabled": True}
+        builder = builder.master(f"local[{local_cores}]").config(map=local)
     return builder.config(map=dict(settings or {})).getOrCreate()

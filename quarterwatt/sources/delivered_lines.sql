@@ -1,7 +1,8 @@
 -- Every non-empty line of every file, the header being line 0, with each field as text, stamp and number.
 WITH files AS (
     SELECT file_id, zone_id, dataset,
-        list_filter(string_split_regex(regexp_replace(csv_text, '^\x{FEFF}', ''), '\r?\n'), lambda line: line <> '') AS lines
+        list_filter(string_split_regex(regexp_replace(csv_text, '^\x{FEFF}', ''), '\r?\n'), lambda line: line <> '')
+            AS lines
     FROM csv_files
 ), split AS (
     SELECT file_id, zone_id, dataset, generate_subscripts(lines, 1) - 1 AS line_no, unnest(lines) AS line FROM files

@@ -7,7 +7,6 @@ from quarterwatt.cluster import spread
 from quarterwatt.columns import DATASET, PRICE, STAMP, ZONE
 from quarterwatt.functions.numbers import finite
 from quarterwatt.functions.parsing import parse_stamp
-from quarterwatt.operators.versions import winning_rows
 from quarterwatt.sources.tables import POLLS, REQUIRED_COLUMNS, read_table
 
 POLL_SCHEMA = "poll_id bigint, zone_id bigint, dataset string, payload string"
@@ -55,7 +54,14 @@ def explode_results(polls: DataFrame) -> DataFrame:
         .select(*kept, "_unreadable", F.posexplode_outer("results").alias("position", "_record"))
         .withColumns({STAMP: parse_stamp("_record.datetime"), PRICE: finite("_record.imbalanceprice")})
         .withColumn("reason", reason)
-        .select(*kept, "position", STAMP, PRICE, "reason", F.when(F.isnotnull("reason"), F.to_json("_record")).alias("detail"))
+        .select(
+            *kept,
+            "position",
+            STAMP,
+            PRICE,
+            "reason",
+            F.when(F.isnotnull("reason"), F.to_json("_record")).alias("detail"),
+        )
     )
 
 

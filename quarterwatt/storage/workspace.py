@@ -5,7 +5,7 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +64,7 @@ class JobFolder:
     spark: SparkSession
     path: str
     run: str
+    figures: dict = field(default_factory=dict)
 
     @classmethod
     def open(cls, spark: SparkSession, job: str, output_dir: str | None = None) -> "JobFolder":
@@ -95,7 +96,7 @@ class JobFolder:
         return written
 
     def report(self, **figures: object) -> None:
-        """Log the run's key figures and keep them in its `report.json`."""
-        text = json.dumps(figures)
-        log.info("%s: %s", self.run, text)
-        files.write_bytes(self.spark, self.result("report.json"), text.encode())
+        """Log the run's key figures and add them to its `report.json`."""
+        log.info("%s: %s", self.run, json.dumps(figures))
+        self.figures.update(figures)
+        files.write_bytes(self.spark, self.result("report.json"), json.dumps(self.figures).encode())

@@ -17,29 +17,38 @@ from quarterwatt.storage.keyed_table import KeyedTable
 from quarterwatt.storage.workspace import JobFolder
 from quarterwatt.streaming.landing import arrivals, process_available
 
+_LATEST = "zone_id bigint, datetime_utc timestamp, row_id bigint, current_price double"
+_MEANS = (
+    "zone_id bigint, bucket_start timestamp, row_count bigint, price_count bigint, forecast_price double, "
+    "price_sum double, batch_id bigint"
+)
+_QUARTER_ERRORS = (
+    "zone_id bigint, datetime_utc timestamp, row_id bigint, pairs bigint, absolute_sum double, squared_sum double"
+)
+_DAILY_ERRORS = "zone_id bigint, target_date date, pair_count bigint, mae double, rmse double"
 
-def stream_latest_price(spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None) -> DataFrame:
+
+def stream_latest_price(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Keep one row per zone with the latest load of its newest forecast. The state is one row per zone too."""
     folder = JobFolder.open(spark, "stream_latest_price", output_dir)
-    schema = "zone_id bigint, datetime_utc timestamp, row_id bigint, current_price double"
-    table = KeyedTable(spark, folder / "latest", schema, [ZONE], F.struct(STAMP, ROW_ID), time=None)
+    table = KeyedTable(spark, folder / "latest", _LATEST, [ZONE], F.struct(STAMP, ROW_ID), time=None)
     newest = newest_version(arrivals(folder, data_dir, FORECASTS, landing_dir)).withColumnRenamed(PRICE, CURRENT_PRICE)
     process_available(newest, folder, lambda changed, _: table.upsert(changed), output_mode="update")
     return table.read()
 
 
-def stream_resample_mean(spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None) -> DataFrame:
+def stream_resample_mean(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Keep the mean of all forecasts, repeats included, in every quarter-hour, the open ones too.
 
     Each batch adds its counts and sums to the stored ones. A row remembers the last batch that it
     includes, so a batch that is delivered again after a crash is not added twice.
     """
     folder = JobFolder.open(spark, "stream_resample_mean", output_dir)
-    schema = (
-        "zone_id bigint, bucket_start timestamp, row_count bigint, price_count bigint, forecast_price double, "
-        "price_sum double, batch_id bigint"
-    )
-    table = KeyedTable(spark, folder / "means", schema, [ZONE, BUCKET], time=BUCKET)
+    table = KeyedTable(spark, folder / "means", _MEANS, [ZONE, BUCKET], time=BUCKET)
 
     def add_batch(forecasts: DataFrame, batch_id: int) -> None:
         with cached(bucket_totals(forecasts)) as arrived:
@@ -58,7 +67,9 @@ def stream_resample_mean(spark: SparkSession, data_dir: str, output_dir: str | N
     return table.read().drop("price_sum", "batch_id")
 
 
-def stream_error_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None) -> DataFrame:
+def stream_error_monitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Keep each zone's daily error of the stored forecasts current as settled prices arrive and are revised.
 
     Error totals are kept per settled price, where a revision replaces them; the days that a batch
@@ -66,12 +77,10 @@ def stream_error_monitor(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     folder = JobFolder.open(spark, "stream_error_monitor", output_dir)
     forecasts = read_table(spark, data_dir, FORECASTS)
-    schema = "zone_id bigint, datetime_utc timestamp, row_id bigint, pairs bigint, absolute_sum double, squared_sum double"
-    quarters = KeyedTable(spark, folder / "quarter_errors", schema, [ZONE, STAMP], ROW_ID)
-    schema = "zone_id bigint, target_date date, pair_count bigint, mae double, rmse double"
-    days = KeyedTable(spark, folder / "daily_errors", schema, [ZONE, "target_date"], time=None)
+    quarters = KeyedTable(spark, folder / "quarter_errors", _QUARTER_ERRORS, [ZONE, STAMP], ROW_ID)
+    days = KeyedTable(spark, folder / "daily_errors", _DAILY_ERRORS, [ZONE, "target_date"], time=None)
 
-    def add_batch(actuals: DataFrame, _: int) -> None:
+    def add_batch(actuals: DataFrame, batch_id: int) -> None:
         with cached(winning_rows(stamped_rows(actuals), [ZONE, STAMP], ROW_ID)) as settled:
             before, same_day = run_together(
                 spark,
@@ -81,8 +90,8 @@ def stream_error_monitor(spark: SparkSession, data_dir: str, output_dir: str | N
             errors = forecast_errors(current_prices(before.narrow(forecasts)), settled.drop(ROW_ID))
             totals = errors.groupBy(ZONE, F.col(TARGET_STAMP).alias(STAMP)).agg(*error_totals())
             quarters.upsert(settled.join(totals, [ZONE, STAMP], "left"))
-            daily = quarters.read(same_day).groupBy(ZONE, utc_date(STAMP).alias("target_date")).agg(*metrics_of_totals())
-            days.upsert(daily, deleted=F.col("pair_count") == 0)
+            per_day = quarters.read(same_day).groupBy(ZONE, utc_date(STAMP).alias("target_date"))
+            days.upsert(per_day.agg(*metrics_of_totals()), deleted=F.col("pair_count") == 0)
 
     process_available(arrivals(folder, data_dir, ACTUALS, landing_dir), folder, add_batch)
     return days.read()

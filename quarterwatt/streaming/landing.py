@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from quarterwatt.cluster import task_count
-from quarterwatt.sources.deliveries import DELIVERY_SCHEMA
+from quarterwatt.sources.deliveries import ANY_FILE_AGE, DELIVERY_SCHEMA
 from quarterwatt.sources.polls import POLL_SCHEMA
 from quarterwatt.sources.tables import ACTUALS, DELIVERIES, FORECASTS, POLLS, read_table, table_path
 from quarterwatt.storage import files
@@ -34,7 +34,8 @@ def arrivals(folder: JobFolder, data_dir: str, table: str, landing_dir: str | No
         path, files_per_batch = f"{landing_dir}/{table}", int(spark.conf.get(FILES_PER_BATCH_SETTING, "1000"))
     else:
         path, files_per_batch = _replay(folder, data_dir, table)
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    return reader.schema(SCHEMAS[table]).parquet(path)
 
 
 def process_available(
@@ -63,7 +64,8 @@ def _replay(folder: JobFolder, data_dir: str, table: str) -> tuple[str, int]:
         columns = StructType.fromDDL(SCHEMAS[table]).names
         batch_bytes = files.size_in_bytes(spark, table_path(data_dir, table)) // batches
         file_count = batches * task_count(spark, batch_bytes, _SMALLEST_FILE, _LARGEST_FILE)
-        read_table(spark, data_dir, table).select(columns).repartitionByRange(file_count, columns[0]).write.parquet(path)
+        rows = read_table(spark, data_dir, table).select(columns)
+        rows.repartitionByRange(file_count, columns[0]).write.parquet(path)
 
     path = folder.once(f"replay_of_{table}", lay_out)
     file_count = sum(name.endswith(".parquet") for name in files.list_names(spark, path))

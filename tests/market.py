@@ -140,7 +140,9 @@ def _deliveries(dice: random.Random) -> Iterator[dict]:
 
     def line(values: list[str]) -> str:
         quoted = ('"' + value.replace('"', '""') + '"' for value in values)
-        return ",".join(text if "," in value else dice.choice([text, value, f" {value} "]) for value, text in zip(values, quoted))
+        return ",".join(
+            text if "," in value else dice.choice([text, value, f" {value} "]) for value, text in zip(values, quoted)
+        )
 
     for zone in _ZONE_STARTS:
         for dataset, step in {"forecast": 1, "actual": 15, "dam": 15, "weather": 15, "Forecast": 60}.items():
@@ -151,9 +153,13 @@ def _deliveries(dice: random.Random) -> Iterator[dict]:
                 for minute in range(first, first + 130, step):
                     values = ['a "made-up", 暂定 note', *(field(name, zone, minute) for name in names), "9", "surplus"]
                     lines += [line(values[: dice.choice([2] + [len(values)] * 60)])] + [""] * (dice.random() < 0.05)
-                text = dice.choice(["", "\ufeff", "\n"]) + dice.choice(["\n", "\r\n"]).join([*lines, lines[1], lines[0]])
+                text = dice.choice(["", "\ufeff", "\n"]) + dice.choice(["\n", "\r\n"]).join(
+                    [*lines, lines[1], lines[0]]
+                )
                 yield {"zone_id": zone, "dataset": dataset, "csv_text": text}
-    for text in (None, "", "\r\n", "datetime_utc,price_eur_mwh\n", "DATETIME_UTC,price_eur_mwh\n1,2", "datetime_utc\n \n"):
+    for text in (
+        None, "", "\r\n", "datetime_utc,price_eur_mwh\n", "DATETIME_UTC,price_eur_mwh\n1,2", "datetime_utc\n \n"
+    ):
         yield {"zone_id": 9, "dataset": "dam", "csv_text": text}
 
 
@@ -170,9 +176,13 @@ def _polls(dice: random.Random) -> Iterator[dict]:
             for newest in (120, 225, *range(_MINUTES - 30, _MINUTES + 31, 15 if step > 1 else 5)):
                 minutes = [newest - back * step for back in (*range(21), 3)]
                 whole = json.dumps({"total_count": 22, "results": [record(zone, minute) for minute in minutes]})
-                broken = [None, "", whole[:-9], whole + " x", f"[{whole}]", '{"results": []}', '{"results": 3}', "<html>"]
+                broken = [
+                    None, "", whole[:-9], whole + " x", f"[{whole}]", '{"results": []}', '{"results": 3}', "<html>"
+                ]
                 for payload in [whole, dice.choice(broken)][: 1 + (dice.random() < 0.4)]:
-                    yield {"zone_id": zone, "dataset": dataset, "polled_at": _stamp(zone, newest + 0.5), "payload": payload}
+                    yield {
+                        "zone_id": zone, "dataset": dataset, "polled_at": _stamp(zone, newest + 0.5), "payload": payload
+                    }
     too_short = json.dumps({"results": [{"datetime": "2025-11-01T12:00:00Z", "imbalanceprice": 1.5}]})
     yield {"zone_id": 6, "dataset": "forecast", "polled_at": at("12:01"), "payload": too_short}
 

@@ -60,7 +60,9 @@ def test_shared_time_split(spark, medium_dir):
 
 def test_shuffled_split_has_exact_sizes_and_ignores_layout_and_other_zones(spark, medium_dir, configure):
     split = jobs.shuffled_split(spark, medium_dir)
-    assert_same_rows(split.selectExpr("zone_id", "datetime_utc", "price_eur_mwh AS price"), expected("current_actuals", medium_dir))
+    assert_same_rows(
+        split.selectExpr("zone_id", "datetime_utc", "price_eur_mwh AS price"), expected("current_actuals", medium_dir)
+    )
     for _, zone in split.toArrow().to_pandas().groupby("zone_id"):
         assert set(zone.zone_rows) == {len(zone)}
         assert set(zone.test_rows) == {math.ceil(len(zone) / 5)} == {(zone.split == "test").sum()}

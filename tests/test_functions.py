@@ -30,7 +30,17 @@ def evaluate(spark, inputs, kind, *columns):
 def test_calendar_is_utc_in_any_session(spark, stamps):
     fields = calendar("x", "date_utc", "hour", "minute", "second_utc", "weekday", "month", "quarter", "is_weekend")
     assert evaluate(spark, stamps, "timestamp", *fields.values(), run_stamp_text("x")) == [
-        (t.date(), t.hour, t.minute, t.second, t.weekday(), t.month, (t.month + 2) // 3, t.weekday() > 4, f"{t:%Y%m%d_%H%M%S}")
+        (
+            t.date(),
+            t.hour,
+            t.minute,
+            t.second,
+            t.weekday(),
+            t.month,
+            (t.month + 2) // 3,
+            t.weekday() > 4,
+            f"{t:%Y%m%d_%H%M%S}",
+        )
         for t in stamps
     ]
 
@@ -55,7 +65,9 @@ def test_stamps_are_parsed_strictly(spark):
 
 def test_numbers_are_finite_ascii_decimals(spark):
     valid = {"12.5": 12.5, "-3": -3.0, "+.5": 0.5, "7.": 7.0, "1.25e+01": 12.5, "1E-2": 0.01}
-    invalid = [None, "", "-", ".", "NaN", "inf", "Infinity", "1e999", "12,5", "12.5 EUR", "−3", "٣", "0x10", "1f", "1\n"]
+    invalid = [
+        None, "", "-", ".", "NaN", "inf", "Infinity", "1e999", "12,5", "12.5 EUR", "−3", "٣", "0x10", "1f", "1\n"
+    ]
     assert evaluate(spark, [*valid, *invalid], "string", parse_number("x")) == [*valid.values()] + [None] * len(invalid)
 
 

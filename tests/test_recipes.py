@@ -33,7 +33,7 @@ def test_minute_table_of_a_ramp(spark, ramp_dir):
 
 def test_quarter_hour_axis_of_a_ramp(spark, ramp_dir):
     axis = jobs.outer_align(spark, ramp_dir).orderBy("datetime_utc")
-    assert tuples(axis, "actual_price", "dam_price", "forecast_price") == [(50, 60, 70), (-20, 70, 170), (80, None, None)]
+    assert tuples(axis.drop("zone_id", "datetime_utc")) == [(50, 60, 70), (-20, 70, 170), (80, None, None)]
 
 
 def test_cutoff_row_and_report_of_a_ramp(spark, ramp_dir):
@@ -67,7 +67,9 @@ def test_every_missing_table_is_named(spark, tmp_path):
 
 def test_a_missing_time_column_is_refused(spark, tmp_path):
     data_dir = write_tables(tmp_path, imbalance_actual=[], dam_prices=[])
-    spark.read.parquet(f"{data_dir}/dam_prices.parquet").drop("datetime_utc").write.parquet(f"{data_dir}/imbalance_forecast.parquet")
+    spark.read.parquet(f"{data_dir}/dam_prices.parquet").drop("datetime_utc").write.parquet(
+        f"{data_dir}/imbalance_forecast.parquet"
+    )
     with pytest.raises(InputError, match="imbalance_forecast: datetime_utc"):
         jobs.boosted_train_and_forecast(spark, data_dir)
 

@@ -26,7 +26,9 @@ def csv_dir(awkward_dir, tmp_path_factory) -> str:
     return str(root)
 
 
-@pytest.mark.parametrize("name", ["csv_history_load", "csv_to_minute_features", "weather_csv_scan", "stream_csv_ingest"])
+@pytest.mark.parametrize(
+    "name", ["csv_history_load", "csv_to_minute_features", "weather_csv_scan", "stream_csv_ingest"]
+)
 def test_a_folder_of_files_gives_the_same_as_the_table(spark, awkward_dir, csv_dir, name):
     assert_same_rows(getattr(jobs, name)(spark, "unused", csv_dir=csv_dir), expected(name, awkward_dir))
 
@@ -66,7 +68,9 @@ def test_the_feed_source_takes_any_transport_and_survives_failed_calls(spark, tm
     )
     spark.sparkContext.addPyFile(str(module))
     rest.register_feed_source(spark)
-    feed = spark.read.format("price_feed").options(transport="flaky_transport:Flaky", zones="1,2", dataset="actual", limit=5)
+    feed = spark.read.format("price_feed").options(
+        transport="flaky_transport:Flaky", zones="1,2", dataset="actual", limit=5
+    )
     assert tuples(feed.load().drop("poll_id").orderBy("zone_id")) == [
         (1, "actual", 200, "5 within 10.0", None),
         (2, "actual", None, None, "TimeoutError('too slow')"),

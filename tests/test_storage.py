@@ -28,7 +28,9 @@ def table(spark, tmp_path) -> KeyedTable:
 @pytest.fixture
 def days(spark):
     """Builds rows from a mapping of day numbers to versions."""
-    return lambda versions: spark.createDataFrame([(1, at("12:00") + day * DAY, version) for day, version in versions.items()], SCHEMA)
+    return lambda versions: spark.createDataFrame(
+        [(1, at("12:00") + day * DAY, version) for day, version in versions.items()], SCHEMA
+    )
 
 
 def test_the_last_write_wins_and_earlier_reads_keep_their_rows(table, days):
@@ -77,7 +79,9 @@ def test_compaction_keeps_rows_and_deletions(table, days):
 
 def test_small_batches_do_not_rewrite_a_large_history(spark, table):
     def seconds(count, version):
-        return spark.range(count, numPartitions=1).selectExpr("1L AS zone_id", f"timestamp_seconds(id) AS {STAMP}", f"{version} AS version")
+        return spark.range(count, numPartitions=1).selectExpr(
+            "1L AS zone_id", f"timestamp_seconds(id) AS {STAMP}", f"{version} AS version"
+        )
 
     table.upsert(seconds(50_000, 0))
     table.upsert(seconds(3, 1))

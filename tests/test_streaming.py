@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from quarterwatt import jobs
 from quarterwatt.models.boosted_model import BoostedModel
-from quarterwatt.plans.serving.forecasts import next_quarter_predictions, train_and_save
+from quarterwatt.plans.serving.boosted import next_quarter_predictions, train_and_save
 from quarterwatt.storage.keyed_table import KeyedTable
 from quarterwatt.streaming.landing import FILES_PER_BATCH_SETTING
 from tests.comparison import assert_same_rows, expected
