@@ -8,6 +8,7 @@ averaged afterwards. Only zones too large for a task are left to MLlib, which sp
 import math
 from functools import reduce
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,9 @@ MAX_ROWS_IN_TASK = 500_000
 _WORK_PER_SHARE = 150_000
 _MAX_SHARES = 30
 
+# 2**64 divided by the golden ratio, the usual multiplier of multiplicative hashing.
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
 
 def predict_per_zone(
     rows: DataFrame, features: FeatureSet, settings: ForestSettings, max_rows_in_task: int = MAX_ROWS_IN_TASK
@@ -92,62 +96,85 @@ def summed_predictions(
     settings: ForestSettings,
     random: np.random.Generator,
 ) -> np.ndarray:
-    """Grow bootstrapped trees level by level, all at once, and lead the unseen rows down with them."""
+    """Grow bootstrapped trees level by level, all at once, and lead the unseen rows down with them.
+
+    Branches that no unseen row reaches are skipped. A node draws its features from a seed that
+    depends only on its path, so skipping changes no prediction.
+    """
     size, width = inputs.shape
     draws = random.multinomial(size, np.full(size, 1 / size), trees)
     node, row = draws.nonzero()
     weight = draws[node, row].astype(np.float64)
+    seeds = random.integers(2**63, size=trees, dtype=np.uint64)
     unseen_node, unseen_row = np.divmod(np.arange(trees * len(unseen)), len(unseen))
     ranks = inputs.argsort(axis=0, kind="stable").argsort(axis=0)
     total = np.zeros(len(unseen))
 
     for depth in range(settings.max_depth + 1):
         mean = np.bincount(node, weight * labels[row]) / np.bincount(node, weight)
-        centred = weight * (labels[row] - mean[node])
-        best_gain, feature, threshold = np.zeros(len(mean)), np.zeros(len(mean), np.intp), np.zeros(len(mean))
         tries = math.ceil(settings.feature_fraction * width) if depth < settings.max_depth else 0
-        for candidate in random.random((width, len(mean))).argsort(axis=0)[:tries]:
-            order = (node * size + ranks[row, candidate[node]]).argsort()
-            gain, cut = _best_cuts(
-                node, inputs[row[order], candidate[node]], weight[order], centred[order], settings.min_leaf_rows
-            )
-            better = gain > best_gain
-            best_gain[better], feature[better], threshold[better] = gain[better], candidate[better], cut[better]
-
-        arrived = best_gain[unseen_node] == 0
+        candidates = _scramble(seeds, np.arange(2, width + 2)[:, None]).argsort(axis=0)[:tries]
+        level = _Level(node, row, weight, weight * (labels[row] - mean[node]))
+        feature, threshold = level.best_splits(inputs, ranks, candidates, settings.min_leaf_rows)
+
+        arrived = np.isnan(threshold[unseen_node])
         total += np.bincount(unseen_row[arrived], mean[unseen_node[arrived]], len(unseen))
-        unseen_node, unseen_row = unseen_node[~arrived], unseen_row[~arrived]
-        if not len(unseen_node):
+        if arrived.all():
             break
-        # Only the children that an unseen row reaches have to be grown further.
+        unseen_node, unseen_row = unseen_node[~arrived], unseen_row[~arrived]
         goes_right = unseen[unseen_row, feature[unseen_node]] > threshold[unseen_node]
         visited, unseen_node = np.unique(2 * unseen_node + goes_right, return_inverse=True)
         child = 2 * node + (inputs[row, feature[node]] > threshold[node])
         kept = np.flatnonzero(np.isin(child, visited))
         kept = kept[child[kept].argsort(kind="stable")]
         node, row, weight = visited.searchsorted(child[kept]), row[kept], weight[kept]
+        seeds = _scramble(seeds[visited // 2], visited % 2)
     return total
 
 
-def _best_cuts(
-    node: np.ndarray, value: np.ndarray, weight: np.ndarray, centred: np.ndarray, min_leaf_rows: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, the most squared error that one threshold removes, and that threshold.
-
-    The rows are sorted by node, then by value.
-    """
-    sizes = np.bincount(node)
-    starts = sizes.cumsum() - sizes
-
-    def running(values: np.ndarray) -> np.ndarray:
-        sums = values.cumsum()
-        return sums - (sums[starts] - values[starts])[node]
-
-    left_rows, left_weight = np.arange(1, len(node) + 1) - starts[node], running(weight)
-    node_weight = np.add.reduceat(weight, starts)[node]
-    following = np.roll(value, -1)
-    allowed = (np.minimum(left_rows, sizes[node] - left_rows) >= min_leaf_rows) & (following > value)
-    gain = allowed * running(centred) ** 2 * node_weight / np.maximum(left_weight * (node_weight - left_weight), 1)
-    best = np.maximum.reduceat(gain, starts)
-    place = np.maximum.reduceat(np.arange(len(node)) * (gain == best[node]), starts)
-    return best, (value[place] + following[place]) / 2
+class _Level(NamedTuple):
+    """The drawn rows of all trees, sorted by node, with their weighted distance from the node's mean label."""
+
+    node: np.ndarray
+    row: np.ndarray
+    weight: np.ndarray
+    centred: np.ndarray
+
+    def best_splits(
+        self, inputs: np.ndarray, ranks: np.ndarray, candidates: np.ndarray, min_leaf_rows: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Per node, the candidate feature and threshold that remove the most squared error; NaN if none does."""
+        sizes = np.bincount(self.node)
+        starts, places = sizes.cumsum() - sizes, np.arange(len(self.node))
+        left_rows = places + 1 - starts.repeat(sizes)
+        large_enough = np.minimum(left_rows, sizes.repeat(sizes) - left_rows) >= min_leaf_rows
+        node_weight = np.add.reduceat(self.weight, starts).repeat(sizes)
+
+        def running(values: np.ndarray) -> np.ndarray:
+            sums = values.cumsum()
+            return sums - (sums[starts] - values[starts]).repeat(sizes)
+
+        # Sorting keys that carry their own place in the low bits is several times faster than argsort.
+        bits = len(places).bit_length()
+        keys, cells = self.node * len(inputs) << bits | places, self.row * inputs.shape[1]
+        best, feature, threshold = np.zeros(len(sizes)), np.zeros_like(sizes), np.full(len(sizes), np.nan)
+        for candidate in candidates:
+            cell = cells + candidate.repeat(sizes)
+            order = np.sort(keys + (ranks.take(cell) << bits)) & (2**bits - 1)
+            value = inputs.take(cell).take(order)
+            following, left_weight = np.roll(value, -1), running(self.weight.take(order))
+            balance = np.maximum(left_weight * (node_weight - left_weight), 1)
+            gain = running(self.centred.take(order)) ** 2 / balance * (large_enough & (following > value))
+            most = np.maximum.reduceat(gain, starts)
+            better = most > best
+            cut = np.maximum.reduceat(places * (gain == most.repeat(sizes)), starts)[better]
+            best[better], feature[better] = most[better], candidate[better]
+            below_following = np.nextafter(following[cut], -np.inf)
+            threshold[better] = np.minimum((value[cut] + following[cut]) / 2, below_following)
+        return feature, threshold
+
+
+def _scramble(seeds: np.ndarray, salt: np.ndarray) -> np.ndarray:
+    """New pseudo-random seeds from old ones and a small number."""
+    mixed = (seeds + salt.astype(np.uint64)) * _GOLDEN_RATIO
+    return (mixed ^ (mixed >> 32)) * _GOLDEN_RATIO

@@ -36,7 +36,7 @@ NEVER_CUT_UP_TO = 100_000
 NEVER_CUT_UNKEYED_UP_TO = 10_000
 
 # Slices grow rather than exceed this number. It bounds the cut points and the slice summaries,
-# which are all that is broadcast here, to a few megabytes at any data size.
+# which are all that is broadcast here, to tens of megabytes at any data size.
 MAX_SLICES = 250_000
 _SAMPLES_PER_SLICE = 50
 
@@ -217,7 +217,8 @@ class Timeline:
         for power in reversed(range(self.most_cuts.bit_length())):
             passed = F.get(_CUTS, F.col(_SLICE) + (2**power - 1)) <= self._sort_key
             located = located.withColumn(_SLICE, F.col(_SLICE) + F.when(passed, 2**power).otherwise(0))
-        return located.drop(_CUTS)
+        # Every step uses the one before it twice. The generator keeps the optimizer from inlining them all.
+        return located.withColumn(_SLICE, F.explode(F.array(_SLICE))).drop(_CUTS)
 
     def _lent_rows(self, rows: DataFrame, overlap: int) -> DataFrame:
         """Copies of each slice's last rows for the later slices, until `overlap` newer rows exist."""

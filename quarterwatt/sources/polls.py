@@ -32,8 +32,10 @@ def with_results(polls: DataFrame) -> DataFrame:
     A field of the wrong type is null and leaves the rest intact. So does an element that is no
     object, for which the rare affected payload is parsed a second time, element by element.
     """
-    one_by_one = F.transform(_results("variant"), lambda element: F.from_json(F.to_json(element), RECORD_SCHEMA))
-    return polls.withColumn("results", F.coalesce(_results(RECORD_SCHEMA), one_by_one))
+    elements = _parse_payload("variant")["answer"]["results"]
+    one_by_one = F.transform(elements, lambda element: F.from_json(F.to_json(element), RECORD_SCHEMA))
+    results = F.when(F.col("_parsed.whole"), F.coalesce("_parsed.answer.results", one_by_one))
+    return polls.withColumn("_parsed", _parse_payload(RECORD_SCHEMA)).withColumn("results", results).drop("_parsed")
 
 
 def explode_results(polls: DataFrame) -> DataFrame:
@@ -85,7 +87,7 @@ def last_published(records: DataFrame) -> DataFrame:
     return records.groupBy(ZONE, DATASET, STAMP).agg(F.max_by(PRICE, last_publication_wins()).alias(PRICE))
 
 
-def _results(element_type: str) -> Column:
-    """Parse the payload inside an array that ends with a null, since `from_json` accepts trailing text."""
-    wrapped = F.concat(F.lit("["), "payload", F.lit(",null]"))
-    return F.get(F.from_json(wrapped, f"array<struct<results: array<{element_type}>>>", _STANDARD_JSON), 0)["results"]
+def _parse_payload(element_type: str) -> Column:
+    """`from_json` ignores text after a value, so a field that must be reached is put behind the payload."""
+    wrapped = F.concat(F.lit('{"answer":'), "payload", F.lit(',"whole":true}'))
+    return F.from_json(wrapped, f"answer struct<results: array<{element_type}>>, whole boolean", _STANDARD_JSON)

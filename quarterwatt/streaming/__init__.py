@@ -6,5 +6,6 @@ each batch reads and redoes only the hours that it affects. Every write is idemp
 winners by load number, not by arrival, so order, batch sizes and restarts never change a result.
 
 A job works through everything that has landed and returns its table. Run it again with the same
-`output_dir` to go on from its checkpoint.
+`output_dir` to go on from its checkpoint, or set `spark.quarterwatt.triggerInterval` to keep it
+running.
 """

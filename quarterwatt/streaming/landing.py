@@ -15,6 +15,7 @@ from quarterwatt.storage.workspace import JobFolder
 
 REPLAY_BATCHES_SETTING = "spark.quarterwatt.replayBatches"
 FILES_PER_BATCH_SETTING = "spark.quarterwatt.filesPerBatch"
+TRIGGER_INTERVAL_SETTING = "spark.quarterwatt.triggerInterval"
 
 _PRICE_SCHEMA = "row_id bigint, zone_id bigint, datetime_utc timestamp, price_eur_mwh double"
 
@@ -41,12 +42,17 @@ def arrivals(folder: JobFolder, data_dir: str, table: str, landing_dir: str | No
 def process_available(
     stream: DataFrame, folder: JobFolder, apply_batch: Callable[[DataFrame, int], object], output_mode: str = "append"
 ) -> None:
-    """Hand every batch that the job's checkpoint has not seen to `apply_batch`, then stop."""
+    """Hand every batch that the job's checkpoint has not seen to `apply_batch`, then stop.
+
+    If the session sets a trigger interval, keep waiting for more until the query is stopped.
+    """
+    interval = folder.spark.conf.get(TRIGGER_INTERVAL_SETTING, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(apply_batch)
         .option("checkpointLocation", folder / "checkpoint")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
     try:

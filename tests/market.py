@@ -176,9 +176,8 @@ def _polls(dice: random.Random) -> Iterator[dict]:
             for newest in (120, 225, *range(_MINUTES - 30, _MINUTES + 31, 15 if step > 1 else 5)):
                 minutes = [newest - back * step for back in (*range(21), 3)]
                 whole = json.dumps({"total_count": 22, "results": [record(zone, minute) for minute in minutes]})
-                broken = [
-                    None, "", whole[:-9], whole + " x", f"[{whole}]", '{"results": []}', '{"results": 3}', "<html>"
-                ]
+                broken = [whole[:-9], whole + " x", whole + "]", f"{whole},{whole}", f"[{whole}]"]
+                broken += [None, "", '{"results": []}', '{"results": 3}', "<html>"]
                 for payload in [whole, dice.choice(broken)][: 1 + (dice.random() < 0.4)]:
                     yield {
                         "zone_id": zone, "dataset": dataset, "polled_at": _stamp(zone, newest + 0.5), "payload": payload

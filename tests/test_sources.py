@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 
 from quarterwatt import jobs
 from quarterwatt.sources import rest
+from quarterwatt.sources.polls import parse_polls
 from quarterwatt.validation import InputError
 from tests.comparison import assert_same_rows, expected
 from tests.market import at
@@ -56,6 +57,16 @@ def test_a_strict_check_lists_every_problem_before_it_fails(spark, awkward_dir,
     assert len(pd.read_parquet(last_run(tmp_path, "input_contract_check") / "problems")) == 3
 
 
+def test_only_whole_json_objects_give_records(spark):
+    whole = '{"results": [{"imbalanceprice": 1.5}, 7, {"imbalanceprice": "2"}, {"imbalanceprice": 1e999}]}'
+    # Made-up corruptions of the payload above.
+    broken = [whole[:length] for length in range(len(whole))] + [whole + tail for tail in ("}", "]", ",", " x", whole)]
+    broken += [whole.replace("1.5", "NaN"), whole.replace('"', "'"), whole.replace("results", "Results"), f"[{whole}]"]
+    polls = spark.createDataFrame(list(enumerate([f" {whole}\n", *broken])), "poll_id long, payload string")
+    records = parse_polls(polls).where("position IS NOT NULL")
+    assert tuples(records, "poll_id", "price_eur_mwh") == [(0, 1.5), (0, None), (0, None), (0, None)]
+
+
 def test_the_feed_source_takes_any_transport_and_survives_failed_calls(spark, tmp_path):
     module = tmp_path / "flaky_transport.py"
     module.write_text(

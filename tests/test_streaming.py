@@ -1,5 +1,8 @@
 """Streams end in the same table whatever the order of arrival, the batch sizes and the restarts."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +14,7 @@ from quarterwatt import jobs
 from quarterwatt.models.boosted_model import BoostedModel
 from quarterwatt.plans.serving.boosted import next_quarter_predictions, train_and_save
 from quarterwatt.storage.keyed_table import KeyedTable
-from quarterwatt.streaming.landing import FILES_PER_BATCH_SETTING
+from quarterwatt.streaming.landing import FILES_PER_BATCH_SETTING, TRIGGER_INTERVAL_SETTING
 from tests.comparison import assert_same_rows, expected
 
 STREAMED_TABLES = ("imbalance_forecast", "imbalance_actual", "feed_polls")
@@ -35,7 +38,8 @@ def land(data_dir: str, landing_dir: Path, piece: int) -> None:
         start, end = (round(share * len(table)) for share in PIECE_ENDS[piece : piece + 2])
         chosen = np.random.default_rng(3).permutation(len(table))[start:end]
         (landing_dir / name).mkdir(parents=True, exist_ok=True)
-        pq.write_table(table.take(chosen), landing_dir / name / f"{piece}.parquet")
+        pq.write_table(table.take(chosen), landing_dir / "partial")
+        (landing_dir / "partial").rename(landing_dir / name / f"{piece}.parquet")
 
 
 @pytest.fixture
@@ -90,6 +94,30 @@ def test_a_late_file_with_a_lower_id_does_not_overrule(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
     for file_id, winner in [(5, 5), (2, 5), (8, 8)]:
-        (landing / f"{file_id}_dam.csv").write_text(f"datetime_utc,price_eur_mwh\n2025-11-01 10:00:00,{file_id}")
+        file = landing / f"{file_id}_dam.csv"
+        file.write_text(f"datetime_utc,price_eur_mwh\n2025-11-01 10:00:00,{file_id}")
+        months_apart = file_id * 10_000_000
+        os.utime(file, (months_apart, months_apart))
         history = jobs.stream_csv_ingest(spark, "unused", str(tmp_path), csv_dir=str(landing))
         assert [(row.file_id, row.price_eur_mwh) for row in history.collect()] == [(winner, winner)]
+
+
+def test_with_a_trigger_interval_a_stream_keeps_running(spark, awkward_dir, tmp_path, configure):
+    configure(TRIGGER_INTERVAL_SETTING, "100 milliseconds")
+    landing = tmp_path / "landing"
+    land(awkward_dir, landing, 0)
+    total = pq.read_metadata(f"{awkward_dir}/imbalance_forecast.parquet").num_rows
+    with ThreadPoolExecutor() as pool:
+        result = pool.submit(jobs.stream_latest_price, spark, "unused", str(tmp_path), str(landing))
+        while not (spark.streams.active or result.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for piece in (1, 2):
+                query.processAllAvailable()
+                land(awkward_dir, landing, piece)
+            while sum(progress.numInputRows for progress in query.recentProgress) < total and not result.done():
+                time.sleep(0.1)
+        finally:
+            query.stop()
+    assert_same_rows(result.result(), expected("stream_latest_price", awkward_dir))
