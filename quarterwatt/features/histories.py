@@ -9,6 +9,7 @@ from quarterwatt.columns import DAM_PRICE, DATASET, PRICE, STAMP, TARGET_PRICE,
 from quarterwatt.functions.clock import HOUR, MICROSECOND, QUARTER_HOUR, micros_into
 from quarterwatt.functions.numbers import finite
 from quarterwatt.operators.asof import Lookup
+from quarterwatt.operators.loads import price_series, price_versions
 from quarterwatt.operators.timeline import Timeline
 from quarterwatt.operators.versions import current_prices, current_values, overlay
 from quarterwatt.sources.tables import PRICE_HISTORIES, read_table, read_tables
@@ -16,7 +17,7 @@ from quarterwatt.sources.tables import PRICE_HISTORIES, read_table, read_tables
 
 @dataclass(frozen=True)
 class Histories:
-    """Clean series of (zone, stamp, price), and the timeline on which they are joined."""
+    """Series of (zone, stamp, price) as sides of as-of joins, and the timeline on which they are joined."""
 
     forecast: DataFrame
     actual: DataFrame
@@ -25,9 +26,9 @@ class Histories:
 
     @classmethod
     def from_tables(cls, forecast: DataFrame, actual: DataFrame, dam: DataFrame) -> "Histories":
-        """Clean three stored price tables."""
-        tables = (forecast, actual, dam)
-        return cls(*map(current_prices, tables), Timeline.measure(*tables))
+        """Take three stored price tables, with their repeats and revisions."""
+        timeline = Timeline.measure(forecast, actual, dam)
+        return cls(*(price_versions(table, timeline) for table in (forecast, actual, dam)), timeline)
 
     @classmethod
     def from_series(cls, forecast: DataFrame, actual: DataFrame, dam: DataFrame) -> "Histories":
@@ -43,7 +44,8 @@ class Histories:
 def read_series(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, Timeline]:
     """One stored price table as a clean series, and its timeline."""
     table = read_table(spark, data_dir, name)
-    return current_prices(table), Timeline.measure(table)
+    timeline = Timeline.measure(table)
+    return price_series(table, timeline), timeline
 
 
 def dam_lookup(dam: DataFrame) -> Lookup:

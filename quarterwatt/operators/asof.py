@@ -4,19 +4,20 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quarterwatt.columns import STAMP
 from quarterwatt.functions.clock import micros, micros_between, shift_time
-from quarterwatt.operators.timeline import Timeline
+from quarterwatt.operators.align import stack
+from quarterwatt.operators.timeline import VERSION, Timeline
 
 _IS_LEFT = "_is_left"
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A series to look values up in. It has one row per key and stamp.
+    """A series to look values up in. It has one row per key and stamp, or comes from `price_versions`.
 
     `columns` maps each output name to the column of `rows` that fills it. A row comes into force
     `delay` after its stamp, so one microsecond means "strictly before". It stays in force until the
@@ -34,7 +35,8 @@ class Lookup:
         Carrying a row as one struct keeps its nulls from being filled with older values.
         """
         fields = dict.fromkeys([STAMP, *self.columns.values()])
-        return self.rows.select(*keys, shift_time(STAMP, self.delay).alias(STAMP), F.struct(*fields).alias(name))
+        kept = [column for column in self.rows.columns if column in (*keys, VERSION)]
+        return self.rows.select(*kept, shift_time(STAMP, self.delay).alias(STAMP), F.struct(*fields).alias(name))
 
     def outputs(self, match: Column) -> dict[str, Column]:
         """The output columns, given the struct of the latest event."""
@@ -47,24 +49,23 @@ def asof_join(left: DataFrame, timeline: Timeline, *lookups: Lookup) -> DataFram
     """Add the columns of every lookup to the left rows; they are null where nothing is in force.
 
     All sides are stacked and sorted together, so any number of lookups costs one shuffle and no
-    row is ever paired with more than its match. The result is partitioned for `timeline.window`.
+    row is ever paired with more than its match. On a side that comes from `price_versions`, only
+    the latest load of a stamp counts. The result is partitioned for `timeline.window`.
     """
-    names = [f"_match_{index}" for index in range(len(lookups))]
+    matches = {f"_match_{index}": lookup for index, lookup in enumerate(lookups)}
     left = timeline.split(left)
-    stacked = left.withColumn(_IS_LEFT, F.lit(True))
-    for name, lookup in zip(names, lookups):
-        events = timeline.split(lookup.events(timeline.keys, name), overlap=1)
-        stacked = stacked.unionByName(events, allowMissingColumns=True)
-
-    events_first = timeline.window.orderBy(STAMP, F.asc_nulls_first(_IS_LEFT))
-    so_far = events_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    matched = stacked.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in names})
+    events = [timeline.split(lookup.events(timeline.keys, name), overlap=1) for name, lookup in matches.items()]
+    stacked, ordered = _interleave(left, stack(*events), timeline)
+
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_force = {name: F.last(name, ignorenulls=True).over(so_far) for name in matches}
+    matched = stacked.withColumns(in_force | {"_keep": F.col(_IS_LEFT) & _is_latest(left, ordered)}).where("_keep")
     outputs = [
         value.alias(output)
-        for name, lookup in zip(names, lookups)
+        for name, lookup in matches.items()
         for output, value in lookup.outputs(F.col(name)).items()
     ]
-    return matched.where(F.col(_IS_LEFT)).select(*left.columns, *outputs)
+    return matched.select(*left.columns, *outputs).drop(VERSION)
 
 
 def flag_matches(series: DataFrame, moments: DataFrame, timeline: Timeline, name: str) -> DataFrame:
@@ -74,8 +75,20 @@ def flag_matches(series: DataFrame, moments: DataFrame, timeline: Timeline, name
     rows then have to enter the as-of join.
     """
     series = timeline.split(series)
-    stacked = series.withColumn(_IS_LEFT, F.lit(False)).unionByName(
-        timeline.split(moments).withColumn(_IS_LEFT, F.lit(True)), allowMissingColumns=True
-    )
-    moment_or_end_follows = F.lead(_IS_LEFT, 1, True).over(timeline.window.orderBy(STAMP, _IS_LEFT))
-    return stacked.withColumn(name, moment_or_end_follows).where(~F.col(_IS_LEFT)).select(*series.columns, name)
+    stacked, ordered = _interleave(timeline.split(moments), series, timeline)
+    moment_or_end_follows = F.lead(_IS_LEFT, 1, True).over(ordered)
+    keep = ~F.col(_IS_LEFT) & (moment_or_end_follows | _is_latest(series, ordered))
+    flagged = stacked.withColumns({name: moment_or_end_follows, "_keep": keep}).where("_keep")
+    return flagged.select(*series.columns, name).drop(VERSION)
+
+
+def _interleave(left: DataFrame, right: DataFrame, timeline: Timeline) -> tuple[DataFrame, WindowSpec]:
+    """Both sides in one frame, and its order: by stamp, then right before left, then older versions first."""
+    stacked = stack(left.withColumn(_IS_LEFT, F.lit(True)), right.withColumn(_IS_LEFT, F.lit(False)))
+    return stacked, timeline.window.orderBy(*(name for name in (STAMP, _IS_LEFT, VERSION) if name in stacked.columns))
+
+
+def _is_latest(side: DataFrame, ordered: WindowSpec) -> Column:
+    if VERSION not in side.columns:
+        return F.lit(True)
+    return ~F.lead(STAMP).over(ordered).eqNullSafe(F.col(STAMP))

@@ -12,11 +12,11 @@ RANK = "rank"
 
 
 def leading_rows(series: DataFrame, count: int, order: Column) -> DataFrame:
-    """Each zone's first `count` rows of a clean series in the given order, with their `rank` from 1.
+    """The rows of each zone's first `count` stamps in the given order, with their `rank` from 1.
 
     Spark applies such a limit in every task before the shuffle, so a long zone is never gathered.
     """
-    ranked = series.withColumn(RANK, F.row_number().over(Window.partitionBy(ZONE).orderBy(order)))
+    ranked = series.withColumn(RANK, F.dense_rank().over(Window.partitionBy(ZONE).orderBy(order)))
     return ranked.where(F.col(RANK) <= count)
 
 

@@ -23,11 +23,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quarterwatt.columns import STAMP, ZONE
+from quarterwatt.operators.versions import winning_rows
 from quarterwatt.storage.workspace import materialize
 
 POSITION = "position"
 SERIES_ROWS = "series_rows"
 
+# A frame with this column still holds several versions of some stamps; the highest is the one that counts.
+VERSION = "_version"
+
 SERIES_LIMIT_SETTING = "spark.quarterwatt.maxSeriesRows"
 ALWAYS_CUT_ABOVE = 2_000_000
 NEVER_CUT_UP_TO = 100_000
@@ -53,13 +57,18 @@ _BORROWED = "_borrowed"
 
 @dataclass(frozen=True)
 class Timeline:
-    """How the series identified by `keys` and sorted by `order` are spread over tasks."""
+    """How the series identified by `keys` and sorted by `order` are spread over tasks.
+
+    `cuts` lists the cut points of each long series. `has_hot_value` says that a single value of the
+    order, such as one stamp with all its copies, fills more than a slice.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: DataFrame | None = None
     most_cuts: int = 0
     cut_keys: tuple[Column, ...] = ()
+    has_hot_value: bool = False
 
     @classmethod
     def measure(cls, *frames: DataFrame, keys: Sequence[str] = (ZONE,), order: Sequence[str] = (STAMP,)) -> "Timeline":
@@ -190,8 +199,9 @@ class Timeline:
             self._keyed(rows.sample(stride / slice_rows, seed=0).dropna(subset=self.order))
             .withColumn("_rank", F.row_number().over(ordered))
             .where(F.col("_rank") % stride == 0)
+            .withColumn("_repeats", F.lag(self._sort_key).over(ordered) == self._sort_key)
             .groupBy(*self._series)
-            .agg(F.sort_array(F.collect_list(self._sort_key)).alias(_CUTS))
+            .agg(F.sort_array(F.collect_list(self._sort_key)).alias(_CUTS), F.bool_or("_repeats").alias("_repeats"))
             .where(F.array_size(_CUTS) >= 0.75 * limit / slice_rows)
             .toArrow()
         )
@@ -201,8 +211,13 @@ class Timeline:
         # Naming a few cut series lets the hand-over skip all other rows in the scan. Where cut series
         # hold most rows, it is cheaper to name none, so that it can reuse the main branch's shuffles.
         selective = len(counts) <= _MAX_PUSHED_KEYS and sum(counts) * slice_rows < total_rows / 2
-        cut_keys = tuple(F.col(key).isin(cuts[key].to_pylist()) for key in self.keys if selective)
-        return replace(self, cuts=rows.sparkSession.createDataFrame(cuts), most_cuts=max(counts), cut_keys=cut_keys)
+        return replace(
+            self,
+            cuts=rows.sparkSession.createDataFrame(cuts.drop_columns("_repeats")),
+            most_cuts=max(counts),
+            cut_keys=tuple(F.col(key).isin(cuts[key].to_pylist()) for key in self.keys if selective),
+            has_hot_value=any(cuts["_repeats"].to_pylist()),
+        )
 
     def _of_cut_series(self, rows: DataFrame) -> DataFrame:
         return reduce(DataFrame.where, self.cut_keys, rows).where(F.col(_LAST_SLICE) > 0)
@@ -225,9 +240,11 @@ class Timeline:
         newest_first = Window.partitionBy(*self._partition).orderBy(*(F.desc(name) for name in self.order))
         tails = (
             self._of_cut_series(rows)
-            .withColumn("_age", F.row_number().over(newest_first))
+            .withColumn("_age", F.dense_rank().over(newest_first))
             .where(F.col("_age") <= overlap)
         )
+        if VERSION in rows.columns:
+            tails = winning_rows(tails, [*self._partition, *self.order], VERSION)
         superseded_in = F.lead(_SLICE, overlap).over(Window.partitionBy(*self._series).orderBy(*self.order))
         return (
             tails.withColumn("_until", F.coalesce(superseded_in, _LAST_SLICE))

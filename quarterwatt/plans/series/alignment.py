@@ -12,6 +12,7 @@ from quarterwatt.functions.clock import QUARTER_HOUR, floor_time
 from quarterwatt.functions.numbers import change_columns
 from quarterwatt.operators.align import BUCKET, bucket_means, bucket_totals, with_label
 from quarterwatt.operators.asof import Lookup, asof_join
+from quarterwatt.operators.loads import price_versions
 from quarterwatt.operators.timeline import Timeline
 from quarterwatt.operators.versions import current_prices
 from quarterwatt.sources.tables import (
@@ -34,8 +35,9 @@ def next_bucket_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def asof_join_backward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every forecast with the day-ahead row in force then, however old, and the spread between the two."""
     forecast, dam = read_tables(spark, data_dir, FORECASTS, DAM_HISTORY)
-    in_force = Lookup(current_prices(dam), {"dam_time": STAMP, DAM_PRICE: PRICE})
-    joined = asof_join(current_prices(forecast, FORECAST_PRICE), Timeline.measure(forecast, dam), in_force)
+    timeline = Timeline.measure(forecast, dam)
+    in_force = Lookup(price_versions(dam, timeline), {"dam_time": STAMP, DAM_PRICE: PRICE})
+    joined = asof_join(price_versions(forecast, timeline, FORECAST_PRICE), timeline, in_force)
     spread = F.col(FORECAST_PRICE) - F.col(DAM_PRICE)
     return joined.select(ZONE, STAMP, FORECAST_PRICE, *in_force.columns, spread.alias(SPREAD))
 

@@ -9,8 +9,8 @@ from quarterwatt.features.histories import Histories, series_of
 from quarterwatt.features.minute import MINUTE_COLUMNS, MINUTE_FEATURES, newest_minute_rows
 from quarterwatt.features.requests import request_timeline, timed_requests
 from quarterwatt.functions.numbers import missing_names
+from quarterwatt.operators.loads import price_versions
 from quarterwatt.operators.timeline import Timeline
-from quarterwatt.operators.versions import current_prices
 from quarterwatt.sources.polls import last_published, parse_polls, read_polls
 from quarterwatt.sources.tables import DAM_LATEST, FORECASTS, REQUESTS, read_table, read_tables
 from quarterwatt.storage.workspace import JobFolder, materialize
@@ -29,10 +29,10 @@ def live_minute_rows(folder: JobFolder, data_dir: str) -> DataFrame:
     """`minute_serving_row` as a step of another job's run."""
     dam = read_table(folder.spark, data_dir, DAM_LATEST)
     polls = read_polls(folder.spark, data_dir, "forecast", "actual")
-    records = materialize(parse_polls(polls).drop("reason", "detail"))
-    published = last_published(records.where(F.isnotnull(STAMP)))
+    published = materialize(last_published(parse_polls(polls).where(F.isnotnull(STAMP))))
+    timeline = Timeline.measure(published, dam)
     forecast, actual = series_of(published, "forecast"), series_of(published, "actual")
-    newest = newest_minute_rows(Histories(forecast, actual, current_prices(dam), Timeline.measure(records, dam)))
+    newest = newest_minute_rows(Histories(forecast, actual, price_versions(dam, timeline), timeline))
 
     newest = folder.save(newest.withColumn("missing", missing_names(MINUTE_FEATURES.names)), "newest_rows")
     complete = F.array_size("missing") == 0
@@ -44,4 +44,5 @@ def cutoff_serving_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every request, the aligned model's inputs as they stood at its minute, using no later forecast."""
     forecast, requests = read_tables(spark, data_dir, FORECASTS, REQUESTS)
     requests = timed_requests(requests)
-    return cutoff_rows(requests, current_prices(forecast), request_timeline(requests, forecast))
+    timeline = request_timeline(requests, forecast)
+    return cutoff_rows(requests, price_versions(forecast, timeline), timeline)

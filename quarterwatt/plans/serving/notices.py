@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterwatt.cluster import run_together
 from quarterwatt.columns import PRICE, STAMP, ZONE
 from quarterwatt.features.requests import REQUEST_KEYS, baseline_predictions, request_timeline, timed_requests
-from quarterwatt.operators.versions import current_prices
+from quarterwatt.operators.loads import price_versions
 from quarterwatt.plans.serving.layouts import TYPE, attachment_rows, report_rows, submission_rows, tagged_rows
 from quarterwatt.sources.tables import DAM_HISTORY, FORECASTS, REQUESTS, read_tables
 from quarterwatt.storage.exports import run_name, write_csv
@@ -42,4 +42,4 @@ def _baseline_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, forecast, dam = read_tables(spark, data_dir, REQUESTS, FORECASTS, DAM_HISTORY)
     requests = timed_requests(requests)
     timeline = request_timeline(requests, forecast, dam)
-    return baseline_predictions(requests, current_prices(forecast), current_prices(dam), timeline)
+    return baseline_predictions(requests, price_versions(forecast, timeline), price_versions(dam, timeline), timeline)

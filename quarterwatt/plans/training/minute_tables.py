@@ -70,7 +70,7 @@ def minute_feature_refresh(spark: SparkSession, data_dir: str, output_dir: str |
             table.upsert(minute_training_rows(Histories.from_tables(*stored)))
 
     def find_affected_rows() -> DataFrame:
-        records = materialize(parse_polls(read_polls(spark, data_dir, "forecast", "actual")).drop("detail"))
+        records = parse_polls(read_polls(spark, data_dir, "forecast", "actual"))
         published = last_published(records.where(F.isnull("reason")))
         prices = materialize(published.unionByName(delivered_dam(dam_latest).withColumn(DATASET, F.lit("dam"))))
         incoming = {dataset: series_of(prices, dataset) for dataset in PRICE_DATASETS}

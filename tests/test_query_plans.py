@@ -3,8 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarterwatt import jobs
+from quarterwatt.columns import PRICE, ROW_ID, STAMP, ZONE
+from quarterwatt.operators.loads import price_series, price_versions
+from quarterwatt.operators.timeline import Timeline
 
 
 @pytest.fixture
@@ -25,14 +29,14 @@ def plan_of(spark, small_dir, configure, capsys):
         ("calendar_features", 0),
         ("resample_mean", 1),
         ("inner_align", 2),
-        ("filled_series_features", 2),
-        ("actual_vs_predicted", 2),
-        ("sequence_windows", 2),
-        ("minute_feature_table", 4),
-        ("incomplete_row_report", 4),
+        ("filled_series_features", 1),
+        ("actual_vs_predicted", 1),
+        ("sequence_windows", 1),
+        ("minute_feature_table", 1),
+        ("incomplete_row_report", 1),
     ],
 )
-def test_one_shuffle_per_table_and_at_most_one_for_all_joins_and_windows(plan_of, name, shuffles):
+def test_no_row_is_shuffled_twice(plan_of, name, shuffles):
     assert plan_of(getattr(jobs, name)).count("Exchange ") == shuffles
 
 
@@ -40,6 +44,17 @@ def test_joins_and_windows_of_the_minute_table_share_one_sort(plan_of):
     assert plan_of(jobs.minute_feature_table).count("- Sort ") == 1
 
 
+def test_the_copies_of_a_hot_stamp_are_reduced_before_they_are_shuffled(spark, capsys):
+    load = F.col("id")
+    stamp = F.timestamp_seconds(F.when(load % 3 == 0, 0).otherwise(load))
+    table = spark.range(150_000).withColumns({ROW_ID: load, ZONE: load * 0, STAMP: stamp, PRICE: load / 2})
+    timeline = Timeline.measure(table)
+    assert timeline.has_hot_value
+    for series in (price_series(table, timeline), price_versions(table, timeline)):
+        series.explain()
+        assert "partial_max_by" in capsys.readouterr().out
+
+
 def test_scans_read_only_what_is_needed(plan_of, configure):
     configure("spark.sql.maxMetadataStringLength", 1000)
     scans = re.findall(r"FileScan .*", plan_of(jobs.minute_feature_table))
