@@ -41,11 +41,11 @@ class Histories:
         return cls.from_tables(*read_tables(spark, data_dir, *PRICE_HISTORIES))
 
 
-def read_series(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, Timeline]:
-    """One stored price table as a clean series, and its timeline."""
+def read_series(spark: SparkSession, data_dir: str, name: str, overlap: int = 0) -> tuple[DataFrame, Timeline]:
+    """One stored price table as a `price_series`, and its timeline."""
     table = read_table(spark, data_dir, name)
     timeline = Timeline.measure(table)
-    return price_series(table, timeline), timeline
+    return price_series(table, timeline, overlap), timeline
 
 
 def dam_lookup(dam: DataFrame) -> Lookup:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quarterwatt.columns import STAMP
 from quarterwatt.functions.clock import micros, micros_between, shift_time
 from quarterwatt.operators.align import stack
+from quarterwatt.operators.loads import is_last_of_stamp
 from quarterwatt.operators.timeline import VERSION, Timeline
 
 _IS_LEFT = "_is_left"
@@ -89,6 +90,4 @@ def _interleave(left: DataFrame, right: DataFrame, timeline: Timeline) -> tuple[
 
 
 def _is_latest(side: DataFrame, ordered: WindowSpec) -> Column:
-    if VERSION not in side.columns:
-        return F.lit(True)
-    return ~F.lead(STAMP).over(ordered).eqNullSafe(F.col(STAMP))
+    return is_last_of_stamp(ordered) if VERSION in side.columns else F.lit(True)

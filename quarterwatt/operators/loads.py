@@ -1,11 +1,11 @@
 """Stored price tables as input for work along a timeline.
 
 Reducing the repeats of a stamp by an aggregate costs a shuffle of its own. That is worth it where a
-group is hot, since copies then shrink before they travel. Where the timeline's counts show that none
+stamp is hot, since copies then shrink before they travel. Where the timeline's counts show that none
 is, the latest load is picked in the sort that the windows need anyway.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from quarterwatt.columns import PRICE, ROW_ID, STAMP
@@ -13,13 +13,16 @@ from quarterwatt.operators.timeline import VERSION, Timeline
 from quarterwatt.operators.versions import current_prices, stamped_rows
 
 
-def price_series(table: DataFrame, timeline: Timeline) -> DataFrame:
-    """`current_prices` of a table that the timeline has measured, for use with its windows."""
-    if timeline.is_cut:
-        return current_prices(table)
-    next_stamp = F.lead(STAMP).over(timeline.window.orderBy(STAMP, ROW_ID))
-    flagged = stamped_rows(table).withColumn("_latest", ~next_stamp.eqNullSafe(F.col(STAMP)))
-    return flagged.where("_latest").drop("_latest", ROW_ID)
+def price_series(table: DataFrame, timeline: Timeline, overlap: int = 0) -> DataFrame:
+    """`current_prices` of a table that the timeline has measured, already split for its windows.
+
+    Give the depth of a `look_back` that directly follows as `overlap`, so that it needs no second shuffle.
+    """
+    rows = timeline.split(price_versions(table, timeline), overlap)
+    if VERSION not in rows.columns:
+        return rows
+    flagged = rows.withColumn("_latest", is_last_of_stamp(timeline.window.orderBy(STAMP, VERSION)))
+    return flagged.where("_latest").drop("_latest", VERSION)
 
 
 def price_versions(table: DataFrame, timeline: Timeline, name: str = PRICE) -> DataFrame:
@@ -27,3 +30,8 @@ def price_versions(table: DataFrame, timeline: Timeline, name: str = PRICE) -> D
     if timeline.has_hot_value:
         return current_prices(table, name)
     return stamped_rows(table).withColumnsRenamed({ROW_ID: VERSION, PRICE: name})
+
+
+def is_last_of_stamp(ordered: WindowSpec) -> Column:
+    """Whether no row with the same stamp follows in the window."""
+    return ~F.lead(STAMP).over(ordered).eqNullSafe(F.col(STAMP))

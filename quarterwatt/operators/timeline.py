@@ -44,8 +44,9 @@ NEVER_CUT_UNKEYED_UP_TO = 10_000
 MAX_SLICES = 250_000
 _SAMPLES_PER_SLICE = 50
 
-# Slices are dealt to tasks by hash, which comes out even only if each task gets several.
-_SLICES_PER_SHARE = 16
+# Slices are dealt to tasks by hash, which comes out even only if each task gets many.
+_SLICES_PER_SHARE = 48
+_SMALLEST_SLICE = 4
 _MAX_PUSHED_KEYS = 200
 
 _WHOLE = "_series"
@@ -192,7 +193,7 @@ class Timeline:
 
     def _cut(self, rows: DataFrame, total_rows: int, limit: int) -> "Timeline":
         """Place the cuts of the long series from a sample of their order, as a range partitioner does."""
-        slice_rows = max(1, limit // _SLICES_PER_SHARE, total_rows // MAX_SLICES)
+        slice_rows = max(_SMALLEST_SLICE, limit // _SLICES_PER_SHARE, total_rows // MAX_SLICES)
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
         ordered = Window.partitionBy(*self._series).orderBy(*self.order)
         cuts = (

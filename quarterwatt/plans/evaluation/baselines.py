@@ -50,7 +50,7 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest fifth of each zone's settled prices, each predicted by the one before it."""
-    series, timeline = read_series(spark, data_dir, ACTUALS)
+    series, timeline = read_series(spark, data_dir, ACTUALS, overlap=1)
     pairs = timeline.look_back(series, 1, {ACTUAL: F.col(PRICE), PREDICTED: F.lag(PRICE).over(timeline.window)})
     held_out = part(split_in_time(pairs.dropna(subset=[ACTUAL, PREDICTED]), timeline, HOLDOUT), TEST)
     return held_out.select(ZONE, STAMP, ACTUAL, PREDICTED, prediction_error().alias(ERROR))

@@ -44,20 +44,20 @@ def sort_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecast with the prices 1, 2, 3, 4 and 15 rows before it."""
-    series, timeline = read_series(spark, data_dir, FORECASTS)
     offsets = (1, 2, 3, 4, 15)
+    series, timeline = read_series(spark, data_dir, FORECASTS, max(offsets))
     return timeline.merge(timeline.look_back(series, max(offsets), lags(PRICE, timeline.window, offsets)))
 
 
 def rolling_stats_prior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecast with the mean of the 5 and the deviation of the 15 rows before it, if all have prices."""
-    series, timeline = read_series(spark, data_dir, FORECASTS)
+    series, timeline = read_series(spark, data_dir, FORECASTS, HISTORY_ROWS)
     return timeline.merge(timeline.look_back(series, HISTORY_ROWS, _prior_statistics(PRICE, timeline.window)))
 
 
 def rolling_stats_partial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each settled price with the count, mean and deviation of the known prices in its last 15 rows."""
-    series, timeline = read_series(spark, data_dir, ACTUALS)
+    series, timeline = read_series(spark, data_dir, ACTUALS, HISTORY_ROWS)
     frame = trailing(timeline.window, HISTORY_ROWS)
     statistics = {
         "price_count": F.count(PRICE).over(frame).cast("int"),

@@ -28,7 +28,7 @@ _SMALLEST_FILE, _LARGEST_FILE = 2**18, 2**27
 def arrivals(folder: JobFolder, data_dir: str, table: str, landing_dir: str | None = None) -> DataFrame:
     """A table's rows as a stream: the Parquet files that land in `<landing_dir>/<table>`.
 
-    Without a landing folder, the stored table is replayed in the order in which it was loaded.
+    Without a landing folder, the stored table is replayed, roughly in the order in which it was loaded.
     """
     spark = folder.spark
     if landing_dir:
