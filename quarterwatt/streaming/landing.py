@@ -31,10 +31,12 @@ def arrivals(folder: JobFolder, data_dir: str, table: str, landing_dir: str | No
     Without a landing folder, the stored table is replayed, roughly in the order in which it was loaded.
     """
     spark = folder.spark
+    files_per_batch = int(spark.conf.get(FILES_PER_BATCH_SETTING, "1000"))
     if landing_dir:
-        path, files_per_batch = f"{landing_dir}/{table}", int(spark.conf.get(FILES_PER_BATCH_SETTING, "1000"))
+        path = f"{landing_dir}/{table}"
     else:
-        path, files_per_batch = _replay(folder, data_dir, table)
+        path, files_per_replay_batch = _replay(folder, data_dir, table)
+        files_per_batch = min(files_per_batch, files_per_replay_batch)
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
     return reader.schema(SCHEMAS[table]).parquet(path)
 
@@ -62,7 +64,7 @@ def process_available(
 
 
 def _replay(folder: JobFolder, data_dir: str, table: str) -> tuple[str, int]:
-    """Lay a stored table out as files of consecutive loads, once per job folder."""
+    """Lay a stored table out as files of consecutive loads, once per job folder. Also returns a batch's share."""
     spark = folder.spark
     batches = int(spark.conf.get(REPLAY_BATCHES_SETTING, "3"))
 

@@ -95,7 +95,7 @@ def test_exported_splits_can_be_read_alone(spark, small_dir, tmp_path):
     assert len(examples.schema["features"].metadata["ml_attr"]["attrs"]["nominal"]) == 4
 
 
-def test_the_file_pipeline_reports_its_counts(spark, awkward_dir, tmp_path):
+def test_the_run_from_files_to_features_reports_its_counts(spark, awkward_dir, tmp_path):
     features = jobs.csv_to_minute_features(spark, awkward_dir, str(tmp_path))
     assert last_report(tmp_path, "csv_to_minute_features") == {
         "input_rows": expected("csv_history_load", awkward_dir).to_pandas().dataset.value_counts().to_dict(),
