@@ -1,13 +1,23 @@
-WITH flags AS (
-    SELECT 'imbalance_forecast' AS table_name, coalesce(COLUMNS(*)::VARCHAR, 'nan') LIKE '%nan' FROM imbalance_forecast
+WITH counts AS (
+    SELECT 'imbalance_forecast' AS table_name, count(*) AS row_count,
+        count(CASE WHEN coalesce(COLUMNS(*)::VARCHAR, 'nan') LIKE '%nan' THEN 1 END)
+    FROM imbalance_forecast
     UNION ALL BY NAME
-    SELECT 'imbalance_actual' AS table_name, coalesce(COLUMNS(*)::VARCHAR, 'nan') LIKE '%nan' FROM imbalance_actual
+    SELECT 'imbalance_actual' AS table_name, count(*) AS row_count,
+        count(CASE WHEN coalesce(COLUMNS(*)::VARCHAR, 'nan') LIKE '%nan' THEN 1 END)
+    FROM imbalance_actual
     UNION ALL BY NAME
-    SELECT 'dam_prices' AS table_name, coalesce(COLUMNS(*)::VARCHAR, 'nan') LIKE '%nan' FROM dam_prices
+    SELECT 'dam_prices' AS table_name, count(*) AS row_count,
+        count(CASE WHEN coalesce(COLUMNS(*)::VARCHAR, 'nan') LIKE '%nan' THEN 1 END)
+    FROM dam_prices
     UNION ALL BY NAME
-    SELECT 'dam_latest' AS table_name, coalesce(COLUMNS(*)::VARCHAR, 'nan') LIKE '%nan' FROM dam_latest
+    SELECT 'dam_latest' AS table_name, count(*) AS row_count,
+        count(CASE WHEN coalesce(COLUMNS(*)::VARCHAR, 'nan') LIKE '%nan' THEN 1 END)
+    FROM dam_latest
     UNION ALL BY NAME
-    SELECT 'weather_forecast' AS table_name, coalesce(COLUMNS(*)::VARCHAR, 'nan') LIKE '%nan' FROM weather_forecast
+    SELECT 'weather_forecast' AS table_name, count(*) AS row_count,
+        count(CASE WHEN coalesce(COLUMNS(*)::VARCHAR, 'nan') LIKE '%nan' THEN 1 END)
+    FROM weather_forecast
 )
 SELECT table_name, column_name,
     CASE
@@ -17,7 +27,6 @@ SELECT table_name, column_name,
         WHEN column_name = 'date_utc' THEN 'date'
         ELSE 'double'
     END AS data_type,
-    count(*) AS row_count,
-    count(*) FILTER (missing) AS missing_count
-FROM (UNPIVOT flags ON COLUMNS(* EXCLUDE (table_name)) INTO NAME column_name VALUE missing)
-GROUP BY table_name, column_name
+    row_count,
+    missing_count
+FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (table_name, row_count)) INTO NAME column_name VALUE missing_count)
