@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwatt.cluster import ship_package, spread
+from quarterwatt.llm.frames import broadcast_if_small, store
 from quarterwatt.sources.tables import table_path
 from quarterwatt.validation import require_columns
 
@@ -37,6 +38,19 @@ def texts_of(documents: DataFrame, *more: Column | str) -> DataFrame:
     return spread(identified(documents).select(F.col(DOC_ID).cast("long"), text.alias(TEXT), *more))
 
 
+def keep_first_of_groups(documents: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Thin out the documents that `grouped` lists with a `keep_id` to one row of each such id. Columns stay.
+
+    Documents that are not listed are not shuffled as long as the list is small.
+    """
+    grouped = store(grouped.select(F.col(DOC_ID).alias("listed_id"), "keep_id"))
+    listed = broadcast_if_small(grouped, 40)
+    rows = identified(documents)
+    is_listed = rows[DOC_ID] == listed["listed_id"]
+    firsts = rows.join(listed, is_listed & (listed["listed_id"] == listed["keep_id"]), "left_semi")
+    return rows.join(listed, is_listed, "left_anti").union(firsts.dropDuplicates([DOC_ID]))
+
+
 def total_bytes(documents: DataFrame) -> int:
     """The size of all texts in UTF-8."""
     return documents.agg(F.sum(F.octet_length(TEXT))).first()[0] or 0

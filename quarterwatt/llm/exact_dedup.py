@@ -7,7 +7,7 @@ trimmed, so a blank text differs from an empty one; a null text is empty.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterwatt.llm.corpus import DOC_ID, TEXT, identified, texts_of
+from quarterwatt.llm.corpus import DOC_ID, TEXT, keep_first_of_groups, texts_of
 from quarterwatt.llm.digest_index import DigestIndex
 from quarterwatt.llm.frames import broadcast_if_small, store, with_copy_groups
 from quarterwatt.llm.words import WHITE_SPACE
@@ -44,9 +44,4 @@ def find_exact_copies(documents: DataFrame) -> DataFrame:
 
 def drop_exact_copies(documents: DataFrame) -> DataFrame:
     """The documents with all their columns; of equal texts, or of a repeated row, one with the smallest id stays."""
-    copies = find_exact_copies(documents).where(F.col("group_size") > 1)
-    copies = store(copies.select(DOC_ID, "keep_id"))
-    keepers = broadcast_if_small(copies.where(F.col(DOC_ID) == F.col("keep_id")).select(DOC_ID))
-    unique = identified(documents).join(broadcast_if_small(copies.select(DOC_ID)), DOC_ID, "left_anti")
-    kept = unique.unionByName(documents.join(keepers, DOC_ID, "left_semi").dropDuplicates([DOC_ID]))
-    return kept.to(documents.schema.toNullable())
+    return keep_first_of_groups(documents, find_exact_copies(documents).where(F.col("group_size") > 1))

@@ -65,7 +65,8 @@ class Mix:
         draws = store(self.spans.where((middle >= 0) & (middle < F.col("length"))).select(DOC_ID))
         if not self.sizes.groupBy(DOC_ID).count().where(F.col("count") > 1).isEmpty():
             documents = documents.dropDuplicates([DOC_ID])
-        return documents.join(broadcast_if_small(draws, 32), DOC_ID).to(documents.schema.toNullable())
+        draws = broadcast_if_small(draws, 32)
+        return documents.join(draws, documents[DOC_ID] == draws[DOC_ID]).drop(draws[DOC_ID])
 
 
 def document_sizes(documents: DataFrame) -> DataFrame:
