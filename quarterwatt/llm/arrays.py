@@ -44,17 +44,6 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
-def merge_spans(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Unite the spans of each owner that overlap or touch. Returns owners, starts and ends, in order."""
-    order = np.lexsort((starts, owners))
-    owners, starts, ends = owners[order], starts[order], ends[order]
-    lift = np.cumsum(changes(owners)) << 32
-    reach = np.maximum.accumulate(lift + ends)
-    opens = np.ones(len(starts), bool)
-    opens[1:] = (lift + starts)[1:] > reach[:-1]
-    return owners[opens], starts[opens], (reach - lift)[np.roll(opens, -1)].astype(ends.dtype)
-
-
 def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array without nulls, and the offsets of its values in them."""
     values = values.cast(pa.large_binary())
