@@ -3,14 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterwatt.llm.corpus import DOC_ID, read_corpus_table
+from quarterwatt.llm.corpus import DOC_ID, TEXT, fold, read_corpus_table
+from quarterwatt.llm.embedding_dedup import VEC_ID, embedding_classes
 from quarterwatt.llm.exact_dedup import find_exact_copies
+from quarterwatt.llm.jaccard_join import jaccard_classes
+from quarterwatt.llm.language import fit_languages, identify_languages
 from quarterwatt.llm.mixing import Mix, MixSettings, cyclic_weights, document_sizes, mix_sources
 from quarterwatt.llm.packing import cut_pieces, pack_pieces
+from quarterwatt.llm.quality import fit_quality, score_quality
+from quarterwatt.llm.substring_dedup import remove_repeated_windows
+from quarterwatt.llm.suffix_dedup import remove_repeats
 from quarterwatt.llm.token_files import read_token_files, write_token_files
 from quarterwatt.llm.tokenizing import Vocabulary
 from quarterwatt.storage.workspace import scratch_path
 
+LEAST_QUALITY = 0.3
 SEQUENCE_TOKENS = 4096
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -24,6 +31,51 @@ FROM normalised WINDOW equal AS (PARTITION BY content)
 """
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document. A quarter of them are held out of the fit."""
+    documents, held_out = read_corpus_table(spark, data_dir), fold(4) == 2
+    predicted = identify_languages(documents, fit_languages(documents.where(~held_out)))
+    return predicted.select(DOC_ID, held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score and verdict of every document. The labels of a fifth of them are held out of the fit."""
+    documents, held_out = read_corpus_table(spark, data_dir), fold(5) == 0
+    model = fit_quality(documents, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted")
+    return score_quality(documents, model).select(DOC_ID, held_out.alias("held_out"), "score", predicted)
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur more than once."""
+    return remove_repeats(read_corpus_table(spark, data_dir), least_bytes=200).select(
+        DOC_ID,
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the windows of 20 words that have occurred before."""
+    cleaned = remove_repeated_windows(read_corpus_table(spark, data_dir), window_words=20)
+    return cleaned.select(DOC_ID, "n_words", "n_removed", F.sha2(TEXT, 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class and number of links, at a Jaccard similarity of 0.8 on shingles of five words."""
+    classes = jaccard_classes(read_corpus_table(spark, data_dir))
+    return classes.select(DOC_ID, "class_id", "n_links", (F.col(DOC_ID) == F.col("class_id")).alias("kept"))
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of links and component, at a cosine of 0.98 within its label."""
+    classes = embedding_classes(read_corpus_table(spark, data_dir, "embeddings"), least_cosine=0.98)
+    kept = F.col(VEC_ID) == F.col("class_id")
+    return classes.select(VEC_ID, "n_links", F.col("class_id").alias("component_id"), kept.alias("kept"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the id that stays of its equal texts, their number, and the digest that they share."""
     return find_exact_copies(read_corpus_table(spark, data_dir)).select(
