@@ -52,7 +52,8 @@ def embedding_classes(
 
     seats = _seats(placed, block_rows).repartition(partition_count(embeddings.sparkSession), *_TILE)
     linked = link_classes(members, VEC_ID, seats.groupBy(*_TILE).applyInArrow(join_tile, TILE_REPORT))
-    return linked.union(vectors.where(F.col("space").isNull()).select(VEC_ID, F.lit(0), VEC_ID))
+    alone = vectors.where(F.col("space").isNull())
+    return linked.unionByName(alone.select(VEC_ID, F.lit(0).alias("n_links"), F.col(VEC_ID).alias("class_id")))
 
 
 def _vectors(embeddings: DataFrame) -> DataFrame:
