@@ -11,7 +11,7 @@ from quarterwatt.cluster import ship_package
 from quarterwatt.llm.arrays import binary_array, ranges
 from quarterwatt.llm.corpus import DOC_ID, texts_of
 from quarterwatt.llm.frames import hash_stretch, store, with_total_before
-from quarterwatt.llm.packing_plan import plan_packing
+from quarterwatt.llm.packing_plan import best_plan
 from quarterwatt.llm.tokenizing import Vocabulary
 from quarterwatt.validation import InputError
 
@@ -41,8 +41,8 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int) -> D
     return texts_of(documents).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, groups: int = 96, large_share: float = 0.25) -> DataFrame:
-    """Give every piece a `sequence_id` and an `offset`, by the linear grouping scheme of `plan_packing`.
+def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Give every piece a `sequence_id` and an `offset`, by the linear grouping scheme in `packing_plan`.
 
     One plan is made for the whole corpus from its histogram of lengths, and each piece looks up its place
     by its rank within its length; equal lengths are ranked by a hash of `doc_id` and `piece`. Other
@@ -52,7 +52,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, groups: int = 96, large_share:
     spark = pieces.sparkSession
     ship_package(spark)
     pieces = store(pieces.drop("sequence_id", "offset"))
-    plan = spark.sparkContext.broadcast(plan_packing(_histogram(pieces, capacity), groups, large_share))
+    plan = spark.sparkContext.broadcast(best_plan(_histogram(pieces, capacity)))
 
     @F.arrow_udf("sequence_id long, offset long")
     def place(lengths: pa.Array, ranks: pa.Array) -> pa.Array:

@@ -5,6 +5,7 @@ the capacity and not on the number of pieces.
 """
 
 from bisect import bisect_left, insort
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +13,7 @@ import numpy as np
 from quarterwatt.llm.arrays import offsets_of
 
 _EPSILON = 1e-9
-_PIVOTS_PER_SIZE = 50
+_PIVOTS_PER_SIZE = 20
 
 
 @dataclass(frozen=True)
@@ -34,6 +35,11 @@ class PackingPlan:
         return sequence + (numbers - first) // each, offset + (numbers - first) % each * lengths
 
 
+def best_plan(histogram: np.ndarray, groups: int = 96, large_shares: Sequence[float] = (0.25, 1 / 3, 0.4)) -> PackingPlan:
+    """The plan with the fewest sequences. Rounding more pieces optimises more of them but wastes more room."""
+    return min((plan_packing(histogram, groups, share) for share in large_shares), key=lambda plan: plan.sequences)
+
+
 def plan_packing(histogram: np.ndarray, groups: int, large_share: float) -> PackingPlan:
     """Pack `histogram[n]` pieces of each length `n` from 1 to the capacity, which is the last index.
 
