@@ -1,14 +1,15 @@
 """A quality classifier by compression: good text shrinks more under a dictionary made from good text."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterwatt.cluster import ship_package
 from quarterwatt.llm.corpus import DOC_ID, TEXT, identified, texts_of
 from quarterwatt.llm.frames import balanced_sample, store
 
@@ -17,12 +18,17 @@ _NEWTON_STEPS = 100
 
 @dataclass(frozen=True)
 class QualitySettings:
-    """At most `sample_rows` labelled documents are fitted on, and each gives the dictionaries one window."""
+    """At most `sample_rows` labelled documents are fitted on, and each gives the dictionaries one excerpt.
+
+    Dictionaries are small and made of short segments, so that they hold a style rather than certain texts.
+    """
 
     sample_rows: int = 6000
-    window_bytes: int = 1024
-    dictionary_bytes: int = 112_640
-    level: int = 5
+    excerpt_bytes: int = 1024
+    window_bytes: int = 256
+    dictionary_bytes: int = 16_384
+    segment_bytes: int = 32
+    level: int = 3
     seed: int = 42
 
 
@@ -35,9 +41,9 @@ class DictionaryPair:
     settings: QualitySettings
 
     @classmethod
-    def train(cls, windows: np.ndarray, is_good: np.ndarray, settings: QualitySettings) -> "DictionaryPair":
-        """Build both from windows of labelled text."""
-        return cls(_dictionary(windows[is_good], settings), _dictionary(windows[~is_good], settings), settings)
+    def train(cls, excerpts: np.ndarray, is_good: np.ndarray, settings: QualitySettings) -> "DictionaryPair":
+        """Build both from excerpts of labelled text."""
+        return cls(_dictionary(excerpts[is_good], settings), _dictionary(excerpts[~is_good], settings), settings)
 
     def savings(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each text, the bytes that the good dictionary saves over the bad one, and its size.
@@ -62,13 +68,13 @@ class DictionaryPair:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A logistic curve over a text's saving per byte.
+    """A logistic curve over a text's saving per byte, averaged over pairs of dictionaries.
 
     A few bytes cannot show a saving, so every text is credited with `prior_bytes` more at `prior_saving`,
     the median. Very short texts therefore score like typical ones unless they show otherwise.
     """
 
-    dictionaries: DictionaryPair
+    pairs: Sequence[DictionaryPair]
     prior_saving: float
     slope: float
     intercept: float
@@ -76,7 +82,7 @@ class QualityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is good; 0 for a null or empty one."""
-        saved, sizes = self.dictionaries.savings(texts)
+        saved, sizes = np.mean([pair.savings(texts) for pair in self.pairs], axis=0)
         per_byte = (saved + self.prior_saving * self.prior_bytes) / (sizes + self.prior_bytes)
         return np.where(sizes > 0, _logistic(self.slope * per_byte + self.intercept), 0.0)
 
@@ -84,29 +90,29 @@ class QualityModel:
 def fit_quality(documents: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()) -> QualityModel:
     """Fit on a bounded sample of the documents whose `quality` in `labels` is 0 or 1; other labels are ignored.
 
-    Each half of the sample is measured with dictionaries from the other half, so the calibration sees
-    savings as they are on new text. With one class or none, all texts get the smoothed share of good labels.
+    Each half of the sample gives a pair of dictionaries and is measured with the other's, so the calibration
+    sees savings as they are on new text. With one class or none, texts get the smoothed share of good labels.
     """
-    sample = balanced_sample(labels.where(F.col("quality").isin(0, 1)), DOC_ID, "quality", settings.sample_rows, settings.seed)
+    known = labels.where(F.col("quality").isin(0, 1))
+    sample = balanced_sample(known, DOC_ID, "quality", settings.sample_rows, settings.seed)
     examples = texts_of(documents).where(F.col(TEXT) != "").join(F.broadcast(sample), DOC_ID)
     examples = store(examples.withColumn("half", F.pmod(F.xxhash64(TEXT), F.lit(2))))
 
-    room = F.greatest(F.octet_length(TEXT) - settings.window_bytes, F.lit(0)) + 1
-    window = F.substring(F.col(TEXT).cast("binary"), F.pmod(F.hash(DOC_ID), room) + 1, settings.window_bytes)
-    seen = examples.select(DOC_ID, "quality", "label_rows", "half", window.alias("window")).toArrow()
+    room = F.greatest(F.octet_length(TEXT) - settings.excerpt_bytes, F.lit(0)) + 1
+    excerpt = F.substring(F.col(TEXT).cast("binary"), F.pmod(F.hash(DOC_ID), room) + 1, settings.excerpt_bytes)
+    seen = examples.select(DOC_ID, "quality", "label_rows", "half", excerpt.alias("excerpt")).toArrow()
     seen = seen.sort_by([(DOC_ID, "ascending"), ("quality", "ascending")])
-    windows, halves, is_good = seen["window"].to_numpy(), seen["half"].to_numpy(), seen["quality"].to_numpy() == 1
+    excerpts, halves, is_good = seen["excerpt"].to_numpy(), seen["half"].to_numpy(), seen["quality"].to_numpy() == 1
     if is_good.all() or not is_good.any():
         odds = (is_good.sum() + 1) / ((~is_good).sum() + 1)
-        return QualityModel(DictionaryPair(b"", b"", settings), 0.0, 0.0, float(np.log(odds)))
+        return QualityModel([DictionaryPair(b"", b"", settings)], 0.0, 0.0, float(np.log(odds)))
 
-    pairs = [DictionaryPair.train(windows[halves != half], is_good[halves != half], settings) for half in (0, 1)]
+    pairs = [DictionaryPair.train(excerpts[halves != half], is_good[halves != half], settings) for half in (0, 1)]
     saved, sizes = _measure_halves(examples, pairs)
     weights = seen["label_rows"].to_numpy() / np.where(is_good, is_good.sum(), (~is_good).sum())
     prior_saving = float(np.quantile(saved / sizes, 0.5, weights=weights, method="inverted_cdf"))
     per_byte = (saved + prior_saving * QualityModel.prior_bytes) / (sizes + QualityModel.prior_bytes)
-    curve = platt_curve(per_byte, is_good, weights)
-    return QualityModel(DictionaryPair.train(windows, is_good, settings), prior_saving, *curve)
+    return QualityModel(pairs, prior_saving, *platt_curve(per_byte, is_good, weights))
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -116,6 +122,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 
 def keep_good(documents: DataFrame, model: QualityModel, least_score: float) -> DataFrame:
     """The rows that score at least `least_score`, with all their columns."""
+    ship_package(documents.sparkSession)
     return identified(documents).where(_scorer(model)(F.col(TEXT).cast("string")) >= least_score)
 
 
@@ -140,7 +147,7 @@ def platt_curve(values: np.ndarray, is_good: np.ndarray, weights: np.ndarray) ->
     return float(curve[0]), float(curve[1])
 
 
-def _scorer(model: QualityModel):
+def _scorer(model: QualityModel) -> Callable[[Column | str], Column]:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.scores(texts))
@@ -162,13 +169,15 @@ def _measure_halves(examples: DataFrame, pairs: Sequence[DictionaryPair]) -> tup
     return measured["saved"].to_numpy(), measured["size"].to_numpy()
 
 
-def _dictionary(windows: np.ndarray, settings: QualitySettings) -> bytes:
-    """The trainer refuses a handful of windows; they then serve as the dictionary themselves."""
+def _dictionary(excerpts: np.ndarray, settings: QualitySettings) -> bytes:
+    """Each distinct line counts once, so boilerplate does not. Too few lines to train on serve as they are."""
+    lines = list(dict.fromkeys(line for excerpt in excerpts for line in excerpt.splitlines(keepends=True)))
     try:
-        trained = zstandard.train_dictionary(settings.dictionary_bytes, list(windows), k=256, d=6, level=settings.level)
+        return zstandard.train_dictionary(
+            settings.dictionary_bytes, lines, k=settings.segment_bytes, d=6, level=settings.level
+        ).as_bytes()
     except zstandard.ZstdError:
-        return b"\n".join(windows)[: settings.dictionary_bytes]
-    return trained.as_bytes()
+        return b"".join(lines)[: settings.dictionary_bytes]
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:
