@@ -82,7 +82,8 @@ def _sketches(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
 def _seats(firsts: DataFrame, settings: JaccardSettings, block_rows: int) -> DataFrame:
     """One row for each document and each tile in which it may have a candidate."""
     width = settings.band_values * SIGNATURE_VALUE.itemsize
-    bands = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(settings.bands)]
+    starts = range(1, settings.bands * width, width)
+    bands = [F.xxhash64(F.lit(start), F.substring("signature", start, width)) for start in starts]
     entries = firsts.where(F.col("size") > 0).select(DOC_ID, F.explode(F.array(*bands)).alias("bucket"))
     buckets = store(entries.groupBy("bucket").count().where(F.col("count") > 1))
     entries = store(entries.join(buckets, "bucket"))
@@ -94,7 +95,8 @@ def _seats(firsts: DataFrame, settings: JaccardSettings, block_rows: int) -> Dat
 
     neighbours = entries.join(candidates, DOC_ID).select("bucket", F.struct("home", "blocks").alias("other")).distinct()
     visits = entries.join(store(neighbours), "bucket").select(DOC_ID, "other").distinct()
-    seats = visits.join(candidates, DOC_ID).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("other.blocks") - 1)))
+    other_blocks = F.sequence(F.lit(0), F.col("other.blocks") - 1)
+    seats = visits.join(candidates, DOC_ID).withColumn("block", F.explode(other_blocks))
     own, other = F.xxhash64("home", F.pmod(F.xxhash64(DOC_ID), F.col("blocks"))), F.xxhash64("other.home", "block")
     tile = [F.least(own, other).alias("low"), F.greatest(own, other).alias("high")]
     return seats.select(*tile, own.alias("own"), DOC_ID, "copies", "signature")

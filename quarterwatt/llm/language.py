@@ -117,8 +117,8 @@ def _landmarks(examples: DataFrame, settings: LanguageSettings) -> tuple[np.ndar
         return pa.array([np.packbits(_present_grams(text, settings)).tobytes() for text in texts.to_pylist()], "binary")
 
     chosen = examples.select(DOC_ID, "draw").orderBy("draw", DOC_ID).limit(settings.landmarks)
-    found = sorted(examples.join(F.broadcast(chosen), DOC_ID, "left_semi").select(DOC_ID, marks(TEXT)).distinct().collect())
-    present = np.unpackbits([np.frombuffer(bits, np.uint8) for _, bits in found], axis=1)
+    found = examples.join(F.broadcast(chosen), DOC_ID, "left_semi").select(DOC_ID, marks(TEXT)).distinct()
+    present = np.unpackbits([np.frombuffer(bits, np.uint8) for _, bits in sorted(found.collect())], axis=1)
     columns = np.flatnonzero(present.any(axis=0))
     return columns, present[:, columns] / np.sqrt(present.sum(axis=1, keepdims=True, dtype=np.float32))
 

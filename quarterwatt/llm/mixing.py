@@ -176,5 +176,5 @@ def _select_blocks(sizes: DataFrame, targets: DataFrame, quotas: DataFrame, sett
         "source_key", "seat", DOC_ID, "size", (low - F.col("place")).alias("start"), (high - low).alias("length")
     )
     seat = F.explode(F.sequence("first_seat", F.col("first_seat") + F.col("quota") - 1))
-    spread_quotas = quotas.repartition(partition_count(quotas.sparkSession))
-    return parts.join(spread_quotas.select("shard", "source_key", seat.alias("seat")).hint("merge"), ["source_key", "seat"])
+    seats = quotas.repartition(partition_count(quotas.sparkSession)).select("shard", "source_key", seat.alias("seat"))
+    return parts.join(seats.hint("merge"), ["source_key", "seat"])

@@ -12,6 +12,8 @@ import numpy as np
 
 from quarterwatt.llm.arrays import offsets_of
 
+LARGE_SHARES = (0.25, 1 / 3, 0.4)
+
 _EPSILON = 1e-9
 _PIVOTS_PER_SIZE = 20
 
@@ -35,7 +37,7 @@ class PackingPlan:
         return sequence + (numbers - first) // each, offset + (numbers - first) % each * lengths
 
 
-def best_plan(histogram: np.ndarray, groups: int = 96, large_shares: Sequence[float] = (0.25, 1 / 3, 0.4)) -> PackingPlan:
+def best_plan(histogram: np.ndarray, groups: int = 96, large_shares: Sequence[float] = LARGE_SHARES) -> PackingPlan:
     """The plan with the fewest sequences. Rounding more pieces optimises more of them but wastes more room."""
     return min((plan_packing(histogram, groups, share) for share in large_shares), key=lambda plan: plan.sequences)
 

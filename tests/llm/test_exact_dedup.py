@@ -73,7 +73,8 @@ def test_the_query_equals_its_sql_on_sample_and_odd_documents(spark, medium_dir,
 
 
 def test_equal_digests_of_different_texts_do_not_make_copies(spark, monkeypatch):
-    monkeypatch.setattr(exact_dedup, "text_digests", lambda rows: rows.select("doc_id", F.lit(bytes(32)).alias("digest")))
+    colliding = F.lit(bytes(32)).alias("digest")
+    monkeypatch.setattr(exact_dedup, "text_digests", lambda rows: rows.select("doc_id", colliding))
     found = find_exact_copies(documents(spark, {1: "a", 2: "b", 3: "a"}))
     assert keyed(found, "keep_id", "group_size") == {1: (1, 2), 2: (2, 1), 3: (1, 2)}
 

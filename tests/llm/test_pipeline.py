@@ -1,5 +1,6 @@
 """The corpus pipeline, stage by stage."""
 
+import re
 import shutil
 from collections import Counter
 
@@ -23,8 +24,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, medium_dir)
 
     labels = read_corpus_table(spark, medium_dir, "labels").collect()
     assert sum((row.doc_id in texts["quality"]) == row.quality for row in labels) >= 0.97 * len(labels)
-    firsts = {tuple(brute_force.words_of(text)): key for key, text in sorted(texts["quality"].items(), reverse=True)}
-    assert {key for words, key in firsts.items() if words} == {key for key, t in texts["exact_dedup"].items() if t.strip()}
+    firsts = {re.sub("[ \t-\r]+", " ", text): key for key, text in sorted(texts["quality"].items(), reverse=True)}
+    assert sorted(row.doc_id for row in results["exact_dedup"]) == sorted(firsts.values())
     classes = brute_force.jaccard_classes(texts["exact_dedup"])
     assert sorted(row.doc_id for row in results["near_dedup"]) == sorted({first for _, first in classes.values()})
     copies = Counter(row.doc_id for row in results["mix"])

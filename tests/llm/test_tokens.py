@@ -98,7 +98,8 @@ def test_the_longest_codes_survive_a_round_trip():
 @pytest.mark.parametrize("texts", [TEXTS, {5: None}, {}], ids=["odd", "one id", "empty"])
 def test_files_give_back_every_id_in_the_order_of_the_documents(spark, tmp_path, texts):
     path, wanted = str(tmp_path / "tokens"), plain_ids(BYTES, texts, end_id=2)
-    write_token_files(documents(spark, texts), path, Vocabulary.load(spark, BYTES, 2), block_tokens=16, shard_tokens=9999)
+    vocabulary = Vocabulary.load(spark, BYTES, end_id=2)
+    write_token_files(documents(spark, texts), path, vocabulary, block_tokens=16, shard_tokens=9999)
     starts = offsets_of([len(ids) for ids in wanted.values()])
     assert keyed(read_token_files(spark, path), "start", "n_tokens", "ids") == {
         doc_id: (start, len(ids), ids.tobytes()) for start, (doc_id, ids) in zip(starts, wanted.items())
