@@ -15,9 +15,12 @@ shuffles the rows once. To that end, sliced frames keep two helper columns until
 `select` drops them.
 """
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -56,6 +59,15 @@ _LAST_SLICE = "_last_slice"
 _BORROWED = "_borrowed"
 
 
+class _Carry(NamedTuple):
+    """Columns computed within a slice, the summaries that pass between slices, and the columns once corrected."""
+
+    within: dict[str, Column]
+    per_slice: list[Column]
+    across_slices: list[Column]
+    corrected: dict[str, Column]
+
+
 @dataclass(frozen=True)
 class Timeline:
     """How the series identified by `keys` and sorted by `order` are spread over tasks.
@@ -120,45 +132,18 @@ class Timeline:
 
     def fill_forward(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
         """In each named column, replace a null by the last earlier value of its series."""
-        rows = self.split(rows)
-        so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        filled = rows.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in names})
-        if not self.is_cut:
-            return filled
-        carried = {name: f"_carried_{name}" for name in names}
-        closing = [F.max_by(name, F.when(F.isnotnull(name), self._sort_key)).alias(name) for name in names]
-        opening = [F.last(name, ignorenulls=True).over(self._earlier_slices).alias(carried[name]) for name in names]
-        return (
-            filled.join(self._slice_summaries(rows, closing, opening), self._partition, "left")
-            .withColumns({name: F.coalesce(name, carried[name]) for name in names})
-            .select(rows.columns)
-        )
+        return self._carry(rows, [self._filling(names)])
 
-    def number(self, rows: DataFrame, weight: str | None = None, store: bool = False) -> DataFrame:
+    def number(
+        self, rows: DataFrame, weight: str | None = None, store: bool = False, fill: Sequence[str] = ()
+    ) -> DataFrame:
         """Add each row's `position` in its series, from 0, and the series' size as `series_rows`.
 
         With a `weight` column, each row stands for that many and is numbered by the first. With
-        `store`, the rows are computed once and kept, for callers that read them many times.
+        `store`, the rows are computed once and kept, for callers that read them many times. The
+        columns in `fill` are filled forward from the same summaries of the slices.
         """
-        rows = self.split(rows)
-        size = F.col(weight) if weight else F.lit(1)
-        so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        numbered = rows.withColumns({POSITION: F.sum(size).over(so_far) - size, SERIES_ROWS: F.sum(size).over(whole)})
-        if store:
-            rows = numbered = materialize(numbered)
-        if not self.is_cut:
-            return numbered
-        offsets = [
-            F.sum("_rows").over(self._earlier_slices).alias("_offset"),
-            F.sum("_rows").over(Window.partitionBy(*self._series)).alias("_total"),
-        ]
-        return (
-            numbered.join(self._slice_summaries(rows, [F.sum(size).alias("_rows")], offsets), self._partition, "left")
-            .withColumn(POSITION, F.col(POSITION) + F.coalesce("_offset", F.lit(0)))
-            .withColumn(SERIES_ROWS, F.coalesce("_total", SERIES_ROWS))
-            .select(numbered.columns)
-        )
+        return self._carry(rows, [self._numbering(F.col(weight) if weight else F.lit(1)), self._filling(fill)], store)
 
     def attach(self, rows: DataFrame, per_series: DataFrame) -> DataFrame:
         """Inner-join a frame with one row per series, copied per slice so that the join has no hot key."""
@@ -254,10 +239,41 @@ class Timeline:
             .select(*rows.columns, F.lit(True).alias(_BORROWED))
         )
 
-    def _slice_summaries(self, rows: DataFrame, per_slice: list[Column], across_slices: list[Column]) -> DataFrame:
-        """One row for each slice of a cut series: aggregates, then windows along the slices."""
-        summaries = self._of_cut_series(rows).groupBy(*self._partition).agg(*per_slice)
-        return F.broadcast(summaries.select(*self._partition, *across_slices))
+    def _filling(self, names: Sequence[str]) -> _Carry:
+        so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return _Carry(
+            {name: F.last(name, ignorenulls=True).over(so_far) for name in names},
+            [F.max_by(name, F.when(F.isnotnull(name), self._sort_key)).alias(name) for name in names],
+            [F.last(name, ignorenulls=True).over(self._earlier_slices).alias(f"_carried_{name}") for name in names],
+            {name: F.coalesce(name, f"_carried_{name}") for name in names},
+        )
+
+    def _numbering(self, size: Column) -> _Carry:
+        so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return _Carry(
+            {POSITION: F.sum(size).over(so_far) - size, SERIES_ROWS: F.sum(size).over(whole)},
+            [F.sum(size).alias("_rows")],
+            [
+                F.sum("_rows").over(self._earlier_slices).alias("_offset"),
+                F.sum("_rows").over(Window.partitionBy(*self._series)).alias("_total"),
+            ],
+            {POSITION: F.col(POSITION) + F.zeroifnull("_offset"), SERIES_ROWS: F.coalesce("_total", SERIES_ROWS)},
+        )
+
+    def _carry(self, rows: DataFrame, carries: Sequence[_Carry], store: bool = False) -> DataFrame:
+        """Work within the slices, and correct that from one summary row for each slice of a cut series."""
+        within, per_slice, across_slices, corrected = zip(*carries)
+        rows = self.split(rows)
+        local = rows.withColumns(reduce(operator.or_, within))
+        if store:
+            rows = local = materialize(local)
+        if not self.is_cut:
+            return local
+        summaries = self._of_cut_series(rows).groupBy(*self._partition).agg(*chain(*per_slice))
+        summaries = F.broadcast(summaries.select(*self._partition, *chain(*across_slices)))
+        joined = local.join(summaries, self._partition, "left")
+        return joined.withColumns(reduce(operator.or_, corrected)).select(local.columns)
 
 
 def _series_limit(spark: SparkSession, total_rows: int, least: int) -> int:

@@ -93,7 +93,7 @@ def unkeyed_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
     timeline = Timeline.measure(series, keys=())
     history = lags("price", timeline.window, (1, HISTORY_ROWS)) | _prior_statistics("price", timeline.window)
     rows = timeline.look_back(series, HISTORY_ROWS, history).withColumn("price_filled", F.col("price"))
-    rows = timeline.number(timeline.fill_forward(rows, ["price_filled"]))
+    rows = timeline.number(rows, fill=["price_filled"])
     return rows.select(STAMP, POSITION, "price", *history, "price_filled")
 
 

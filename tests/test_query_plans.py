@@ -63,10 +63,17 @@ def test_scans_read_only_what_is_needed(plan_of, configure):
 
 
 @pytest.mark.parametrize(
-    "name",
-    ["minute_feature_table", "cutoff_serving_row", "unkeyed_series_features", "sort_by_time", "describe_numeric"],
+    ("name", "scans", "shuffles"),
+    [
+        ("minute_feature_table", 6, 7),
+        ("cutoff_serving_row", 4, 6),
+        ("unkeyed_series_features", 3, 5),
+        ("sort_by_time", 2, 3),
+        ("describe_numeric", 9, 7),
+    ],
 )
-def test_cut_series_need_no_single_task_no_nested_loop_and_no_python(plan_of, short_slices, name):
+def test_cut_series_need_few_passes_and_no_single_task_loop_or_python(plan_of, short_slices, name, scans, shuffles):
     plan = plan_of(getattr(jobs, name))
     assert "_slice" in plan
     assert not re.search("SinglePartition|NestedLoop|Cartesian|Python", plan)
+    assert plan.count("FileScan ") <= scans and plan.count("- Exchange ") <= shuffles
