@@ -9,6 +9,7 @@ from quarterwatt.functions.clock import SECOND, micros, micros_between
 from quarterwatt.operators.versions import current_values
 from quarterwatt.sources.polls import first_publication_wins, last_publication_wins, parse_polls, read_polls
 from quarterwatt.sources.tables import POLLS, WEATHER, read_table
+from quarterwatt.validation import require_columns
 
 
 def feed_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +17,9 @@ def feed_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A feed that answers but has stalled shows up as a large age. A repeated poll counts once.
     """
-    records = parse_polls(spread(read_table(spark, data_dir, POLLS)))
+    polls = read_table(spark, data_dir, POLLS)
+    require_columns(polls, ["polled_at"], POLLS)
+    records = parse_polls(spread(polls))
     usable_stamp = F.when(F.isnull("reason"), F.col(STAMP))
     per_poll = records.groupBy(ZONE, DATASET, "poll_id", "polled_at").agg(F.max(usable_stamp).alias("newest"))
     age = micros_between("newest", "polled_at") / micros(SECOND)
@@ -49,16 +52,21 @@ def feed_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_measure_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone and weather measure, whether it is constant or a mere copy of an earlier measure.
 
-    Either way it carries no information and should be kept out of a model.
+    Either way it carries no information and should be kept out of a model. A copy varies, and has the
+    other measure's value wherever it has one itself.
     """
     weather = current_values(read_table(spark, data_dir, WEATHER), WEATHER_MEASURES)
 
     def verdict(index: int, name: str) -> Column:
-        copied = [F.when(F.bool_and(F.col(name) == F.col(other)), other) for other in WEATHER_MEASURES[:index]]
+        varies = F.min(name) < F.max(name)
+        copied = [
+            F.when(varies & F.bool_and(F.isnull(name) | F.equal_null(name, other)), other)
+            for other in WEATHER_MEASURES[:index]
+        ]
         return F.struct(
             F.lit(name).alias("measure"),
             F.count(name).alias("value_count"),
-            (F.min(name) == F.max(name)).alias("is_constant"),
+            (~varies).alias("is_constant"),
             F.coalesce(*copied, F.lit(None).cast("string")).alias("copy_of"),
         )
 

@@ -7,9 +7,9 @@ WITH readings AS (
 ), copies AS (
     SELECT zone_id, later.measure, earlier.measure AS original, earlier.place
     FROM readings AS later JOIN readings AS earlier USING (zone_id, datetime_utc)
-    WHERE earlier.place < later.place
+    WHERE earlier.place < later.place AND later.reading IS NOT NULL
     GROUP BY ALL
-    HAVING bool_and(later.reading = earlier.reading)
+    HAVING bool_and(later.reading IS NOT DISTINCT FROM earlier.reading) AND count(DISTINCT later.reading) > 1
 )
 SELECT zone_id, measure, count(reading) AS value_count, min(reading) = max(reading) AS is_constant, copy_of
 FROM readings

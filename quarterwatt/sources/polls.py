@@ -32,10 +32,11 @@ def with_results(polls: DataFrame) -> DataFrame:
     A field of the wrong type is null and leaves the rest intact. So does an element that is no
     object, for which the rare affected payload is parsed a second time, element by element.
     """
-    elements = _parse_payload("variant")["answer"]["results"]
-    one_by_one = F.transform(elements, lambda element: F.from_json(F.to_json(element), RECORD_SCHEMA))
-    results = F.when(F.col("_parsed.whole"), F.coalesce("_parsed.answer.results", one_by_one))
-    return polls.withColumn("_parsed", _parse_payload(RECORD_SCHEMA)).withColumn("results", results).drop("_parsed")
+    # Without quotes inside strings, a string element cannot pass for the object that it spells.
+    unquoted = F.regexp_replace("payload", r'\\(["\\]|u0022)', "_")
+    one_by_one = F.transform(_results(unquoted, "string"), lambda element: F.from_json(element, RECORD_SCHEMA))
+    results = F.coalesce(_results(F.col("payload"), RECORD_SCHEMA), one_by_one)
+    return polls.withColumn("results", F.when(_is_one_object(F.col("payload")), results))
 
 
 def explode_results(polls: DataFrame) -> DataFrame:
@@ -87,7 +88,18 @@ def last_published(records: DataFrame) -> DataFrame:
     return records.groupBy(ZONE, DATASET, STAMP).agg(F.max_by(PRICE, last_publication_wins()).alias(PRICE))
 
 
-def _parse_payload(element_type: str) -> Column:
-    """`from_json` ignores text after a value, so a field that must be reached is put behind the payload."""
-    wrapped = F.concat(F.lit('{"answer":'), "payload", F.lit(',"whole":true}'))
-    return F.from_json(wrapped, f"answer struct<results: array<{element_type}>>, whole boolean", _STANDARD_JSON)
+def first_published_prices(records: DataFrame) -> DataFrame:
+    """One price per zone, dataset and stamp, as first published."""
+    return records.groupBy(ZONE, DATASET, STAMP).agg(F.max_by(PRICE, first_publication_wins()).alias(PRICE))
+
+
+def _results(payload: Column, element_type: str) -> Column:
+    return F.from_json(payload, f"results array<{element_type}>", _STANDARD_JSON)["results"]
+
+
+def _is_one_object(payload: Column) -> Column:
+    """`from_json` ignores text after a value, so the payload is listed with a token that it cannot contain."""
+    token = F.md5(payload)
+    with_token = F.concat(F.lit("["), payload, F.lit(',"'), token, F.lit('"]'))
+    listed = F.from_json(with_token, "array<string>", _STANDARD_JSON)
+    return payload.rlike(r"^\s*\{") & (F.slice(listed, 2, 2) == F.array(token))

@@ -61,6 +61,15 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_delivery_folder(data_dir: str, root: Path) -> str:
+    """Write the rows of a deliveries table as files below a folder, and return the folder."""
+    for file in pq.read_table(f"{data_dir}/csv_files.parquet").to_pylist():
+        folder = root / f"zone_id={file['zone_id']}" / f"dataset={file['dataset']}"
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / f"{file['file_id']}_prices.csv").write_bytes((file["csv_text"] or "").encode())
+    return str(root)
+
+
 def write_awkward_market(folder: Path) -> str:
     """Every table, with a hot zone, a hot stamp, stamps before 1970, long gaps and all kinds of dirt."""
     dice = random.Random(7)

@@ -1,6 +1,7 @@
 """Folders of CSV files, strict reading and the feed source."""
 
 import io
+import json
 import os
 from urllib.error import HTTPError
 
@@ -13,18 +14,13 @@ from quarterwatt.sources import rest
 from quarterwatt.sources.polls import parse_polls
 from quarterwatt.validation import InputError
 from tests.comparison import assert_same_rows, expected
-from tests.market import at
+from tests.market import at, write_delivery_folder
 from tests.outputs import last_run, tuples
 
 
 @pytest.fixture(scope="module")
 def csv_dir(awkward_dir, tmp_path_factory) -> str:
-    root = tmp_path_factory.mktemp("deliveries")
-    for file in pd.read_parquet(f"{awkward_dir}/csv_files.parquet").itertuples():
-        folder = root / f"zone_id={file.zone_id}" / f"dataset={file.dataset}"
-        folder.mkdir(parents=True, exist_ok=True)
-        (folder / f"{file.file_id}_prices.csv").write_bytes((file.csv_text or "").encode())
-    return str(root)
+    return write_delivery_folder(awkward_dir, tmp_path_factory.mktemp("deliveries"))
 
 
 @pytest.mark.parametrize(
@@ -67,6 +63,26 @@ def test_only_whole_json_objects_give_records(spark):
     assert tuples(records, "poll_id", "price_eur_mwh") == [(0, 1.5), (0, None), (0, None), (0, None)]
 
 
+def test_text_around_an_object_spoils_it_but_a_bad_element_spoils_only_itself(spark):
+    record = '{"datetime": "2025-11-01T10:00:00Z", "imbalanceprice": 1.5}'
+    # Made-up corruptions.
+    payloads = [
+        f'{{"results": [{record}]}},"x":1',
+        f'null,"answer":{{"results": [{record}]}}',
+        f'{{"results": [{record}]}},"x"]',
+        json.dumps(f'{{"results": [{record}]}}'),
+        f'{{"results": [7, {{"a": 1, "a": 2, "imbalanceprice": 3}}, {json.dumps(record)}, {record}]}}',
+    ]
+    polls = spark.createDataFrame(list(enumerate(payloads)), "poll_id long, payload string")
+    records = parse_polls(polls).where("position IS NOT NULL")
+    assert tuples(records, "poll_id", "position", "datetime_utc", "price_eur_mwh") == [
+        (4, 0, None, None),
+        (4, 1, None, 3.0),
+        (4, 2, None, None),
+        (4, 3, at("10:00"), 1.5),
+    ]
+
+
 def test_the_feed_source_takes_any_transport_and_survives_failed_calls(spark, tmp_path):
     module = tmp_path / "flaky_transport.py"
     module.write_text(
@@ -82,10 +98,12 @@ def test_the_feed_source_takes_any_transport_and_survives_failed_calls(spark, tm
     feed = spark.read.format("price_feed").options(
         transport="flaky_transport:Flaky", zones="1,2", dataset="actual", limit=5
     )
-    assert tuples(feed.load().drop("poll_id").orderBy("zone_id")) == [
+    assert tuples(feed.load().drop("poll_id", "polled_at").orderBy("zone_id")) == [
         (1, "actual", 200, "5 within 10.0", None),
         (2, "actual", None, None, "TimeoutError('too slow')"),
     ]
+    feed.load().write.parquet(str(tmp_path / "feed_polls.parquet"))
+    assert tuples(jobs.feed_health_report(spark, str(tmp_path)), "polls", "unusable_polls") == [(1, 1), (1, 1)]
 
 
 def test_the_http_transport_asks_for_the_newest_records_and_keeps_error_pages(monkeypatch):
