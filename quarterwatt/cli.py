@@ -1,16 +1,22 @@
-"""The command line: `quarterwatt JOB DATA_DIR [options]`. A job's options are its keyword arguments."""
+"""The command line: `quarterwatt JOB DATA_DIR [options]`. A job's options are its keyword arguments.
+
+Settings of a model are given as JSON with the fields to change, such as `--settings '{"max_depth": 10}'`.
+"""
 
 import argparse
+import dataclasses
 import inspect
+import json
 import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from quarterwatt import jobs
 from quarterwatt.session import build_session
 
-_OPTION_TYPES = {str: str, int: int, datetime: datetime.fromisoformat}
+_OPTION_TYPES = {str: str, int: int, datetime: datetime.fromisoformat, dict: json.loads}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -51,3 +57,10 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(flag, action="store_true")
         elif kind in _OPTION_TYPES:
             command.add_argument(flag, type=_OPTION_TYPES[kind], default=parameter.default)
+        elif dataclasses.is_dataclass(kind):
+            changed = partial(_changed_settings, parameter.default)
+            command.add_argument(flag, type=changed, default=parameter.default, metavar="JSON", help="%(default)s")
+
+
+def _changed_settings(defaults: object, changes: str) -> object:
+    return dataclasses.replace(defaults, **json.loads(changes))

@@ -1,7 +1,8 @@
 """What a model reads and what it predicts."""
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +20,16 @@ class FeatureSet:
     label: str
     categories: Mapping[str, int] = field(default_factory=dict)
 
+    @classmethod
+    def from_json(cls, text: str) -> "FeatureSet":
+        """Read what `to_json` wrote."""
+        described = json.loads(text)
+        return cls(tuple(described["names"]), described["label"], described["categories"])
+
+    def to_json(self) -> str:
+        """The description that is stored with a model or an export."""
+        return json.dumps(asdict(self))
+
     def array(self) -> Column:
         """The features of a row as one array of doubles."""
         return F.array(*(F.col(name).cast("double") for name in self.names))

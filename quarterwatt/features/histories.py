@@ -1,18 +1,21 @@
 """The three price series that every recipe starts from."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterwatt.columns import DAM_PRICE, DATASET, PRICE, STAMP, TARGET_PRICE, WEATHER_MEASURES, ZONE
+from quarterwatt.columns import DAM_PRICE, DATASET, PRICE, PRICE_DATASETS, STAMP, TARGET_PRICE, WEATHER_MEASURES, ZONE
 from quarterwatt.functions.clock import HOUR, MICROSECOND, QUARTER_HOUR, micros_into
 from quarterwatt.functions.numbers import finite
 from quarterwatt.operators.asof import Lookup
 from quarterwatt.operators.loads import price_series, price_versions
 from quarterwatt.operators.timeline import Timeline
 from quarterwatt.operators.versions import current_prices, current_values, overlay
+from quarterwatt.sources.polls import last_published
 from quarterwatt.sources.tables import PRICE_HISTORIES, read_table, read_tables
+from quarterwatt.storage.keyed_table import KeyedTable
 
 
 @dataclass(frozen=True)
@@ -35,6 +38,11 @@ class Histories:
         """Take three series that are clean already and cheap to read."""
         return cls(forecast, actual, dam, Timeline.measure(forecast, actual, dam))
 
+    @classmethod
+    def from_stored(cls, histories: Mapping[str, KeyedTable]) -> "Histories":
+        """Take the upserted histories `forecast`, `actual` and `dam` as they are now."""
+        return cls.from_series(*(histories[name].read().select(ZONE, STAMP, PRICE) for name in PRICE_DATASETS))
+
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Histories":
         """The stored histories in a folder of input tables."""
@@ -78,6 +86,12 @@ def merged_dam(dam_history: DataFrame, dam_latest: DataFrame) -> DataFrame:
     return overlay(current_prices(dam_history), delivered_dam(dam_latest))
 
 
+def incoming_prices(records: DataFrame, dam_latest: DataFrame) -> DataFrame:
+    """What overrules the histories, by `dataset`: the feed's last published prices and the newest day-ahead ones."""
+    published = last_published(records.where(F.isnull("reason")))
+    return published.unionByName(delivered_dam(dam_latest).withColumn(DATASET, F.lit("dam")))
+
+
 def series_of(prices: DataFrame, dataset: str) -> DataFrame:
     """One dataset of a table that holds several, as a series."""
     return prices.where(F.col(DATASET) == dataset).select(ZONE, STAMP, PRICE)

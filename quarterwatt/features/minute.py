@@ -64,8 +64,12 @@ def minute_inputs(forecast: DataFrame, dam: DataFrame, timeline: Timeline, *othe
     """
     padded = timeline.split(forecast.withColumnRenamed(PRICE, FORECAST_PRICE), HISTORY_ROWS)
     joined = asof_join(padded, timeline, dam_lookup(dam), *others)
+    return with_derived_columns(timeline.own_rows(joined.withColumns(history_columns(timeline.window))))
+
+
+def with_derived_columns(rows: DataFrame) -> DataFrame:
+    """Add what follows from a row's own stamp and prices: the target's stamp, the spread and the calendar."""
     derived = {TARGET_STAMP: next_quarter_hour(STAMP), SPREAD: F.col(FORECAST_PRICE) - F.col(DAM_PRICE)}
-    rows = timeline.own_rows(joined.withColumns(history_columns(timeline.window)))
     return rows.withColumns(derived | calendar(STAMP, *_CALENDAR))
 
 

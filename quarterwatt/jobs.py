@@ -18,6 +18,7 @@ from quarterwatt.plans.evaluation.forests import (
     per_zone_backtest,
     quarter_hour_forest_backtest,
     walk_forward_backtest,
+    weather_forest_backtest,
 )
 from quarterwatt.plans.evaluation.sequences import (
     recurrent_network_fit,
@@ -43,6 +44,7 @@ from quarterwatt.plans.quality.defects import (
 from quarterwatt.plans.quality.feeds import feed_health_report, feed_revision_report, weather_measure_check
 from quarterwatt.plans.quality.previews import head_tail_preview, latest_n, latest_row, tail_mean
 from quarterwatt.plans.quality.profiles import approx_describe, describe_numeric, null_profile, series_summary
+from quarterwatt.plans.quality.serving_skew import serving_skew_report
 from quarterwatt.plans.series.alignment import (
     asof_join_backward,
     inner_align,
@@ -63,9 +65,10 @@ from quarterwatt.plans.series.windows import (
     unkeyed_series_features,
 )
 from quarterwatt.plans.serving.aligned import aligned_forest_forecast
-from quarterwatt.plans.serving.boosted import batch_score, boosted_train_and_forecast
+from quarterwatt.plans.serving.boosted import batch_score, boosted_train_and_forecast, csv_to_forecast
 from quarterwatt.plans.serving.inputs import cutoff_serving_row, minute_serving_row
 from quarterwatt.plans.serving.notices import format_report, prediction_csv_sink
+from quarterwatt.plans.serving.saved_models import prediction_scorecard, saved_model_forecast
 from quarterwatt.plans.serving.submission import submission_export
 from quarterwatt.plans.training.feature_tables import (
     aligned_training_prior_only,
@@ -79,11 +82,12 @@ from quarterwatt.plans.training.minute_tables import (
     csv_to_minute_features,
     minute_feature_refresh,
     minute_feature_table,
+    single_market_training_table,
 )
 from quarterwatt.plans.training.scalers import minmax_inverse, minmax_scale
 from quarterwatt.plans.training.splitting import chronological_split, shared_time_split, shuffled_split
 from quarterwatt.streaming.aggregates import stream_error_monitor, stream_latest_price, stream_resample_mean
-from quarterwatt.streaming.forecast import stream_forecast
+from quarterwatt.streaming.forecast import live_feed_forecast, stream_forecast
 from quarterwatt.streaming.ingest import stream_csv_ingest, stream_feed_ingest
 from quarterwatt.streaming.labels import stream_label_join
 from quarterwatt.streaming.rolling import stream_rolling_features
@@ -108,6 +112,7 @@ __all__ = [
     "csv_history_load",
     "csv_parse_audit",
     "csv_series_scan",
+    "csv_to_forecast",
     "csv_to_minute_features",
     "cutoff_serving_row",
     "dam_latest_merge",
@@ -130,6 +135,7 @@ __all__ = [
     "lag_features",
     "latest_n",
     "latest_row",
+    "live_feed_forecast",
     "minmax_inverse",
     "minmax_scale",
     "minute_feature_refresh",
@@ -141,6 +147,7 @@ __all__ = [
     "outer_align",
     "per_zone_backtest",
     "prediction_csv_sink",
+    "prediction_scorecard",
     "price_change",
     "quarter_hour_feature_table",
     "quarter_hour_forest_backtest",
@@ -150,6 +157,7 @@ __all__ = [
     "rest_feed_scan",
     "rolling_stats_partial",
     "rolling_stats_prior",
+    "saved_model_forecast",
     "sequence_backtest_no_leak",
     "sequence_model_backtest",
     "sequence_score",
@@ -157,8 +165,10 @@ __all__ = [
     "sequence_windows",
     "series_gap_report",
     "series_summary",
+    "serving_skew_report",
     "shared_time_split",
     "shuffled_split",
+    "single_market_training_table",
     "sort_by_time",
     "stream_csv_ingest",
     "stream_error_monitor",
@@ -175,5 +185,6 @@ __all__ = [
     "walk_forward_backtest",
     "weather_asof_join",
     "weather_csv_scan",
+    "weather_forest_backtest",
     "weather_measure_check",
 ]

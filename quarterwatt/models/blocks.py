@@ -16,6 +16,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
+from pyspark.serializers import BatchedSerializer, CPickleSerializer
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterwatt.cluster import ship_package
@@ -45,6 +46,11 @@ def cached_blocks(frame: DataFrame, pack: Callable[[pa.Table], Any], block_rows:
         blocks.unpersist()
 
 
+def zippable(blocks: RDD) -> RDD:
+    """Cache blocks one to a record. PySpark would otherwise pickle both sides of a `zip` anew in every pass."""
+    return blocks._reserialize(BatchedSerializer(CPickleSerializer(), 1)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def add_up(statistics: RDD) -> np.ndarray:
     """The sum of equally shaped arrays. Counts may travel in narrow types; they are added as doubles."""
     depth = max(1, math.ceil(math.log(statistics.getNumPartitions(), _RESULTS_PER_REDUCER)))

@@ -1,33 +1,27 @@
 """Early stopping on a validation error."""
 
+import math
 from dataclasses import dataclass, field
 
 
 @dataclass
 class EarlyStopping:
-    """Follows the error after each step, until `patience` steps bring no gain or `limit` is reached.
-
-    A step is a gain if it undercuts the best error by more than the fraction `least_gain`.
-    """
+    """Follows the error after each step, until `patience` steps bring no lower one or `limit` is reached."""
 
     limit: int
     patience: int
-    least_gain: float = 0.0
     errors: list[float] = field(default_factory=list)
     best_step: int = 0
-    _last_gain: int = 0
 
     @property
     def done(self) -> bool:
         """Whether training should end."""
-        return len(self.errors) >= min(self.limit, self._last_gain + self.patience)
+        return len(self.errors) >= min(self.limit, self.best_step + self.patience)
 
     def record(self, error: float) -> bool:
         """Note the error after the next step, counted from 1, and say whether it is the lowest so far."""
-        lowest = self.errors[self.best_step - 1] if self.errors else float("inf")
+        is_lowest = error < min(self.errors, default=math.inf)
         self.errors.append(float(error))
-        if error < lowest * (1 - self.least_gain):
-            self._last_gain = len(self.errors)
-        if error < lowest:
+        if is_lowest:
             self.best_step = len(self.errors)
-        return error < lowest
+        return is_lowest

@@ -1,14 +1,15 @@
-"""A separate random forest for every zone.
+"""A separate random forest for every zone, all grown together, one level per pass.
 
-Fitting thousands of small MLlib forests one after another would leave the cluster idle. So zones are
-the unit of work: a task gets one zone's rows and grows a share of its trees, and the shares are
-averaged afterwards. Only zones too large for a task are left to MLlib, which spreads their rows.
+Fitting thousands of MLlib forests one after another would leave the cluster idle. Here every zone, of any
+size, is cut into chunks of rows, and its trees into groves. A pass joins chunks with groves, adds each
+chunk up by tree, node, feature and bin, and merges these histograms per grove to choose the next splits.
+Bootstraps follow a row's position in its zone, and labels are summed as whole numbers, so a zone's forest
+depends neither on other zones nor on the partitioning.
 """
 
 import math
-from functools import reduce
-from itertools import batched
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,163 +19,157 @@ from pyspark.sql import functions as F
 from quarterwatt.cluster import ship_package, task_count
 from quarterwatt.columns import ACTUAL, PREDICTED, ZONE
 from quarterwatt.features.feature_set import FeatureSet
-from quarterwatt.models.forest import ForestSettings, fit_forest
+from quarterwatt.models.forest import ForestSettings
+from quarterwatt.operators.ends import leading_rows
 from quarterwatt.operators.splits import SPLIT, TEST, TRAIN, part
-from quarterwatt.operators.timeline import POSITION, SERIES_ROWS
+from quarterwatt.operators.timeline import POSITION
+from quarterwatt.storage.workspace import materialize
 
-# Fourteen years of quarter-hours, or about 80 MB of features.
-MAX_ROWS_IN_TASK = 500_000
+CHUNK_ROWS = 4_096
+GROVE_TREES = 20
 
-# Work is measured in rows × trees.
-_WORK_PER_SHARE = 150_000
-_MAX_SHARES = 30
+_LABEL_UNIT = 1e-3
+_GROVE = [ZONE, "grove"]
 
-# 2**64 divided by the golden ratio, the usual multiplier of multiplicative hashing.
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+# A grove is an array of these as [tree, node]. The root is node 1, and the children of n are 2n and 2n + 1.
+# A row goes right if its bin of `feature` is at least `cut`; a `cut` of 0 marks a leaf.
+_NODE = np.dtype([("feature", "i2"), ("cut", "i2"), ("mean", "f8")])
+# The distinct rows, the draws and the summed labels in one cell of a grove's histogram.
+_CELL = np.dtype([("cell", "i8"), ("totals", "f8", 3)])
 
 
 def predict_per_zone(
-    rows: DataFrame, features: FeatureSet, settings: ForestSettings, max_rows_in_task: int = MAX_ROWS_IN_TASK
+    rows: DataFrame, features: FeatureSet, settings: ForestSettings, chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
     """`actual` and `predicted` for the test rows of every zone that has training rows.
 
     `rows` is a stored result of `split_in_time`.
     """
-    spark = rows.sparkSession
-    ship_package(spark)
-    fits_in_task = F.col(SERIES_ROWS) <= max_rows_in_task
-    count, large_zones = rows.agg(F.count("*"), F.collect_set(F.when(~fits_in_task, F.col(ZONE)))).first()
-
-    work = F.col(SERIES_ROWS) * settings.trees
-    shares = F.least(F.ceil(work / _WORK_PER_SHARE), F.lit(min(_MAX_SHARES, settings.trees)))
-    tasks = task_count(spark, count * settings.trees, least=_WORK_PER_SHARE // 4, most=50 * _WORK_PER_SHARE)
-    small = (
-        rows.where(fits_in_task)
-        .select(ZONE, POSITION, SPLIT, features.label, *features.names, shares.alias("shares"))
-        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-        .repartition(2 * tasks, ZONE, "share")
-        .groupBy(ZONE, "share")
-        .applyInArrow(
-            lambda zone: _grow_share(zone, features, settings),
-            f"{ZONE} bigint, {POSITION} bigint, {ACTUAL} double, total double",
-        )
-        .groupBy(ZONE, POSITION, ACTUAL)
-        .agg((F.sum("total") / settings.trees).alias(PREDICTED))
-    )
-
-    def predict_large(zone: int) -> DataFrame:
-        own = rows.where(F.col(ZONE) == zone)
-        scored = fit_forest(part(own, TRAIN), features, settings).predict(part(own, TEST))
-        return scored.select(ZONE, POSITION, F.col(features.label).alias(ACTUAL), PREDICTED)
-
-    return reduce(DataFrame.unionByName, map(predict_large, large_zones), small)
-
-
-def _grow_share(zone: pa.Table, features: FeatureSet, settings: ForestSettings) -> pa.Table:
-    """For each test row of a zone, the summed predictions of one share of the trees."""
-    zone = zone.sort_by(POSITION)
-    inputs = np.column_stack([zone[name].to_numpy() for name in features.names]).astype(np.float64)
-    labels = zone[features.label].to_numpy()
-    trains = zone[SPLIT].to_numpy() == TRAIN
-    tests = (zone[SPLIT].to_numpy() == TEST) & trains.any()
-
-    share, shares = zone["share"][0].as_py(), zone["shares"][0].as_py()
-    random = np.random.default_rng([settings.seed, share])
-    total = np.zeros(tests.sum())
-    if tests.any():
-        for group in batched(range(share, settings.trees, shares), math.ceil(_WORK_PER_SHARE / len(zone))):
-            total += summed_predictions(inputs[trains], labels[trains], inputs[tests], len(group), settings, random)
-    held_out = zone.filter(tests)
-    return pa.table({ZONE: held_out[ZONE], POSITION: held_out[POSITION], ACTUAL: labels[tests], "total": total})
-
-
-def summed_predictions(
-    inputs: np.ndarray,
-    labels: np.ndarray,
-    unseen: np.ndarray,
-    trees: int,
-    settings: ForestSettings,
-    random: np.random.Generator,
-) -> np.ndarray:
-    """Grow bootstrapped trees level by level, all at once, and lead the unseen rows down with them.
-
-    Branches that no unseen row reaches are skipped. A node draws its features from a seed that
-    depends only on its path, so skipping changes no prediction.
-    """
-    size, width = inputs.shape
-    draws = random.multinomial(size, np.full(size, 1 / size), trees)
-    node, row = draws.nonzero()
-    weight = draws[node, row].astype(np.float64)
-    seeds = random.integers(2**63, size=trees, dtype=np.uint64)
-    unseen_node, unseen_row = np.divmod(np.arange(trees * len(unseen)), len(unseen))
-    ranks = inputs.argsort(axis=0, kind="stable").argsort(axis=0)
-    total = np.zeros(len(unseen))
-
-    for depth in range(settings.max_depth + 1):
-        mean = np.bincount(node, weight * labels[row]) / np.bincount(node, weight)
-        tries = math.ceil(settings.feature_fraction * width) if depth < settings.max_depth else 0
-        candidates = _scramble(seeds, np.arange(2, width + 2)[:, None]).argsort(axis=0)[:tries]
-        level = _Level(node, row, weight, weight * (labels[row] - mean[node]))
-        feature, threshold = level.best_splits(inputs, ranks, candidates, settings.min_leaf_rows)
-
-        arrived = np.isnan(threshold[unseen_node])
-        total += np.bincount(unseen_row[arrived], mean[unseen_node[arrived]], len(unseen))
-        if arrived.all():
-            break
-        unseen_node, unseen_row = unseen_node[~arrived], unseen_row[~arrived]
-        goes_right = unseen[unseen_row, feature[unseen_node]] > threshold[unseen_node]
-        visited, unseen_node = np.unique(2 * unseen_node + goes_right, return_inverse=True)
-        child = 2 * node + (inputs[row, feature[node]] > threshold[node])
-        kept = np.flatnonzero(np.isin(child, visited))
-        kept = kept[child[kept].argsort(kind="stable")]
-        node, row, weight = visited.searchsorted(child[kept]), row[kept], weight[kept]
-        seeds = _scramble(seeds[visited // 2], visited % 2)
-    return total
-
-
-class _Level(NamedTuple):
-    """The drawn rows of all trees, sorted by node, with their weighted distance from the node's mean label."""
-
-    node: np.ndarray
-    row: np.ndarray
-    weight: np.ndarray
-    centred: np.ndarray
-
-    def best_splits(
-        self, inputs: np.ndarray, ranks: np.ndarray, candidates: np.ndarray, min_leaf_rows: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Per node, the candidate feature and threshold that remove the most squared error; NaN if none does."""
-        sizes = np.bincount(self.node)
-        starts, places = sizes.cumsum() - sizes, np.arange(len(self.node))
-        left_rows = places + 1 - starts.repeat(sizes)
-        large_enough = np.minimum(left_rows, sizes.repeat(sizes) - left_rows) >= min_leaf_rows
-        node_weight = np.add.reduceat(self.weight, starts).repeat(sizes)
-
-        def running(values: np.ndarray) -> np.ndarray:
-            sums = values.cumsum()
-            return sums - (sums[starts] - values[starts]).repeat(sizes)
-
-        # Sorting keys that carry their own place in the low bits is several times faster than argsort.
-        bits = len(places).bit_length()
-        keys, cells = self.node * len(inputs) << bits | places, self.row * inputs.shape[1]
-        best, feature, threshold = np.zeros(len(sizes)), np.zeros_like(sizes), np.full(len(sizes), np.nan)
-        for candidate in candidates:
-            cell = cells + candidate.repeat(sizes)
-            order = np.sort(keys + (ranks.take(cell) << bits)) & (2**bits - 1)
-            value = inputs.take(cell).take(order)
-            following, left_weight = np.roll(value, -1), running(self.weight.take(order))
-            balance = np.maximum(left_weight * (node_weight - left_weight), 1)
-            gain = running(self.centred.take(order)) ** 2 / balance * (large_enough & (following > value))
-            most = np.maximum.reduceat(gain, starts)
-            better = most > best
-            cut = np.maximum.reduceat(places * (gain == most.repeat(sizes)), starts)[better]
-            best[better], feature[better] = most[better], candidate[better]
-            below_following = np.nextafter(following[cut], -np.inf)
-            threshold[better] = np.minimum((value[cut] + following[cut]) / 2, below_following)
-        return feature, threshold
-
-
-def _scramble(seeds: np.ndarray, salt: np.ndarray) -> np.ndarray:
-    """New pseudo-random seeds from old ones and a small number."""
-    mixed = (seeds + salt.astype(np.uint64)) * _GOLDEN_RATIO
-    return (mixed ^ (mixed >> 32)) * _GOLDEN_RATIO
+    ship_package(rows.sparkSession)
+    tasks = task_count(rows.sparkSession, rows.count() * settings.trees, least=50_000, most=20_000_000)
+    chunks = materialize(_binned_chunks(rows, features, settings, chunk_rows))
+
+    def meet(split: str, groves: DataFrame, step: Callable[[dict], dict], schema: str) -> DataFrame:
+        pairs = part(chunks, split).join(groves, ZONE).repartition(tasks, *_GROVE, "chunk")
+        return pairs.mapInArrow(partial(_for_each_row, step), f"{ZONE} bigint, {schema}")
+
+    def split_nodes(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nodes = _next_level(parts, len(features.names), settings)
+        yield pa.record_batch({ZONE: [key[0]], "grove": [key[1]], "nodes": [nodes.tobytes()]})
+
+    numbers = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(math.ceil(settings.trees / GROVE_TREES) - 1)))
+    roots = F.lit(np.zeros((GROVE_TREES, 2), _NODE).tobytes())
+    groves = part(chunks, TRAIN).select(ZONE).distinct().select(ZONE, numbers.alias("grove"), roots.alias("nodes"))
+    for _ in range(settings.max_depth):
+        counted = meet(TRAIN, groves, partial(_histogram, settings), "grove bigint, nodes binary, cells binary")
+        by_grove = counted.repartition(tasks, *_GROVE).groupBy(*_GROVE)
+        groves = materialize(by_grove.applyInArrow(split_nodes, f"{ZONE} bigint, grove bigint, nodes binary"))
+
+    votes = meet(TEST, groves, _vote, f"{POSITION} bigint, {ACTUAL} double, total double, voters bigint")
+    return votes.groupBy(ZONE, POSITION, ACTUAL).agg(F.try_divide(F.sum("total"), F.sum("voters")).alias(PREDICTED))
+
+
+def bootstraps(settings: ForestSettings, grove: int, chunk: int, rows: int) -> np.ndarray:
+    """How often each tree of a grove draws each row of a chunk. Trees beyond the wanted number draw none."""
+    draws = np.random.default_rng([settings.seed, grove, chunk]).poisson(1, (GROVE_TREES, rows))
+    draws[settings.trees - grove * GROVE_TREES :] = 0
+    return draws
+
+
+def _binned_chunks(rows: DataFrame, features: FeatureSet, settings: ForestSettings, chunk_rows: int) -> DataFrame:
+    """Each chunk's rows in order. The edges of a zone's bins are the values of a few random training rows."""
+    drawn = leading_rows(part(rows, TRAIN), settings.max_bins - 1, F.xxhash64(F.lit(settings.seed), POSITION))
+    edges = drawn.groupBy(ZONE).agg(F.collect_list(features.array()).alias("edges"))
+
+    @F.arrow_udf("binary")
+    def to_bins(inputs: pa.Array, edge_rows: pa.Array) -> pa.Array:
+        def columns(matrix: pa.ListScalar) -> np.ndarray:
+            return matrix.values.flatten().to_numpy().reshape(len(matrix), -1).T
+
+        binned = (map(np.searchsorted, np.sort(columns(cuts)), columns(own)) for own, cuts in zip(inputs, edge_rows))
+        return pa.array([np.array(list(bins), np.int16).tobytes() for bins in binned], pa.binary())
+
+    row = F.struct(POSITION, F.col(features.label).alias("label"), features.array().alias("inputs"))
+    chunks = rows.groupBy(ZONE, SPLIT, F.floor(F.col(POSITION) / chunk_rows).alias("chunk"))
+    chunks = chunks.agg(F.sort_array(F.collect_list(row)).alias("rows")).join(edges, ZONE)
+    bins = to_bins("rows.inputs", "edges").alias("bins")
+    return chunks.select(ZONE, SPLIT, "chunk", f"rows.{POSITION}", "rows.label", bins)
+
+
+def _for_each_row(step: Callable[[dict], dict], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for index in range(len(batch)):
+            yield pa.record_batch(step(batch.slice(index, 1).to_pylist()[0]))
+
+
+def _descend(pair: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A grove's nodes, a chunk's bins as [feature, row], and the node that each row reaches as [tree, row]."""
+    nodes = np.frombuffer(pair["nodes"], _NODE).reshape(GROVE_TREES, -1)
+    bins = np.frombuffer(pair["bins"], np.int16).reshape(-1, len(pair["label"]))
+    reached = np.ones((GROVE_TREES, bins.shape[1]), np.int64)
+    while (cuts := np.take_along_axis(nodes["cut"], reached, 1)).any():
+        values = np.take_along_axis(bins, np.take_along_axis(nodes["feature"], reached, 1), 0)
+        reached = np.where(cuts > 0, 2 * reached + (values >= cuts), reached)
+    return nodes, bins, reached
+
+
+def _histogram(settings: ForestSettings, pair: dict) -> dict:
+    """The occupied cells of a chunk in the nodes of a grove's newest level."""
+    nodes, bins, reached = _descend(pair)
+    draws = bootstraps(settings, pair["grove"], pair["chunk"], bins.shape[1])
+    trees, rows = np.nonzero((draws > 0) & (reached >= nodes.shape[1] // 2))
+    occupied, slots = np.unique(trees * nodes.shape[1] + reached[trees, rows], return_inverse=True)
+    per_node = len(bins) * settings.max_bins
+    cells = (slots * per_node + np.arange(0, per_node, settings.max_bins)[:, None] + bins[:, rows]).ravel()
+    weights = draws[trees, rows]
+    labels = np.rint(np.array(pair["label"]) / _LABEL_UNIT)[rows]
+    counts = np.bincount(cells)
+    used = np.flatnonzero(counts)
+    found = np.empty(len(used), _CELL)
+    found["cell"] = occupied[used // per_node] * per_node + used % per_node
+    sums = (np.bincount(cells, np.tile(values, len(bins)))[used] for values in (weights, weights * labels))
+    found["totals"] = np.column_stack([counts[used], *sums])
+    return {ZONE: [pair[ZONE]], "grove": [pair["grove"]], "nodes": [pair["nodes"]], "cells": [found.tobytes()]}
+
+
+def _next_level(parts: Iterator[pa.RecordBatch], width: int, settings: ForestSettings) -> np.ndarray:
+    """Merge a grove's histograms one at a time, and split each node where that removes most squared error."""
+    cells, totals = np.zeros(0, np.int64), np.zeros((3, 0))
+    for batch in parts:
+        nodes = np.frombuffer(batch["nodes"][0].as_py(), _NODE).reshape(GROVE_TREES, -1).copy()
+        for packed in batch["cells"]:
+            more = np.frombuffer(packed.as_py(), _CELL)
+            cells, places = np.unique(np.append(cells, more["cell"]), return_inverse=True)
+            totals = np.array([np.bincount(places, values) for values in np.hstack([totals, more["totals"].T])])
+
+    series, firsts, sizes = np.unique(cells // settings.max_bins, return_index=True, return_counts=True)
+    running = totals.astype(np.int64).cumsum(axis=1)
+    left = running - np.repeat(running[:, firsts] - totals[:, firsts].astype(np.int64), sizes, axis=1)
+    whole = left[:, firsts + sizes - 1]
+    right = np.repeat(whole, sizes, axis=1) - left
+    allowed = np.flatnonzero(np.minimum(left[0], right[0]) >= max(1, settings.min_leaf_rows))
+    left, right, owners = left[:, allowed], right[:, allowed], cells[allowed] // (width * settings.max_bins)
+    means = np.array([left[2] / left[1], right[2] / right[1]]) * _LABEL_UNIT
+    gains = (means[0] - means[1]) ** 2 * left[1] * right[1] / (left[1] + right[1])
+    highest = np.zeros(nodes.size)
+    np.maximum.at(highest, owners, gains)
+    best = np.flatnonzero((gains == highest[owners]) & (gains > 0))
+    best = best[np.unique(owners[best], return_index=True)[1]]
+
+    if nodes.shape[1] == 2:
+        nodes["mean"] = np.nan
+        nodes["mean"].flat[series // width] = whole[2] / whole[1] * _LABEL_UNIT
+    trees, parents = np.divmod(owners[best], nodes.shape[1])
+    feature, cut = np.divmod((cells[allowed[best]] + cells[allowed[best] + 1] + 1) // 2, settings.max_bins)
+    nodes = np.hstack([nodes, np.zeros_like(nodes)])
+    nodes["feature"][trees, parents], nodes["cut"][trees, parents] = feature % width, cut
+    nodes["mean"][trees, 2 * parents], nodes["mean"][trees, 2 * parents + 1] = means[:, best]
+    return nodes
+
+
+def _vote(pair: dict) -> dict:
+    """A grove's summed predictions for a chunk. A tree that drew no row of a tiny zone has no vote."""
+    nodes, _, reached = _descend(pair)
+    means = np.take_along_axis(nodes["mean"], reached, 1)
+    rows = {ZONE: np.full(means.shape[1], pair[ZONE]), POSITION: pair[POSITION], ACTUAL: pair["label"]}
+    return rows | {"total": np.nansum(means, axis=0), "voters": np.isfinite(means).sum(axis=0)}

@@ -5,8 +5,9 @@ any length. How far is worked out on a table of row counts per block, which has
 per zone and year however often the zone publishes.
 """
 
+import math
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import reduce
@@ -23,6 +24,7 @@ BLOCK = "block_start"
 # A scope of up to this many blocks, a few megabytes, is broadcast. Larger ones are stored and joined.
 MAX_BROADCAST_BLOCKS = 100_000
 _MAX_DAY_RANGES = 8
+_FIRST_DAY, _LAST_DAY = "first_day", "last_day"
 
 
 def blocks_of(rows: DataFrame, stamp: Column | str = STAMP, span: timedelta = HOUR) -> DataFrame:
@@ -68,20 +70,14 @@ class Scope:
     """A set of blocks, with the few ranges of days that enclose them, to narrow a scan with."""
 
     blocks: DataFrame
-    span: timedelta
-    day_ranges: tuple[tuple[int, int], ...]
+    day_ranges: tuple[tuple[float, float], ...]
+    span: timedelta = HOUR
 
     @classmethod
     def of(cls, blocks: DataFrame, span: timedelta = HOUR) -> "Scope":
         """Compute a frame of blocks once, and note the calendar days that they lie in."""
-        listed = blocks.withColumn("day", bucket_number(BLOCK, DAY))
-        few = listed.limit(MAX_BROADCAST_BLOCKS + 1).toArrow()
-        if few.num_rows <= MAX_BROADCAST_BLOCKS:
-            listed, days = F.broadcast(blocks.sparkSession.createDataFrame(few)), few["day"].unique()
-        else:
-            listed = materialize(listed)
-            days = listed.select("day").distinct().toArrow()["day"]
-        return cls(listed, span, _enclosing_ranges(sorted(days.to_pylist())))
+        day = bucket_number(BLOCK, DAY)
+        return cls(*_with_day_ranges(blocks.withColumns({_FIRST_DAY: day, _LAST_DAY: day})), span)
 
     def where(self, condition: Column) -> "Scope":
         """The part of the scope whose blocks meet a condition."""
@@ -89,23 +85,69 @@ class Scope:
 
     def covers(self, value: Column, day_start: Callable[[int], Column] = F.lit) -> Column:
         """A condition that Parquet can push down: `value` lies in one of the ranges of days."""
-        inside = ((value >= day_start(first)) & (value < day_start(last + 1)) for first, last in self.day_ranges)
+
+        def from_day(day: float) -> Column:
+            return value >= day_start(int(day)) if math.isfinite(day) else F.lit(day < 0)
+
+        inside = (from_day(first) & ~from_day(last + 1) for first, last in self.day_ranges)
         return reduce(operator.or_, inside, F.lit(False))
 
     def narrow(self, rows: DataFrame, stamp: str = STAMP) -> DataFrame:
-        """The rows whose stamp lies in a block of the scope."""
-        return (
-            rows.where(self.covers(F.col(stamp), lambda day: F.timestamp_micros(F.lit(day * micros(DAY)))))
-            .withColumn(BLOCK, floor_time(stamp, self.span))
-            .join(self.blocks.select(ZONE, BLOCK), [ZONE, BLOCK], "left_semi")
-            .select(rows.columns)
-        )
-
-
-def _enclosing_ranges(days: list[int]) -> tuple[tuple[int, int], ...]:
-    """A few inclusive ranges that hold all the sorted days and leave out the widest gaps."""
-    gaps = [(before, after) for before, after in zip(days, days[1:]) if after - before > 1]
+        """The rows whose stamp lies in the scope."""
+        on_the_days = rows.where(self.covers(F.col(stamp), lambda day: F.timestamp_micros(F.lit(day * micros(DAY)))))
+        return self._members(on_the_days, stamp).select(rows.columns)
+
+    def _members(self, rows: DataFrame, stamp: str) -> DataFrame:
+        keyed = rows.withColumn(BLOCK, floor_time(stamp, self.span))
+        return keyed.join(self.blocks.select(ZONE, BLOCK), [ZONE, BLOCK], "left_semi")
+
+
+class _Periods(Scope):
+    """A scope of one range of days per zone, which may be endless on either side."""
+
+    def _members(self, rows: DataFrame, stamp: str) -> DataFrame:
+        periods = self.blocks.select(F.col(ZONE).alias("_zone"), _FIRST_DAY, _LAST_DAY)
+        inside = bucket_number(stamp, DAY).between(F.col(_FIRST_DAY), F.col(_LAST_DAY))
+        return rows.join(periods, (F.col(ZONE) == F.col("_zone")) & inside, "left_semi")
+
+
+def sizes_around(touched: DataFrame, read_sizes: Callable[[Scope], DataFrame], reach: Mapping[str, int]) -> DataFrame:
+    """The block sizes that a change needs: those of the touched zones, from a day before it to a day after it.
+
+    `reach` says how many rows of each size column are needed on either side. Only where those days have
+    fewer is that side of that zone read to its end, which for the newest rows is right there.
+    """
+    first, last = F.min(BLOCK), F.max(BLOCK)
+    days = [(bucket_number(first, DAY) - 1).alias(_FIRST_DAY), (bucket_number(last, DAY) + 1).alias(_LAST_DAY)]
+    near = _Periods(*_with_day_ranges(touched.groupBy(ZONE).agg(first.alias("_first"), last.alias("_last"), *days)))
+
+    def bound(name: str, beyond: Column, endless: float) -> Column:
+        suffices = reduce(operator.and_, (F.sum(F.when(beyond, F.col(size))) >= rows for size, rows in reach.items()))
+        return F.when(suffices, F.max(name)).otherwise(endless).alias(name)
+
+    widened = near.blocks.unionByName(read_sizes(near).join(near.blocks, ZONE), allowMissingColumns=True)
+    widened = widened.groupBy(ZONE).agg(
+        bound(_FIRST_DAY, F.col(BLOCK) < F.col("_first"), -math.inf),
+        bound(_LAST_DAY, F.col(BLOCK) > F.col("_last"), math.inf),
+    )
+    return read_sizes(_Periods(*_with_day_ranges(widened)))
+
+
+def _with_day_ranges(listed: DataFrame) -> tuple[DataFrame, tuple[tuple[float, float], ...]]:
+    """Compute a list with first and last days once. Also returns a few ranges that enclose all its days."""
+    days = listed.limit(MAX_BROADCAST_BLOCKS + 1).toArrow()
+    if days.num_rows <= MAX_BROADCAST_BLOCKS:
+        listed = F.broadcast(listed.sparkSession.createDataFrame(days))
+    else:
+        listed = materialize(listed)
+        days = listed.groupBy(_FIRST_DAY).agg(F.max(_LAST_DAY).alias(_LAST_DAY)).toArrow()
+    return listed, _enclosing_ranges(zip(days[_FIRST_DAY].to_pylist(), days[_LAST_DAY].to_pylist()))
+
+
+def _enclosing_ranges(ranges: Iterable[tuple[float, float]]) -> tuple[tuple[float, float], ...]:
+    """A few inclusive ranges that hold all the given ones and leave out the widest gaps."""
+    distinct = set(ranges)
+    firsts, lasts = sorted(first for first, _ in distinct), sorted(last for _, last in distinct)
+    gaps = [(before, after) for before, after in zip(lasts, firsts[1:]) if after - before > 1]
     widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_DAY_RANGES - 1])
-    firsts = days[:1] + [after for _, after in widest]
-    lasts = [before for before, _ in widest] + days[-1:]
-    return tuple(zip(firsts, lasts))
+    return tuple(zip(firsts[:1] + [after for _, after in widest], [before for before, _ in widest] + lasts[-1:]))

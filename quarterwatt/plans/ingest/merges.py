@@ -10,18 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwatt.cluster import run_together
-from quarterwatt.columns import DATASET, PRICE, ROW_ID, STAMP, ZONE
-from quarterwatt.features.histories import delivered_dam, series_of
-from quarterwatt.functions.numbers import finite
-from quarterwatt.operators.versions import current_prices
+from quarterwatt.columns import DATASET, PRICE, PRICE_DATASETS, STAMP, ZONE
+from quarterwatt.features.histories import delivered_dam, incoming_prices, series_of
+from quarterwatt.operators.versions import current_prices, overlay
+from quarterwatt.sources.deliveries import parse_price_deliveries, read_deliveries
 from quarterwatt.sources.polls import last_published, parse_polls, read_polls
-from quarterwatt.sources.tables import ACTUALS, DAM_HISTORY, DAM_LATEST, FORECASTS, read_tables
-from quarterwatt.storage.histories import CHANGE, feed_quarantine, merge_prices, open_price_history
+from quarterwatt.sources.tables import ACTUALS, DAM_HISTORY, DAM_LATEST, FORECASTS, read_table, read_tables
+from quarterwatt.storage.histories import (
+    CHANGE,
+    delivered_history,
+    delivery_quarantine,
+    feed_quarantine,
+    merge_prices,
+    open_price_history,
+    price_history,
+    quarantine_unusable_prices,
+    store_parsed,
+)
 from quarterwatt.storage.keyed_table import KeyedTable
 from quarterwatt.storage.workspace import JobFolder, materialize
 
-_REJECTED_ROWS = "row_id bigint, zone_id bigint, datetime_utc timestamp, price_eur_mwh double, reason string"
-
 
 def dam_latest_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the newest day-ahead deliveries, and say of every row whether it was inserted, updated or kept.
@@ -30,12 +38,10 @@ def dam_latest_merge(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     folder = JobFolder.open(spark, "dam_latest_merge", output_dir)
     stored, latest = read_tables(spark, data_dir, DAM_HISTORY, DAM_LATEST)
-    quarantine = KeyedTable(spark, folder / "quarantine", _REJECTED_ROWS, [ROW_ID], precedence=ROW_ID, time=None)
-    reason = F.when(F.isnull(STAMP), "no stamp").when(F.isnull(finite(PRICE)), "no price")
     history, _ = run_together(
         spark,
         lambda: open_price_history(folder, "dam", current_prices(stored)),
-        lambda: quarantine.upsert(latest.withColumn("reason", reason).where(F.isnotnull("reason"))),
+        lambda: quarantine_unusable_prices(folder, latest),
     )
     return merge_prices(history, delivered_dam(latest)).select(ZONE, STAMP, PRICE, CHANGE)
 
@@ -65,3 +71,34 @@ def feed_history_upsert(spark: SparkSession, data_dir: str, output_dir: str | No
         *(partial(merge, dataset, history) for dataset, history in zip(stored, histories)),
     )
     return forecasts.unionByName(actuals)
+
+
+def load_histories(folder: JobFolder, data_dir: str, csv_dir: str | None = None) -> dict[str, KeyedTable]:
+    """Bring the job's `forecast`, `actual` and `dam` histories up to date from files, the feed and `dam_latest`.
+
+    Prices from the last two are remembered in a table of their own and overrule those of files, even of
+    files that are read again in a later run. Whatever cannot be read is quarantined with a reason.
+    """
+    spark, delivered = folder.spark, delivered_history(folder)
+    schema = "zone_id bigint, dataset string, datetime_utc timestamp, price_eur_mwh double"
+    revisions = KeyedTable(spark, folder / "revisions", schema, [ZONE, DATASET, STAMP])
+    lines = parse_price_deliveries(read_deliveries(spark, data_dir, csv_dir))
+    dam_latest = read_table(spark, data_dir, DAM_LATEST)
+    records = materialize(parse_polls(read_polls(spark, data_dir, "forecast", "actual")))
+    run_together(
+        spark,
+        lambda: store_parsed(lines, delivered, delivery_quarantine(folder)),
+        lambda: revisions.upsert(incoming_prices(records, dam_latest)),
+        lambda: feed_quarantine(folder, "feed_quarantine").upsert(records.where(F.isnotnull("reason"))),
+        lambda: quarantine_unusable_prices(folder, dam_latest, "dam_quarantine"),
+    )
+
+    def merge(dataset: str) -> KeyedTable:
+        prices = overlay(series_of(delivered.read(), dataset), series_of(revisions.read(), dataset))
+        history = price_history(spark, folder / dataset)
+        if not history.exists():
+            return open_price_history(folder, dataset, prices)
+        merge_prices(history, materialize(prices))
+        return history
+
+    return dict(zip(PRICE_DATASETS, run_together(spark, *(partial(merge, dataset) for dataset in PRICE_DATASETS))))

@@ -6,8 +6,8 @@ from quarterwatt.cluster import run_together
 from quarterwatt.columns import ACTUAL_PRICE, DAM_PRICE, PRICE, STAMP, ZONE
 from quarterwatt.features.histories import merged_dam
 from quarterwatt.features.quarter_hour import AHEAD_FEATURES, FORECAST_MEAN, ahead_examples, means_ahead
-from quarterwatt.models.boosting import fit_boosted
-from quarterwatt.models.forest import fit_forest
+from quarterwatt.models.boosting import BoostingSettings, fit_boosted, refit_boosted
+from quarterwatt.models.forest import ForestSettings, fit_forest
 from quarterwatt.operators.metrics import overall_errors
 from quarterwatt.operators.splits import TEST, TRAIN, VALIDATION, Shares, part, split_in_time
 from quarterwatt.operators.timeline import Timeline
@@ -20,20 +20,27 @@ from quarterwatt.storage.workspace import JobFolder, materialize
 _SHARES = Shares(train_end=0.7, validation_end=0.8)
 
 
-def submission_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def submission_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    boosting: BoostingSettings = BoostingSettings(),
+    bagging: ForestSettings = ForestSettings(),
+) -> DataFrame:
     """Predict the quarter-hour after each zone's newest forecasts, and write the single file `submission.csv`.
 
-    A forest and boosted trees both learn from the older 80% of every zone, the boosted trees using
-    the last eighth of that to stop early. Whichever does better on the rest makes the prediction;
-    a tie goes to the forest. A rerun replaces the file, and no mail is sent.
+    A forest and boosted trees both learn from the older 80% of every zone. The number of boosting
+    rounds is found first, by holding out the last eighth of that. Whichever model does better on the
+    rest makes the prediction; a tie goes to the forest. A rerun replaces the file, and no mail is sent.
     """
     folder = JobFolder.open(spark, "submission_export", output_dir)
     examples, timeline = _examples(spark, data_dir)
     labelled = split_in_time(examples.dropna(subset=[ACTUAL_PRICE]), timeline, _SHARES, store=True)
+    older = part(labelled, TRAIN, VALIDATION)
     forest, boosted = run_together(
         spark,
-        lambda: fit_forest(part(labelled, TRAIN, VALIDATION), AHEAD_FEATURES),
-        lambda: fit_boosted(labelled, AHEAD_FEATURES),
+        lambda: fit_forest(older, AHEAD_FEATURES, bagging),
+        lambda: refit_boosted(fit_boosted(labelled, AHEAD_FEATURES, boosting), older, boosting),
     )
     models, test = {"forest": forest, "boosted": boosted}, part(labelled, TEST)
     errors = {name: overall_errors(model.predict(test), ACTUAL_PRICE)["mae"] for name, model in models.items()}

@@ -1,25 +1,24 @@
 """Building, refreshing and exporting the minute training table."""
 
-import json
-from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwatt.cluster import run_together
 from quarterwatt.columns import DATASET, PRICE_DATASETS, STAMP, ZONE
-from quarterwatt.features.histories import Histories, delivered_dam, series_of
-from quarterwatt.features.minute import MINUTE_COLUMNS, MINUTE_FEATURES, minute_schema, minute_training_rows
-from quarterwatt.features.refresh import refreshed_minute_rows
-from quarterwatt.functions.numbers import all_present
+from quarterwatt.features.histories import Histories, incoming_prices, series_of
+from quarterwatt.features.minute import MINUTE_COLUMNS, MINUTE_FEATURES, minute_training_rows
+from quarterwatt.features.refresh import MinuteStore
 from quarterwatt.operators.splits import SPLIT, THREE_WAY, split_in_time
+from quarterwatt.operators.versions import current_prices
 from quarterwatt.sources.deliveries import MISSING_COLUMN, parse_price_deliveries, read_deliveries
-from quarterwatt.sources.polls import last_published, parse_polls, read_polls
+from quarterwatt.sources.polls import parse_polls, read_polls
 from quarterwatt.sources.tables import DAM_LATEST, PRICE_HISTORIES, read_tables
 from quarterwatt.storage import files
-from quarterwatt.storage.histories import delivered_history, delivery_quarantine, store_parsed
-from quarterwatt.storage.keyed_table import KeyedTable
+from quarterwatt.storage.histories import delivered_history, delivery_quarantine, open_price_history, store_parsed
 from quarterwatt.storage.workspace import JobFolder, materialize
+from quarterwatt.validation import InputError
 
 
 def minute_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,27 +57,34 @@ def csv_to_minute_features(
 def minute_feature_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored minute training table up to date with the feed and the newest day-ahead prices.
 
-    The table is built from the stored histories if it does not exist yet. After that, only the
-    hours that the incoming prices affect are recomputed and upserted.
+    The first run copies the histories into the job's folder and builds the table from them. Every run
+    merges the incoming prices into those copies, so deliveries add up, and recomputes only the hours
+    that changed prices affect.
     """
     folder = JobFolder.open(spark, "minute_feature_refresh", output_dir)
     *stored, dam_latest = read_tables(spark, data_dir, *PRICE_HISTORIES, DAM_LATEST)
-    table = KeyedTable(spark, folder / "features", minute_schema(MINUTE_COLUMNS), [ZONE, STAMP])
+    records = parse_polls(read_polls(spark, data_dir, "forecast", "actual"))
+    incoming, *histories = run_together(
+        spark,
+        lambda: materialize(incoming_prices(records, dam_latest)),
+        *(partial(open_price_history, folder, *each) for each in zip(PRICE_DATASETS, map(current_prices, stored))),
+    )
+    store = MinuteStore.open(folder, dict(zip(PRICE_DATASETS, histories)))
+    store.merge(incoming)
+    return store.features.read()
 
-    def build_if_new() -> None:
-        if not table.exists():
-            table.upsert(minute_training_rows(Histories.from_tables(*stored)))
 
-    def find_affected_rows() -> DataFrame:
-        records = parse_polls(read_polls(spark, data_dir, "forecast", "actual"))
-        published = last_published(records.where(F.isnull("reason")))
-        prices = materialize(published.unionByName(delivered_dam(dam_latest).withColumn(DATASET, F.lit("dam"))))
-        incoming = {dataset: series_of(prices, dataset) for dataset in PRICE_DATASETS}
-        return refreshed_minute_rows(dict(zip(PRICE_DATASETS, stored)), incoming)
+def single_market_training_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """From one market's price tables, which need only a stamp and a price, to its stored and split minute table.
 
-    _, affected = run_together(spark, build_if_new, find_affected_rows)
-    table.upsert(affected, deleted=~all_present(MINUTE_COLUMNS))
-    return table.read()
+    Rows are split 70/15/15 in time. Tables of several zones are refused, since the result does not name the zone.
+    """
+    folder = JobFolder.open(spark, "single_market_training_table", output_dir)
+    histories = Histories.read(spark, data_dir)
+    if histories.forecast.agg(F.min(ZONE) < F.max(ZONE)).first()[0]:
+        raise InputError("The forecasts are of several zones; use minute_feature_table or assemble_features")
+    rows = split_in_time(minute_training_rows(histories), histories.timeline, THREE_WAY, store=True)
+    return folder.save(rows.select(*MINUTE_COLUMNS, SPLIT).drop(ZONE), "features")
 
 
 def assemble_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -96,5 +102,5 @@ def assemble_features(spark: SparkSession, data_dir: str, output_dir: str | None
         MINUTE_FEATURES.array().alias("features", metadata=MINUTE_FEATURES.metadata()),
         SPLIT,
     )
-    files.write_bytes(spark, folder.result("features.json"), json.dumps(asdict(MINUTE_FEATURES)).encode())
+    files.write_bytes(spark, folder.result("features.json"), MINUTE_FEATURES.to_json().encode())
     return folder.save(examples, "examples", partition_by=SPLIT)

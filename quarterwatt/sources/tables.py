@@ -1,4 +1,8 @@
-"""The stored input tables: one Parquet file or folder each, named `<table>.parquet`."""
+"""The stored input tables: one Parquet file or folder each, named `<table>.parquet`.
+
+A price history may instead be the upserted table that an ingest job keeps, so such a job's folder serves as
+the input of the others. The price tables of a single market need no `zone_id` and no `row_id`.
+"""
 
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
@@ -7,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwatt.cluster import run_together
-from quarterwatt.columns import DATASET, PRICE, ROW_ID, STAMP, TABLE_NAME, WEATHER_MEASURES, ZONE
+from quarterwatt.columns import DATASET, PRICE, PRICE_DATASETS, ROW_ID, STAMP, TABLE_NAME, WEATHER_MEASURES, ZONE
 from quarterwatt.storage import files
+from quarterwatt.storage.histories import CHANGE, price_history
 from quarterwatt.validation import InputError, require_columns
 
 FORECASTS = "imbalance_forecast"
@@ -22,6 +27,7 @@ REQUESTS = "prediction_requests"
 NETWORK_WEIGHTS = "network_weights"
 
 PRICE_HISTORIES = (FORECASTS, ACTUALS, DAM_HISTORY)
+_UPSERTED_AS = dict(zip(PRICE_HISTORIES, PRICE_DATASETS))
 
 REQUIRED_COLUMNS = {
     **dict.fromkeys([*PRICE_HISTORIES, DAM_LATEST], (ROW_ID, ZONE, STAMP, PRICE)),
@@ -40,11 +46,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Open the named tables. Fails on a missing column, or with the names of all missing tables."""
-    paths = [table_path(data_dir, name) for name in names]
-    missing = [path for path in paths if not files.exists(spark, path)]
+    tables = run_together(spark, *(partial(_open, spark, data_dir, name) for name in names))
+    missing = [table_path(data_dir, name) for name, table in zip(names, tables) if table is None]
     if missing:
         raise InputError(f"Missing input tables: {', '.join(missing)}")
-    tables = run_together(spark, *(partial(spark.read.parquet, path) for path in paths))
     for name, table in zip(names, tables):
         require_columns(table, REQUIRED_COLUMNS[name], name)
     return tables
@@ -62,3 +67,21 @@ def for_each_table(
     tables = read_tables(spark, data_dir, *names)
     results = (step(table).select(F.lit(name).alias(TABLE_NAME), "*") for name, table in zip(names, tables))
     return reduce(DataFrame.unionByName, results)
+
+
+def _open(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    if files.exists(spark, table_path(data_dir, name)):
+        table = spark.read.parquet(table_path(data_dir, name))
+        is_single_market = PRICE in REQUIRED_COLUMNS[name] and ZONE not in table.columns
+        return _as_one_zone(table, name) if is_single_market else table
+    if name in _UPSERTED_AS and (history := price_history(spark, f"{data_dir}/{_UPSERTED_AS[name]}")).exists():
+        return history.read().select(F.lit(0).cast("long").alias(ROW_ID), "*").drop(CHANGE)
+    return None
+
+
+def _as_one_zone(table: DataFrame, name: str) -> DataFrame:
+    """Zone 0. Without load numbers, a hash picks among the prices of a repeated stamp, the same in every run."""
+    require_columns(table, (STAMP, PRICE), name)
+    # The optimizer would fold a literal zone out of join conditions and leave nested loops.
+    zone = F.xxhash64(STAMP) % 1
+    return table.withColumns({ZONE: zone} | ({} if ROW_ID in table.columns else {ROW_ID: F.xxhash64(STAMP, PRICE)}))

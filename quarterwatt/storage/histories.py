@@ -1,11 +1,12 @@
 """The upserted price histories, and the quarantines for input that could not go into them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwatt.cluster import cached, run_together
-from quarterwatt.columns import DATASET, PRICE, STAMP, ZONE
+from quarterwatt.columns import DATASET, PRICE, ROW_ID, STAMP, ZONE
 from quarterwatt.functions.clock import STORED_FIELDS, calendar
+from quarterwatt.functions.numbers import finite
 from quarterwatt.operators.incremental import Scope, blocks_of
 from quarterwatt.operators.versions import overlay
 from quarterwatt.storage.keyed_table import KeyedTable
@@ -23,17 +24,25 @@ def delivered_history(folder: JobFolder) -> KeyedTable:
 
 def delivery_quarantine(folder: JobFolder) -> KeyedTable:
     """Rejected files, whose `line_no` is null, and dropped lines."""
-    return _quarantine(folder, "file_id", "line_no")
+    return _quarantine(folder, "quarantine", "file_id", "line_no")
 
 
-def feed_quarantine(folder: JobFolder) -> KeyedTable:
+def feed_quarantine(folder: JobFolder, name: str = "quarantine") -> KeyedTable:
     """Unreadable polls, whose `position` is null, and unreadable records."""
-    return _quarantine(folder, "poll_id", "position")
+    return _quarantine(folder, name, "poll_id", "position")
 
 
-def _quarantine(folder: JobFolder, source_id: str, place: str) -> KeyedTable:
+def quarantine_unusable_prices(folder: JobFolder, table: DataFrame, name: str = "quarantine") -> None:
+    """Set aside the rows of a price table that have no stamp or no finite price."""
+    schema = "row_id bigint, zone_id bigint, datetime_utc timestamp, price_eur_mwh double, reason string"
+    reason = F.when(F.isnull(STAMP), "no stamp").when(F.isnull(finite(PRICE)), "no price")
+    quarantine = KeyedTable(folder.spark, folder / name, schema, [ROW_ID], precedence=ROW_ID, time=None)
+    quarantine.upsert(table.withColumn("reason", reason).where(F.isnotnull("reason")))
+
+
+def _quarantine(folder: JobFolder, name: str, source_id: str, place: str) -> KeyedTable:
     schema = f"{source_id} bigint, {place} int, zone_id bigint, dataset string, reason string, detail string"
-    return KeyedTable(folder.spark, folder / "quarantine", schema, [source_id, place], precedence=source_id, time=None)
+    return KeyedTable(folder.spark, folder / name, schema, [source_id, place], precedence=source_id, time=None)
 
 
 def store_parsed(parsed: DataFrame, history: KeyedTable, quarantine: KeyedTable) -> None:
@@ -46,25 +55,37 @@ def store_parsed(parsed: DataFrame, history: KeyedTable, quarantine: KeyedTable)
         )
 
 
-def open_price_history(folder: JobFolder, name: str, initial: DataFrame) -> KeyedTable:
-    """One price series in the stored layout. It starts as the clean series `initial` if it is new."""
+def price_history(spark: SparkSession, path: str) -> KeyedTable:
+    """One price series in the stored layout. The last write of a stamp wins."""
     schema = (
         "zone_id bigint, datetime_utc timestamp, date_utc date, hour_utc int, minute_utc int, second_utc int, "
         "price_eur_mwh double, change string"
     )
-    history = KeyedTable(folder.spark, folder / name, schema, [ZONE, STAMP])
+    return KeyedTable(spark, path, schema, [ZONE, STAMP])
+
+
+def open_price_history(folder: JobFolder, name: str, initial: DataFrame) -> KeyedTable:
+    """A `price_history` of the job. It starts as the clean series `initial` if it is new."""
+    history = price_history(folder.spark, folder / name)
     if not history.exists():
-        history.upsert(initial.withColumns(calendar(STAMP, *STORED_FIELDS) | {CHANGE: F.lit(KEPT)}))
+        write_prices(history, initial.withColumn(CHANGE, F.lit(KEPT)))
     return history
 
 
-def merge_prices(history: KeyedTable, incoming: DataFrame) -> DataFrame:
-    """Upsert a stored series of known prices, and return the history with what this call did to each row.
+def write_prices(history: KeyedTable, changes: DataFrame) -> DataFrame:
+    """Upsert prices with their `change`, adding the stored date and clock fields."""
+    return history.upsert(changes.withColumns(calendar(STAMP, *STORED_FIELDS)))
+
 
-    Only the hours that have incoming prices are compared, and only real changes are written.
-    """
+def price_changes(history: KeyedTable, incoming: DataFrame) -> DataFrame:
+    """The rows of a stored series that would insert or update a price. Only their hours are read for that."""
     stored = history.read(Scope.of(blocks_of(incoming))).select(ZONE, STAMP, F.struct(PRICE).alias("_stored"))
     change = F.when(F.isnull("_stored"), INSERTED).when(~F.col("_stored")[PRICE].eqNullSafe(F.col(PRICE)), UPDATED)
-    changes = incoming.join(stored, [ZONE, STAMP], "left").withColumn(CHANGE, change).where(F.isnotnull(CHANGE))
+    compared = incoming.join(stored, [ZONE, STAMP], "left").withColumn(CHANGE, change)
+    return compared.where(F.isnotnull(CHANGE)).drop("_stored")
+
+
+def merge_prices(history: KeyedTable, incoming: DataFrame) -> DataFrame:
+    """Write the real changes in a stored series, and return the history with what this call did to each row."""
     before = history.read().withColumn(CHANGE, F.lit(KEPT))
-    return overlay(before, history.upsert(changes.withColumns(calendar(STAMP, *STORED_FIELDS))))
+    return overlay(before, write_prices(history, price_changes(history, incoming)))

@@ -55,6 +55,10 @@ class KeyedTable:
         """Whether any write has completed."""
         return bool(self._live_writes())
 
+    def version(self) -> int:
+        """A number that rises with every completed write; 0 before the first."""
+        return max((write.number for write in self._live_writes()), default=0)
+
     def read(self, scope: Scope | None = None) -> DataFrame:
         """The current rows, or those within a scope. Later writes do not change the returned frame."""
         writes = self._live_writes()
@@ -67,18 +71,15 @@ class KeyedTable:
 
         Without a `precedence`, the rows must not repeat a key.
         """
-        flag = F.lit(False) if deleted is None else deleted
-        rows = rows.select(*StructType.fromDDL(self.schema).names, flag.alias(_DELETED))
-        if self.precedence is not None:
-            rows = winning_rows(rows, self.keys, self.precedence)
-        rows = rows.withColumn(_DAY, (bucket_number(self.time, DAY) if self.time else F.lit(0)).cast("int"))
         number = self._next_number()
-        write = _Write(number, since=number)
-        rows.sortWithinPartitions(_DAY).write.parquet(self._folder(write))
-        self._mark_complete(write)
+        written = self._write(rows, F.lit(False) if deleted is None else deleted, _Write(number, since=number))
         if len(self._live_writes()) > self.max_folders:
             self.compact()
-        return _visible(self._scan(write))
+        return written
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make these rows the whole table, and return them as written. Readers see the old rows or the new."""
+        return self._write(rows, F.lit(False), _Write(self._next_number(), since=1))
 
     def compact(self) -> None:
         """Rewrite the folders as one that is partitioned by day.
@@ -99,10 +100,18 @@ class KeyedTable:
 
     def obsolete_folders(self) -> list[str]:
         """Folders that were compacted or abandoned. They can go once no running reader uses them."""
-        live = self._live_writes()
-        newest = live[-1].number if live else 0
+        live, newest = self._live_writes(), self.version()
         return [self._folder(write) for write in self._all_writes() if write.number < newest and write not in live]
 
+    def _write(self, rows: DataFrame, deleted: Column, write: _Write) -> DataFrame:
+        rows = rows.select(*StructType.fromDDL(self.schema).names, deleted.alias(_DELETED))
+        if self.precedence is not None:
+            rows = winning_rows(rows, self.keys, self.precedence)
+        rows = rows.withColumn(_DAY, (bucket_number(self.time, DAY) if self.time else F.lit(0)).cast("int"))
+        rows.sortWithinPartitions(_DAY).write.parquet(self._folder(write))
+        self._mark_complete(write)
+        return _visible(self._scan(write))
+
     def _folder(self, write: _Write) -> str:
         return f"{self.path}/{write.number:08d}-since-{write.since:08d}"
 

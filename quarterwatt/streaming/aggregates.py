@@ -15,6 +15,7 @@ from quarterwatt.operators.versions import current_prices, stamped_rows, winning
 from quarterwatt.sources.tables import ACTUALS, FORECASTS, read_table
 from quarterwatt.storage.keyed_table import KeyedTable
 from quarterwatt.storage.workspace import JobFolder
+from quarterwatt.streaming.history import in_time_order
 from quarterwatt.streaming.landing import arrivals, process_available
 
 _LATEST = "zone_id bigint, datetime_utc timestamp, row_id bigint, current_price double"
@@ -73,10 +74,10 @@ def stream_error_monitor(
     """Keep each zone's daily error of the stored forecasts current as settled prices arrive and are revised.
 
     Error totals are kept per settled price, where a revision replaces them; the days that a batch
-    touches are then summed anew from these.
+    touches are then summed anew from these. The forecasts are cleaned and ordered once, at the start.
     """
     folder = JobFolder.open(spark, "stream_error_monitor", output_dir)
-    forecasts = read_table(spark, data_dir, FORECASTS)
+    forecasts = in_time_order(current_prices(read_table(spark, data_dir, FORECASTS)))
     quarters = KeyedTable(spark, folder / "quarter_errors", _QUARTER_ERRORS, [ZONE, STAMP], ROW_ID)
     days = KeyedTable(spark, folder / "daily_errors", _DAILY_ERRORS, [ZONE, "target_date"], time=None)
 
@@ -87,7 +88,7 @@ def stream_error_monitor(
                 lambda: Scope.of(blocks_of(settled, shift_time(STAMP, -QUARTER_HOUR))),
                 lambda: Scope.of(blocks_of(settled, span=DAY), DAY),
             )
-            errors = forecast_errors(current_prices(before.narrow(forecasts)), settled.drop(ROW_ID))
+            errors = forecast_errors(before.narrow(forecasts), settled.drop(ROW_ID))
             totals = errors.groupBy(ZONE, F.col(TARGET_STAMP).alias(STAMP)).agg(*error_totals())
             quarters.upsert(settled.join(totals, [ZONE, STAMP], "left"))
             per_day = quarters.read(same_day).groupBy(ZONE, utc_date(STAMP).alias("target_date"))

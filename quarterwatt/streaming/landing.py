@@ -1,7 +1,7 @@
-"""Landing folders: reading them as streams, and filling them from a stored table for a backfill."""
+"""Where streams come from: landing folders, the live feed, or a stored table replayed for a backfill."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -9,9 +9,11 @@ from pyspark.sql.types import StructType
 from quarterwatt.cluster import task_count
 from quarterwatt.sources.deliveries import ANY_FILE_AGE, DELIVERY_SCHEMA
 from quarterwatt.sources.polls import POLL_SCHEMA
+from quarterwatt.sources.rest import FEED_FORMAT, register_feed_source
 from quarterwatt.sources.tables import ACTUALS, DELIVERIES, FORECASTS, POLLS, read_table, table_path
 from quarterwatt.storage import files
 from quarterwatt.storage.workspace import JobFolder
+from quarterwatt.validation import require_columns
 
 REPLAY_BATCHES_SETTING = "spark.quarterwatt.replayBatches"
 FILES_PER_BATCH_SETTING = "spark.quarterwatt.filesPerBatch"
@@ -35,21 +37,36 @@ def arrivals(folder: JobFolder, data_dir: str, table: str, landing_dir: str | No
     if landing_dir:
         path = f"{landing_dir}/{table}"
     else:
-        path, files_per_replay_batch = _replay(folder, data_dir, table)
+        path, files_per_replay_batch = _replay(folder, data_dir, table, StructType.fromDDL(SCHEMAS[table]).names)
         files_per_batch = min(files_per_batch, files_per_replay_batch)
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
     return reader.schema(SCHEMAS[table]).parquet(path)
 
 
+def feed_calls(folder: JobFolder, data_dir: str, dataset: str, options: Mapping[str, object] | None) -> DataFrame:
+    """A stream of calls for one dataset, made with the `price_feed` options. Without any, `feed_polls` is replayed."""
+    if not options:
+        columns = [*StructType.fromDDL(POLL_SCHEMA).names, "polled_at"]
+        recording, files_per_batch = _replay(folder, data_dir, POLLS, columns)
+        options = {"transport": "replay", "recording": recording, "files_per_batch": files_per_batch}
+    register_feed_source(folder.spark)
+    return folder.spark.readStream.format(FEED_FORMAT).options(**options).option("dataset", dataset).load()
+
+
 def process_available(
-    stream: DataFrame, folder: JobFolder, apply_batch: Callable[[DataFrame, int], object], output_mode: str = "append"
+    stream: DataFrame,
+    folder: JobFolder,
+    apply_batch: Callable[[DataFrame, int], object],
+    output_mode: str = "append",
+    from_feed: bool = False,
 ) -> None:
     """Hand every batch that the job's checkpoint has not seen to `apply_batch`, then stop.
 
-    If the session sets a trigger interval, keep waiting for more until the query is stopped.
+    If the session sets a trigger interval, keep waiting for more until the query is stopped. Spark would
+    read all that the feed has available as one batch, so such a stream runs until it falls idle instead.
     """
     interval = folder.spark.conf.get(TRIGGER_INTERVAL_SETTING, None)
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    trigger = {"processingTime": interval or "0 seconds"} if interval or from_feed else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(apply_batch)
@@ -58,22 +75,25 @@ def process_available(
         .start()
     )
     try:
-        query.awaitTermination()
+        if from_feed and not interval:
+            query.processAllAvailable()
+        else:
+            query.awaitTermination()
     finally:
         query.stop()
 
 
-def _replay(folder: JobFolder, data_dir: str, table: str) -> tuple[str, int]:
+def _replay(folder: JobFolder, data_dir: str, table: str, columns: Sequence[str]) -> tuple[str, int]:
     """Lay a stored table out as files of consecutive loads, once per job folder. Also returns a batch's share."""
     spark = folder.spark
     batches = int(spark.conf.get(REPLAY_BATCHES_SETTING, "3"))
 
     def lay_out(path: str) -> None:
-        columns = StructType.fromDDL(SCHEMAS[table]).names
+        rows = read_table(spark, data_dir, table)
+        require_columns(rows, columns, table)
         batch_bytes = files.size_in_bytes(spark, table_path(data_dir, table)) // batches
         file_count = batches * task_count(spark, batch_bytes, _SMALLEST_FILE, _LARGEST_FILE)
-        rows = read_table(spark, data_dir, table).select(columns)
-        rows.repartitionByRange(file_count, columns[0]).write.parquet(path)
+        rows.select(*columns).repartitionByRange(file_count, columns[0]).write.parquet(path)
 
     path = folder.once(f"replay_of_{table}", lay_out)
     file_count = sum(name.endswith(".parquet") for name in files.list_names(spark, path))

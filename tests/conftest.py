@@ -9,8 +9,10 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from quarterwatt.operators.timeline import SERIES_LIMIT_SETTING
+from quarterwatt.plans.serving.boosted import train_and_save
 from quarterwatt.session import build_session
 from tests.market import write_awkward_market
+from tests.quick_models import QUICK_BOOSTING
 
 settings.register_profile(
     "spark", max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
@@ -46,6 +48,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_market(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def boosted_model_path(spark, small_dir, tmp_path_factory) -> str:
+    return train_and_save(spark, small_dir, str(tmp_path_factory.mktemp("models") / "model.npz"), QUICK_BOOSTING)
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""

@@ -16,6 +16,8 @@ def test_options_follow_the_arguments_of_the_job():
     parse = cli.build_parser().parse_args
     assert parse(["prediction_csv_sink", "tables", "--run-time", "2024-04-01T09"]).run_time == datetime(2024, 4, 1, 9)
     assert parse(["input_contract_check", "tables", "--strict"]).strict
+    settings = parse(["per_zone_backtest", "tables", "--settings", '{"max_depth": 10}']).settings
+    assert (settings.max_depth, settings.trees) == (10, 300)
 
 
 def test_a_job_runs_and_saves_its_rows(spark, small_dir, tmp_path, monkeypatch):

@@ -7,15 +7,16 @@ import pandas as pd
 import pytest
 
 from quarterwatt import jobs
-from quarterwatt.features.refresh import refreshed_minute_rows
+from quarterwatt.features.refresh import MinuteStore
 from quarterwatt.functions.clock import HOUR, MINUTE, QUARTER_HOUR
+from quarterwatt.operators.versions import current_prices
 from quarterwatt.sources.tables import PRICE_HISTORIES, read_tables
-from quarterwatt.storage.histories import delivery_quarantine, feed_quarantine
+from quarterwatt.storage.histories import delivery_quarantine, feed_quarantine, open_price_history
 from quarterwatt.storage.keyed_table import KeyedTable
 from quarterwatt.storage.workspace import JobFolder
 from tests.comparison import assert_same_rows, expected
 from tests.market import at, price_rows, write_tables
-from tests.outputs import csv_lines, last_report, last_run, values
+from tests.outputs import csv_lines, last_report, last_run, tuples, values
 
 
 def reasons(quarantine: KeyedTable) -> dict[str, int]:
@@ -61,10 +62,39 @@ def test_a_refresh_recomputes_only_the_hours_near_a_change(spark, tmp_path):
         dam_prices=price_rows(at("00:00"), 3 * HOUR, [1.0] * 6),
     )
     changes = {"forecast": at("01:50"), "actual": at("06:00"), "dam": at("10:00")}
-    schema = "zone_id long, datetime_utc timestamp, price_eur_mwh double"
-    incoming = {name: spark.createDataFrame([(1, stamp, 9.0)], schema) for name, stamp in changes.items()}
-    stored = dict(zip(changes, read_tables(spark, data_dir, *PRICE_HISTORIES)))
-    assert set(values(refreshed_minute_rows(stored, incoming), "hour")) == {1, 2, 5, 10, 11, 12}
+    schema = "zone_id long, dataset string, datetime_utc timestamp, price_eur_mwh double"
+    incoming = spark.createDataFrame([(1, name, stamp, 9.0) for name, stamp in changes.items()], schema)
+    folder, tables = JobFolder.open(spark, "refresh", str(tmp_path)), read_tables(spark, data_dir, *PRICE_HISTORIES)
+    histories = {name: open_price_history(folder, name, current_prices(table)) for name, table in zip(changes, tables)}
+    store = MinuteStore.open(folder, histories)
+    assert set(values(store.merge(incoming), "hour")) == {1, 2, 5, 10, 11, 12}
+    assert store.merge(incoming).isEmpty()
+
+
+def test_two_different_deliveries_in_a_row_equal_a_full_rebuild(spark, tmp_path):
+    forecasts = price_rows(at("00:00"), MINUTE, [float(minute % 7) for minute in range(180)])
+    others = {
+        "imbalance_actual": price_rows(at("00:00"), QUARTER_HOUR, [1.0] * 14),
+        "dam_prices": price_rows(at("00:00"), HOUR, [1.0] * 3),
+    }
+    data_dir = write_tables(tmp_path / "tables", imbalance_forecast=forecasts, dam_latest=[], **others)
+    for minute in (70, 100):
+        forecasts[minute]["price_eur_mwh"] = 500.0
+        record = {"datetime": forecasts[minute]["datetime_utc"].isoformat(), "imbalanceprice": 500}
+        poll = {"poll_id": minute, "zone_id": 1, "dataset": "forecast", "payload": json.dumps({"results": [record]})}
+        write_tables(tmp_path / "tables", feed_polls=[poll])
+        refreshed = jobs.minute_feature_refresh(spark, data_dir, str(tmp_path))
+    rebuilt_dir = write_tables(tmp_path / "rebuilt", imbalance_forecast=forecasts, **others)
+    assert_same_rows(refreshed, expected("minute_feature_table", rebuilt_dir))
+
+
+def test_a_weather_measure_is_a_copy_only_if_it_varies_and_agrees_wherever_it_has_a_value(spark, tmp_path):
+    rows = price_rows(at("00:00"), QUARTER_HOUR, [None] * 6)
+    for step, row in enumerate(rows):
+        row |= {"temperature_2m": 5.0, "wind_speed_10m": 5.0, "shortwave_radiation": None if step else 0.0}
+        row |= {"precipitation": float(step), "surface_pressure": float(step) if step % 2 else None}
+    verdicts = jobs.weather_measure_check(spark, write_tables(tmp_path, weather_forecast=rows))
+    assert tuples(verdicts.dropna(subset=["copy_of"]), "measure", "copy_of") == [("surface_pressure", "precipitation")]
 
 
 def test_predictions_are_published_in_three_layouts_per_run(spark, small_dir, tmp_path):

@@ -43,6 +43,15 @@ def test_the_last_write_wins_and_earlier_reads_keep_their_rows(table, days):
     assert values(before, "version") == [5, 5]
 
 
+def test_a_replacement_hides_all_earlier_writes(table, days):
+    table.upsert(days({0: 1}))
+    table.upsert(days({1: 1}))
+    table.replace(days({1: 2, 2: 2}))
+    table.upsert(days({3: 3}))
+    assert values(table.read(), "version") == [2, 2, 3]
+    assert (table.version(), len(table.obsolete_folders())) == (4, 2)
+
+
 def test_precedence_beats_the_order_of_writes(table, days):
     table = replace(table, precedence="version")
     for versions in ({0: 5, 1: 1}, {0: 2, 1: 3}, {0: 2, 1: 3}):

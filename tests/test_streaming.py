@@ -9,13 +9,20 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from quarterwatt import jobs
+from quarterwatt.features.refresh import block_size_table
+from quarterwatt.functions.clock import DAY, bucket_number
 from quarterwatt.models.boosted_model import BoostedModel
-from quarterwatt.plans.serving.boosted import next_quarter_predictions, train_and_save
+from quarterwatt.operators.incremental import block_sizes
+from quarterwatt.plans.serving.boosted import next_quarter_predictions
 from quarterwatt.storage.keyed_table import KeyedTable
+from quarterwatt.storage.workspace import JobFolder
+from quarterwatt.streaming.history import absorb_forecasts, loaded_prices
 from quarterwatt.streaming.landing import FILES_PER_BATCH_SETTING, TRIGGER_INTERVAL_SETTING
 from tests.comparison import assert_same_rows, expected
+from tests.outputs import values
 
 STREAMED_TABLES = ("imbalance_forecast", "imbalance_actual", "feed_polls")
 RESULT_TABLES = {
@@ -75,12 +82,54 @@ def test_disorder_and_restarts_do_not_change_the_result(awkward_dir, run_with_mi
     assert_same_rows(run_with_mishaps(getattr(jobs, name), RESULT_TABLES[name]), expected(name, awkward_dir))
 
 
-def test_streamed_predictions_equal_those_of_a_batch_run(spark, small_dir, awkward_dir, tmp_path, run_with_mishaps):
-    model_path = train_and_save(spark, small_dir, str(tmp_path / "model.npz"))
+def test_streamed_predictions_equal_a_batch_run(spark, awkward_dir, tmp_path, run_with_mishaps, boosted_model_path):
     rows = spark.createDataFrame(expected("streamed_minute_inputs", awkward_dir))
-    wanted = next_quarter_predictions(BoostedModel.load(spark, model_path), rows).drop("price_change_pct")
+    wanted = next_quarter_predictions(BoostedModel.load(spark, boosted_model_path), rows).drop("price_change_pct")
     assert wanted.count() > 50
-    assert_same_rows(run_with_mishaps(jobs.stream_forecast, "predictions", model_path=model_path), wanted)
+    assert_same_rows(run_with_mishaps(jobs.stream_forecast, "predictions", model_path=boosted_model_path), wanted)
+    replay = {"transport": "replay", "recording": str(tmp_path / "landing" / "feed_polls"), "files_per_batch": 2}
+    assert_same_rows(jobs.stream_forecast(spark, awkward_dir, model_path=boosted_model_path, feed=replay), wanted)
+
+
+def test_every_call_to_the_feed_is_answered_once_across_restarts(spark, awkward_dir, tmp_path, boosted_model_path):
+    replay = {"transport": "replay", "recording": str(tmp_path / "feed_polls")}
+    for pieces in ((0, 1), (2,)):
+        for piece in pieces:
+            land(awkward_dir, tmp_path, piece)
+        answers = jobs.live_feed_forecast(spark, awkward_dir, str(tmp_path), boosted_model_path, replay)
+
+    calls = spark.createDataFrame(expected("feed_call_inputs", awkward_dir))
+    scored = next_quarter_predictions(BoostedModel.load(spark, boosted_model_path), calls, key="poll_id")
+    wanted = calls.select("poll_id", "zone_id", "polled_at", "status").join(scored, "poll_id").select(answers.columns)
+    assert set(values(wanted, "status", order="poll_id")) == {"failed", "incomplete", "predicted"}
+    assert_same_rows(answers, wanted)
+    assert_same_rows(jobs.live_feed_forecast(spark, awkward_dir, str(tmp_path / "again"), boosted_model_path), wanted)
+    assert len(list(tmp_path.glob("again/live_feed_forecast/checkpoint/commits/[0-9]*"))) == 3
+
+
+def test_a_one_row_batch_reads_as_much_after_a_long_history_as_after_a_short_one(spark, tmp_path, monkeypatch):
+    def forecasts(first: int, end: int):
+        rows = spark.range(first, end).selectExpr("id", "id % 3", "timestamp_seconds(600 * id)", "1D")
+        return rows.toDF("row_id", "zone_id", "datetime_utc", "price_eur_mwh")
+
+    def rows_read(days: int) -> int:
+        folder, counts, read = JobFolder.open(spark, f"after_{days}", str(tmp_path)), [], KeyedTable.read
+        history = loaded_prices(folder, "imbalance_forecast")
+        history.upsert(forecasts(0, 144 * days))
+        block_size_table(folder, "forecast").upsert(block_sizes(history.read(), "forecast_rows"))
+
+        def count_and_read(table, scope=None):
+            pushed_down = scope.covers(bucket_number(table.time, DAY)) if scope else F.lit(True)
+            counts.append(read(table).where(pushed_down).count())
+            return read(table, scope)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(KeyedTable, "read", count_and_read)
+            with absorb_forecasts(folder, history, forecasts(144 * days, 144 * days + 1)) as (context, _):
+                assert context.count() == 17
+        return sum(counts)
+
+    assert rows_read(days=3) == rows_read(days=300)
 
 
 def test_a_replay_takes_several_batches_and_a_second_run_adds_nothing(spark, small_dir, tmp_path):
