@@ -1,10 +1,14 @@
 """Finding which of very many small records, about one per word of a corpus, have a key that another one has.
 
 As Spark rows they would cost many times their size. They travel instead as parcels: the records that one
-chunk has for one bucket, stored byte column by byte column and compressed.
+chunk has for one bucket, stored byte column by byte column and compressed. With very many buckets, a chunk
+would have hardly a record for each, so parcels then go to ranges of buckets first and are sorted anew there.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +19,7 @@ from quarterwatt.llm.arrays import changes, mix
 from quarterwatt.llm.frames import store
 
 BUCKET_RECORDS = 750_000
+MAX_PARCELS_PER_CHUNK = 2048
 
 # `key` and `check` identify the content found at `start` in `doc_id`. It is `repeated` if another place
 # has the same content, and `later` if a place before it does.
@@ -45,46 +50,79 @@ def occurrences(count: int, **fields: np.ndarray | int) -> np.ndarray:
 
 
 def find_repeated(source: DataFrame, produce: Callable[[Batches], Iterable[np.ndarray]], buckets: int) -> DataFrame:
-    """Stored parcels of the repeated ones among the records that `produce` makes of each partition.
+    """Parcels of the repeated ones among the records that `produce` makes, with each document in one partition.
 
     A chunk sends only its first place of a key to that key's bucket. Its other places are already known
-    to be later ones and are dealt out by document, so a frequent key does not flood a bucket.
+    to be later ones and are dealt out by document, so a frequent key does not flood a bucket. A task that
+    is run again must therefore produce the same chunks, whatever order a shuffle gave its rows.
     """
+    hops = max(1, math.ceil(math.log(buckets, MAX_PARCELS_PER_CHUNK)))
+    requests, answers = _Route(_request_hashes, buckets, hops), _Route(_document_hashes, buckets, hops)
 
     def send(batches: Batches) -> Iterator[pa.RecordBatch]:
         for records in produce(batches):
             _mark_repeats(records)
-            yield _wrap(records, np.where(records["later"], _document_hashes(records), records["key"]), buckets)
+            yield requests.wrap(records)
 
     def answer(batches: Batches) -> Iterator[pa.RecordBatch]:
         records = _unwrap(batches)
         _mark_repeats(records)
         records = _in_reading_order(records.compress(records["repeated"]))
         records["check"] = 0
-        yield _wrap(records, _document_hashes(records), buckets)
+        yield answers.wrap(records)
 
-    return store(by_bucket(source.mapInArrow(send, _PARCEL), buckets).mapInArrow(answer, _PARCEL))
-
-
-def by_bucket(parcels: DataFrame, buckets: int) -> DataFrame:
-    """One partition per bucket. For the result of `find_repeated`, that brings each document's records together."""
-    return parcels.repartitionById(buckets, "bucket")
+    return answers.deliver(store(requests.deliver(source.mapInArrow(send, _PARCEL)).mapInArrow(answer, _PARCEL)))
 
 
 def read_documents(batches: Batches) -> np.ndarray:
     """Inside a task: the records of a partition by document and start, each place once."""
-    return _in_reading_order(_unwrap(batches))
+    records = _in_reading_order(_unwrap(batches))
+    return records.compress(changes(records["doc_id"], records["start"]))
+
+
+@dataclass(frozen=True)
+class _Route:
+    """The way of records to the partition of their hash. Every hop narrows the range of buckets that they are in."""
+
+    hashes: Callable[[np.ndarray], np.ndarray]
+    buckets: int
+    hops: int
+
+    def wrap(self, records: np.ndarray, hop: int = 1) -> pa.RecordBatch:
+        """One parcel for each range, addressed to a bucket in it that depends on the content but not on its order."""
+        width = math.ceil(self.buckets ** (1 / self.hops)) ** (self.hops - hop)
+        hashes = self.hashes(records)
+        lowest = (((hashes >> 32) * self.buckets >> 32) // width * width).astype(np.min_scalar_type(self.buckets))
+        order = np.argsort(lowest, kind="stable")
+        firsts = np.flatnonzero(changes(lowest[order]))
+        compressor, addresses, parcels = zstandard.ZstdCompressor(level=1), [], []
+        for low, rows in zip(lowest[order[firsts]].tolist(), np.split(order, firsts)[1:]):
+            addresses.append(low + int(hashes[rows].sum() >> 16) % min(width, self.buckets - low))
+            parcels.append(_compress(compressor, records.take(rows)))
+        return pa.record_batch({"bucket": pa.array(addresses, pa.int32()), "parcel": pa.array(parcels, pa.binary())})
+
+    def deliver(self, parcels: DataFrame) -> DataFrame:
+        """Take the parcels of the first hop all the way."""
+        for hop in range(2, self.hops + 1):
+            parcels = parcels.repartitionById(self.buckets, "bucket").mapInArrow(partial(self._relay, hop), _PARCEL)
+        return parcels.repartitionById(self.buckets, "bucket")
+
+    def _relay(self, hop: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+        yield self.wrap(_in_reading_order(_unwrap(batches)), hop)
 
 
 def _in_reading_order(records: np.ndarray) -> np.ndarray:
-    records = records.take(np.lexsort((records["start"], records["doc_id"])))
-    return records.compress(changes(records["doc_id"], records["start"]))
+    return records.take(np.lexsort((records["start"], records["doc_id"])))
 
 
 def _document_hashes(records: np.ndarray) -> np.ndarray:
     return mix(records["doc_id"].view(np.uint64))
 
 
+def _request_hashes(records: np.ndarray) -> np.ndarray:
+    return np.where(records["later"], _document_hashes(records), records["key"])
+
+
 def _mark_repeats(records: np.ndarray) -> None:
     """Set the flags that these records prove about each other. Copies of one place prove nothing."""
     keys = np.ascontiguousarray(records["key"])
@@ -101,15 +139,6 @@ def _mark_repeats(records: np.ndarray) -> None:
     records["repeated"][rows[np.bincount(groups, later)[groups] > 0]] = True
 
 
-def _wrap(records: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    targets = ((hashes >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
-    order = np.argsort(targets, kind="stable")
-    firsts = np.flatnonzero(changes(targets[order]))
-    compressor = zstandard.ZstdCompressor(level=1)
-    parcels = [_compress(compressor, records.take(rows)) for rows in np.split(order, firsts)[1:]]
-    return pa.record_batch({"bucket": targets[order[firsts]].astype(np.int32), "parcel": pa.array(parcels, "binary")})
-
-
 def _compress(compressor: zstandard.ZstdCompressor, records: np.ndarray) -> bytes:
     """Byte columns that are long enough each get a block, and so statistics, of their own."""
     columns = np.ascontiguousarray(records.view(np.uint8).reshape(len(records), -1).T)

@@ -12,16 +12,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterwatt.llm.arrays import GOLDEN, changes, flat_bytes, in_chunks, mix
+from quarterwatt.llm.arrays import GOLDEN, binary_array, changes, flat_bytes, in_chunks, mix, offsets_of, ranges
 from quarterwatt.llm.corpus import DOC_ID, TEXT, total_bytes
 from quarterwatt.llm.frames import broadcast_if_small, partition_count, store
-from quarterwatt.llm.occurrences import BUCKET_RECORDS, Batches, by_bucket, find_repeated, occurrences, read_documents
+from quarterwatt.llm.occurrences import BUCKET_RECORDS, Batches, find_repeated, occurrences, read_documents
 from quarterwatt.llm.spans import lists_by_owner
 
 _CHUNK_BYTES = 16 << 20
 _SLAB_WINDOWS = 1 << 15
+_REGION_BYTES = 2048
 _PLACE_MASK = np.uint64((1 << 24) - 1)
 _RUNS = "array<struct<anchor:long,offset:int,length:int>>"
+_WITH_RUNS = f"doc_id long, start int, passage binary, runs {_RUNS}"
 
 
 def suspect_passages(texts: DataFrame, window: int, crowd: int) -> DataFrame:
@@ -98,7 +100,7 @@ def _suspect_runs(texts: DataFrame, window: int) -> DataFrame:
     def by_document(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(_run_lists(read_documents(batches))), [DOC_ID, "runs"])
 
-    repeated = by_bucket(find_repeated(texts, all_runs, buckets), buckets)
+    repeated = find_repeated(texts.sortWithinPartitions(DOC_ID), all_runs, buckets)
     runs = store(repeated.mapInArrow(by_document, f"doc_id long, runs {_RUNS}"))
     suspects = texts.join(broadcast_if_small(runs.select(DOC_ID), 32), DOC_ID, "left_semi")
     suspects = suspects.select(DOC_ID, F.lit(0).alias("start"), F.col(TEXT).cast("binary").alias("passage"))
@@ -110,7 +112,7 @@ def _cut_again(passages: DataFrame, window: int, anchor_bytes: int) -> DataFrame
         for batch in batches:
             yield batch.append_column("runs", _run_lists(anchored_runs(batch["passage"], window, anchor_bytes))[1])
 
-    return passages.select(DOC_ID, "start", "passage").mapInArrow(cut, f"doc_id long, start int, passage binary, runs {_RUNS}")
+    return passages.select(DOC_ID, "start", "passage").mapInArrow(cut, _WITH_RUNS)
 
 
 def _run_lists(runs: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
@@ -118,10 +120,29 @@ def _run_lists(runs: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
     return lists_by_owner(runs["doc_id"], pa.StructArray.from_arrays(fields, ["anchor", "offset", "length"]))
 
 
+def _regions(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Reduce texts to the stretches that their runs cover, in rows that stay short however long the text is."""
+    for chunk in in_chunks(batches, "passage", _CHUNK_BYTES // 16):
+        (data, offsets), rows = flat_bytes(chunk["passage"]), chunk["runs"].value_parent_indices().to_numpy()
+        anchors, starts, lengths = (field.to_numpy() for field in chunk["runs"].flatten().flatten())
+        opens = changes(rows, starts // _REGION_BYTES) | (starts > np.roll(starts + lengths, 1))
+        regions, lows, owners = np.cumsum(opens) - 1, starts[opens], rows[opens]
+        sizes = (starts + lengths)[np.roll(opens, -1)] - lows
+        runs = occurrences(len(rows), key=anchors, doc_id=regions, start=starts - lows[regions], length=lengths)
+        yield pa.record_batch(
+            {
+                DOC_ID: chunk[DOC_ID].take(owners),
+                "start": chunk["start"].to_numpy()[owners] + lows,
+                "passage": binary_array(data[ranges(offsets[owners] + lows, sizes)], offsets_of(sizes)),
+                "runs": _run_lists(runs)[1],
+            }
+        )
+
+
 def _passages(with_runs: DataFrame) -> DataFrame:
     """Passages overlap by nearly a window, so they are stored uncut and are cut whenever they are read."""
     return (
-        store(with_runs)
+        store(with_runs.mapInArrow(_regions, _WITH_RUNS))
         .select(DOC_ID, "start", "passage", F.inline("runs"))
         .select(
             DOC_ID,

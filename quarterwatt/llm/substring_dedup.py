@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarterwatt.llm.arrays import chain, changes, in_chunks, ranges
 from quarterwatt.llm.corpus import DOC_ID, TEXT, texts_of, total_bytes
 from quarterwatt.llm.frames import partition_count, store
-from quarterwatt.llm.occurrences import BUCKET_RECORDS, Batches, by_bucket, find_repeated, occurrences, read_documents
+from quarterwatt.llm.occurrences import BUCKET_RECORDS, Batches, find_repeated, occurrences, read_documents
 from quarterwatt.llm.spans import SPANS, outside, span_lists, spanned, with_spans
 from quarterwatt.llm.words import Words, window_hashes
 
@@ -60,14 +60,14 @@ def _levels(texts: DataFrame, length: int, last_length: int | None = None) -> It
     The halves of the last length overlap if it is less than twice the one before.
     """
     buckets = partition_count(texts.sparkSession, total_bytes(texts) // _USUAL_WORD_BYTES, BUCKET_RECORDS)
-    survivors = find_repeated(texts, partial(_all_windows, length), buckets)
+    survivors = find_repeated(texts.sortWithinPartitions(DOC_ID), partial(_all_windows, length), buckets)
     while True:
-        yield length, by_bucket(survivors, buckets)
-        if length == last_length or survivors.isEmpty():
+        yield length, survivors
+        if length == last_length or survivors.select("bucket").isEmpty():
             return
         longer = min(2 * length, last_length or 2 * length)
         extend = partial(_extend, longer - length, longer == last_length)
-        length, survivors = longer, find_repeated(by_bucket(survivors, buckets), extend, buckets)
+        length, survivors = longer, find_repeated(survivors, extend, buckets)
 
 
 def _all_windows(length: int, batches: Batches) -> Iterator[np.ndarray]:

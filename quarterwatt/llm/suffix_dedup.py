@@ -3,7 +3,7 @@
 The corpus's suffix array is built in independent shards. Two suffixes that share a prefix of the least
 length have the same anchor (see `passages`), so sharding by anchor cuts no interval of that depth, and a
 suffix whose anchor is unique lies in none. A suffix ends with its passage, which bounds the work of a
-task; a longer repeat is therefore reported as a chain of overlapping pieces. Hashes only route
+task; a longer repeat is therefore found as a chain of overlapping pieces. Hashes only route
 suffixes: every repeat is established on the bytes.
 """
 
@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterwatt.llm.arrays import flat_bytes, in_chunks, ranges
@@ -29,10 +29,11 @@ SHARD_PASSAGES = 512
 
 
 def repeat_groups(documents: DataFrame, least_bytes: int = 200, crowd: int = CROWD) -> DataFrame:
-    """Every occurrence of every maximal repeat: `group_id` (a digest of its bytes), `length`, `doc_id`, `start`.
+    """Every occurrence of every maximal repeat: `group_id`, `length`, `doc_id` and `start`, in bytes.
 
-    Repeats are maximal within their passages, never cross documents, and may overlap themselves. Nested
-    repeats are all listed, so text with many near copies gives many rows.
+    Repeats never cross documents and may overlap themselves. Pieces with the same occurrences are put
+    together again, so a long repeat is in several groups only where a whole passage inside it occurs
+    more often than it does. Nested repeats are all listed, so many near copies give many rows.
     """
 
     def members(shard: pa.Table) -> pa.Table:
@@ -52,7 +53,8 @@ def repeat_groups(documents: DataFrame, least_bytes: int = 200, crowd: int = CRO
 
     passages = suspect_passages(texts_of(documents), least_bytes, crowd)
     found = _scan_shards(passages, members, "offset long, group_id string, length long")
-    return found.select("group_id", "length", DOC_ID, (F.col("start") + F.col("offset")).alias("start")).distinct()
+    pieces = found.select("group_id", "length", DOC_ID, (F.col("start") + F.col("offset")).alias("start"))
+    return _join_chains(store(pieces.distinct()))
 
 
 def remove_repeats(documents: DataFrame, least_bytes: int = 200, crowd: int = CROWD) -> DataFrame:
@@ -92,6 +94,22 @@ def _scan_shards(passages: DataFrame, scan: Callable[[pa.Table], pa.Table], find
     return passages.select(DOC_ID, "start", _digest().alias("digest")).join(found.hint("merge"), "digest")
 
 
+def _join_chains(pieces: DataFrame) -> DataFrame:
+    """Lengthen a group by the overlapping groups that lie at the same distances in the same documents."""
+    firsts = store(pieces.groupBy("group_id").agg(F.min(F.struct(DOC_ID, "start"))["start"].alias("first")))
+    pattern = F.bit_xor(F.xxhash64(DOC_ID, F.col("start") - F.col("first"))).alias("pattern")
+    groups = pieces.join(firsts, "group_id").groupBy("group_id", "first", "length").agg(pattern)
+    along, end = Window.partitionBy("pattern").orderBy("first", "length"), F.col("first") + F.col("length")
+    goes_on = F.max(end).over(along.rowsBetween(Window.unboundedPreceding, -1)) >= F.col("first")
+    chains = (
+        groups.withColumn("head", F.when(goes_on, None).otherwise(F.col("group_id")))
+        .withColumn("head", F.last("head", ignorenulls=True).over(along))
+        .groupBy(F.col("head").alias("group_id"))
+        .agg((F.max(end) - F.min("first")).alias("length"))
+    )
+    return store(chains).join(pieces.drop("length"), "group_id")
+
+
 def _at_several_places() -> Column:
     return (F.min(DOC_ID) < F.max(DOC_ID)) | (F.min("start") < F.max("start"))
 
