@@ -1,6 +1,7 @@
 """Token ids of whole texts, from a vocabulary file of the `tokenizers` library."""
 
 import os
+import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -19,13 +20,15 @@ from quarterwatt.llm.corpus import DOC_ID, TEXT
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 
 _CHUNK_BYTES = 4 << 20
-_MEMORY_BYTES = 48 << 20
+_MEMORY_BYTES = 64 << 20
 _FRAGMENTS_PER_CALL = 512
 
-# First bytes, in UTF-8, of characters that may be white space.
+# Classes of bytes: the first bytes in UTF-8 of all white space, ASCII letters, and the marks that end a clause.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-# A text on which a tokenizer shows whether its tokens reach across the space before a word.
-_PROBE = "One of the  two,\tas it's\n\n in New York: 3 . 14   é ́a ΟΔΟΣ 東京 . . . end \n"
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_ENDS_CLAUSE = np.isin(np.arange(256), list(b".,;:!?"))
+# A text on which a tokenizer shows whether its tokens reach across the places where texts are cut.
+_PROBE = "One of the  two,\tas it's\n\n in the U.S.; e.g. New York: 3.14!\nWhy?  e\u0301 \u0301a ΟΣ 東京 . . etc.\nEnd \n"
 
 
 @dataclass(frozen=True)
@@ -54,8 +57,9 @@ class Vocabulary:
 class FragmentEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, tokenizing frequent words only once.
 
-    Texts are cut before each space that leads a word, where word-based tokenizers cut as well, and the
-    ids of the fragments are remembered up to a fixed size. Other tokenizers are given uncut texts.
+    Texts are cut at word borders where tokenizers that split words by a pattern cut as well, and the ids
+    of the fragments are remembered up to a fixed size. A tokenizer that gives other ids for a probe text
+    or for its added tokens when they are cut is given uncut texts.
     """
 
     def __init__(self, tokenizer: Tokenizer, memory_bytes: int = _MEMORY_BYTES):
@@ -65,17 +69,17 @@ class FragmentEncoder:
         self._memory_bytes = memory_bytes
         self._fragments = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
-        self._cuts_at_spaces = True
-        from_fragments, _ = self.encode(pa.array([_PROBE]))
-        self._cuts_at_spaces = from_fragments.tolist() == tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        probe = " ".join([_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values()), _PROBE])
+        self.cuts_words = True
+        from_fragments, _ = self.encode(pa.array([probe]))
+        self.cuts_words = from_fragments.tolist() == tokenizer.encode(probe, add_special_tokens=False).ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of the texts in it."""
         data, text_offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_at_spaces:
-            spaces = np.flatnonzero(data[:-1] == 0x20)
-            is_cut[spaces] = ~_MAY_START_SPACE[data[spaces + 1]]
+        if self.cuts_words:
+            is_cut[_word_borders(data)] = True
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         fragments = binary_array(data, cuts).dictionary_encode()
@@ -105,6 +109,15 @@ class FragmentEncoder:
         return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), pa.array(encoding.ids, pa.uint32()))
 
 
+def _word_borders(data: np.ndarray) -> np.ndarray:
+    """Before a space that leads a word, between a letter and a clause's end, and after the line break behind one."""
+    places = np.flatnonzero(data[1:-1] < ord("A")) + 1
+    before, here, leads_word = data[places - 1], data[places], ~_MAY_START_SPACE[data[places + 1]]
+    cut_before = (here == ord(" ")) & leads_word | _ENDS_CLAUSE[here] & _IS_LETTER[before]
+    cut_after = (here == ord("\n")) & leads_word & _ENDS_CLAUSE[before]
+    return np.append(places[cut_before], places[cut_after] + 1)
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> FragmentEncoder:
     """One encoder for each Python worker, so that what it remembers serves the worker's later tasks."""
