@@ -54,7 +54,7 @@ def predict_per_zone(
         return pairs.mapInArrow(partial(_for_each_row, step), f"{ZONE} bigint, {schema}")
 
     def split_nodes(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes = _next_level(parts, len(features.names), settings)
+        nodes = _next_level(*_merge_histograms(parts), len(features.names), settings)
         yield pa.record_batch({ZONE: [key[0]], "grove": [key[1]], "nodes": [nodes.tobytes()]})
 
     numbers = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(math.ceil(settings.trees / GROVE_TREES) - 1)))
@@ -132,39 +132,50 @@ def _histogram(settings: ForestSettings, pair: dict) -> dict:
     return {ZONE: [pair[ZONE]], "grove": [pair["grove"]], "nodes": [pair["nodes"]], "cells": [found.tobytes()]}
 
 
-def _next_level(parts: Iterator[pa.RecordBatch], width: int, settings: ForestSettings) -> np.ndarray:
-    """Merge a grove's histograms one at a time, and split each node where that removes most squared error."""
+def _merge_histograms(parts: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A grove's nodes, its occupied cells in order, and their totals. One chunk is held at a time."""
     cells, totals = np.zeros(0, np.int64), np.zeros((3, 0))
     for batch in parts:
-        nodes = np.frombuffer(batch["nodes"][0].as_py(), _NODE).reshape(GROVE_TREES, -1).copy()
+        nodes = np.frombuffer(batch["nodes"][0].as_py(), _NODE).reshape(GROVE_TREES, -1)
         for packed in batch["cells"]:
             more = np.frombuffer(packed.as_py(), _CELL)
             cells, places = np.unique(np.append(cells, more["cell"]), return_inverse=True)
             totals = np.array([np.bincount(places, values) for values in np.hstack([totals, more["totals"].T])])
+    return nodes, cells, totals.astype(np.int64)
 
+
+def _next_level(
+    nodes: np.ndarray, cells: np.ndarray, totals: np.ndarray, width: int, settings: ForestSettings
+) -> np.ndarray:
+    """Split each node of the newest level where that removes most squared error, midway between occupied bins."""
     series, firsts, sizes = np.unique(cells // settings.max_bins, return_index=True, return_counts=True)
-    running = totals.astype(np.int64).cumsum(axis=1)
-    left = running - np.repeat(running[:, firsts] - totals[:, firsts].astype(np.int64), sizes, axis=1)
+    running = totals.cumsum(axis=1)
+    left = running - np.repeat((running - totals)[:, firsts], sizes, axis=1)
     whole = left[:, firsts + sizes - 1]
     right = np.repeat(whole, sizes, axis=1) - left
-    allowed = np.flatnonzero(np.minimum(left[0], right[0]) >= max(1, settings.min_leaf_rows))
-    left, right, owners = left[:, allowed], right[:, allowed], cells[allowed] // (width * settings.max_bins)
-    means = np.array([left[2] / left[1], right[2] / right[1]]) * _LABEL_UNIT
-    gains = (means[0] - means[1]) ** 2 * left[1] * right[1] / (left[1] + right[1])
-    highest = np.zeros(nodes.size)
-    np.maximum.at(highest, owners, gains)
-    best = np.flatnonzero((gains == highest[owners]) & (gains > 0))
-    best = best[np.unique(owners[best], return_index=True)[1]]
 
+    cuts = np.flatnonzero(np.minimum(left[0], right[0]) >= max(1, settings.min_leaf_rows))
+    _, draws, labels = np.stack([left[:, cuts], right[:, cuts]], axis=1)
+    means, owners = labels / draws * _LABEL_UNIT, cells[cuts] // (width * settings.max_bins)
+    best = _first_best(owners, (means[0] - means[1]) ** 2 * draws.prod(axis=0, dtype=float) / draws.sum(axis=0))
+
+    grown = np.hstack([nodes, np.zeros_like(nodes)])
     if nodes.shape[1] == 2:
-        nodes["mean"] = np.nan
-        nodes["mean"].flat[series // width] = whole[2] / whole[1] * _LABEL_UNIT
+        grown["mean"][:, 1] = np.nan
+        grown["mean"][series // (2 * width), 1] = whole[2] / whole[1] * _LABEL_UNIT
     trees, parents = np.divmod(owners[best], nodes.shape[1])
-    feature, cut = np.divmod((cells[allowed[best]] + cells[allowed[best] + 1] + 1) // 2, settings.max_bins)
-    nodes = np.hstack([nodes, np.zeros_like(nodes)])
-    nodes["feature"][trees, parents], nodes["cut"][trees, parents] = feature % width, cut
-    nodes["mean"][trees, 2 * parents], nodes["mean"][trees, 2 * parents + 1] = means[:, best]
-    return nodes
+    feature, cut = np.divmod((cells[cuts[best]] + cells[cuts[best] + 1] + 1) // 2, settings.max_bins)
+    grown["feature"][trees, parents], grown["cut"][trees, parents] = feature % width, cut
+    grown["mean"][trees, 2 * parents], grown["mean"][trees, 2 * parents + 1] = means[:, best]
+    return grown
+
+
+def _first_best(owners: np.ndarray, gains: np.ndarray) -> np.ndarray:
+    """For each owner with a positive gain, the index of its first highest one."""
+    highest = np.zeros(owners.max(initial=0) + 1)
+    np.maximum.at(highest, owners, gains)
+    best = np.flatnonzero((gains == highest[owners]) & (gains > 0))
+    return best[np.unique(owners[best], return_index=True)[1]]
 
 
 def _vote(pair: dict) -> dict:
