@@ -20,7 +20,7 @@ def normalised(text: Column | str) -> Column:
 
 def text_digests(documents: DataFrame) -> DataFrame:
     """`doc_id` and `digest`, the SHA-256 of the normalised text, as a `DigestIndex` takes it."""
-    return texts_of(documents).select(DOC_ID, F.unhex(F.sha2(normalised(TEXT), 256)).alias("digest"))
+    return texts_of(documents).select(DOC_ID, _digest(normalised(TEXT)))
 
 
 def find_exact_copies(documents: DataFrame) -> DataFrame:
@@ -32,11 +32,11 @@ def find_exact_copies(documents: DataFrame) -> DataFrame:
     """
     digests = store(text_digests(documents))
     _, hits = DigestIndex.empty(documents.sparkSession, digests.count()).insert(digests)
-    suspects = store(digests.join(hits, "digest", "left_semi").distinct())
-    contents = texts_of(documents).join(broadcast_if_small(suspects, 96), DOC_ID)
-    contents = store(contents.select(DOC_ID, "digest", normalised(TEXT).alias("content")))
-    verified = with_copy_groups(contents, ["digest", "content"], DOC_ID).select(
-        DOC_ID, "digest", F.col("first_id").alias("keep_id"), F.col("copies").alias("group_size")
+    suspects = store(digests.join(broadcast_if_small(hits, 96), "digest", "left_semi").select(DOC_ID))
+    suspects = broadcast_if_small(suspects, 32)
+    contents = texts_of(documents).join(suspects, DOC_ID, "left_semi").withColumn(TEXT, normalised(TEXT))
+    verified = with_copy_groups(store(contents), [TEXT], DOC_ID).select(
+        DOC_ID, _digest(F.col(TEXT)), F.col("first_id").alias("keep_id"), F.col("copies").alias("group_size")
     )
     unique = digests.join(suspects, DOC_ID, "left_anti")
     return verified.unionByName(unique.withColumns({"keep_id": F.col(DOC_ID), "group_size": F.lit(1).cast("long")}))
@@ -45,3 +45,7 @@ def find_exact_copies(documents: DataFrame) -> DataFrame:
 def drop_exact_copies(documents: DataFrame) -> DataFrame:
     """The documents with all their columns; of equal texts, or of a repeated row, one with the smallest id stays."""
     return keep_first_of_groups(documents, find_exact_copies(documents).where(F.col("group_size") > 1))
+
+
+def _digest(content: Column) -> Column:
+    return F.unhex(F.sha2(content, 256)).alias("digest")

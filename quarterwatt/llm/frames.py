@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from quarterwatt.storage.workspace import materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
-SALTS = 1024
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -44,7 +43,7 @@ def with_copy_groups(rows: DataFrame, keys: Sequence[str], id_column: str) -> Da
 
     Rows are counted and joined under a salt, so a group of any size spreads over many tasks.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(id_column), F.lit(SALTS)))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(id_column), F.lit(partition_count(rows.sparkSession))))
     parts = salted.groupBy(*keys, "_salt").agg(F.min(id_column).alias("first_id"), F.count("*").alias("copies"))
     group = Window.partitionBy(*keys)
     totals = parts.withColumns({"first_id": F.min("first_id").over(group), "copies": F.sum("copies").over(group)})

@@ -30,7 +30,7 @@ from quarterwatt.llm.minhash import (
     signatures,
 )
 
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 512
 BLOCK_SHINGLES = 1 << 19
 
 _CHUNK_BYTES = 1 << 18
@@ -91,7 +91,7 @@ def _seats(firsts: DataFrame, settings: JaccardSettings, block_rows: int) -> Dat
     homes = entries.groupBy(DOC_ID).agg(F.max(F.struct("count", "bucket"))["bucket"].alias("home"))
     candidates = store(firsts.join(homes, DOC_ID).dropDuplicates([DOC_ID]))
     load = F.greatest(F.count("*") / block_rows, F.sum("size") / BLOCK_SHINGLES)
-    candidates = store(candidates.join(store(candidates.groupBy("home").agg(F.ceil(load).alias("blocks"))), "home"))
+    candidates = candidates.join(store(candidates.groupBy("home").agg(F.ceil(load).alias("blocks"))), "home")
 
     neighbours = entries.join(candidates, DOC_ID).select("bucket", F.struct("home", "blocks").alias("other")).distinct()
     visits = entries.join(store(neighbours), "bucket").select(DOC_ID, "other").distinct()

@@ -47,19 +47,18 @@ def link_classes(members: DataFrame, id_column: str, reports: DataFrame) -> Data
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges from `node` to a `parent` that is not larger: each node that reaches a smaller one, and its `root`.
 
-    Large-star and small-star steps alternate until only stars are left, which takes a number of passes
-    that grows with the logarithm of the largest component (Kiveris et al., 2014).
+    In every pass, a node and its other parents all move to its lowest parent, or to that one's own lowest
+    parent. Paths thus halve until only stars are left. A root with many children is only ever a join key
+    between stored tables, which adaptive execution splits.
     """
-    node, parent = F.col("node"), F.col("parent")
+    node, parent, root = F.col("node"), F.col("parent"), F.col("root")
     edges = edges.where(node != parent).select(node, parent)
     while True:
-        above = store(edges.groupBy("node").agg(F.min(parent)).toDF("parent", "above"))
-        lifted = (
-            edges.join(above, "parent", "left")
-            .groupBy("node", F.coalesce("above", parent).alias("parent"))
-            .agg(F.bool_or(F.col("above").isNotNull()).alias("moved"))
-        )
-        lifted = store(lifted.withColumn("root", F.min(parent).over(Window.partitionBy("node"))))
-        if lifted.where(F.col("moved") | (parent != F.col("root"))).isEmpty():
-            return lifted.select("node", "root")
-        edges = lifted.select(F.when(parent == F.col("root"), node).otherwise(parent), "root").toDF("node", "parent")
+        lowest = F.min(parent).over(Window.partitionBy("node"))
+        stars = store(edges.repartition("node").distinct().withColumn("root", lowest))
+        above = stars.where(parent == root).select("node", "root").toDF("root", "above")
+        hooked = stars.join(above, "root", "left")
+        if not hooked.where((parent != root) | F.isnotnull("above")).count():
+            return stars.select("node", "root")
+        edges = hooked.select(F.when(parent == root, node).otherwise(parent), F.coalesce("above", root))
+        edges = edges.toDF("node", "parent")
