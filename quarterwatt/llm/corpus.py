@@ -11,6 +11,7 @@ from quarterwatt.validation import require_columns
 DOC_ID = "doc_id"
 TEXT = "text"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _REQUIRED_COLUMNS = {
     "documents": (DOC_ID, TEXT),
     "labels": (DOC_ID, "quality"),
@@ -25,6 +26,15 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return table
 
 
+def prepare_text_tasks(spark: SparkSession) -> None:
+    """Ship the code, and hand texts to Python a few megabytes at a time unless the session sets its own size.
+
+    Batches are buffered outside the JVM's heap, several times over, and again in every Python worker.
+    """
+    ship_package(spark)
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, "8m"))
+
+
 def identified(documents: DataFrame) -> DataFrame:
     """The rows that have an id, with all their columns."""
     return documents.where(F.col(DOC_ID).isNotNull())
@@ -33,7 +43,7 @@ def identified(documents: DataFrame) -> DataFrame:
 def texts_of(documents: DataFrame, *more: Column | str) -> DataFrame:
     """`doc_id`, a never-null `text` and `more`, ready for Python tasks on every core."""
     require_columns(documents, (DOC_ID, TEXT), "documents")
-    ship_package(documents.sparkSession)
+    prepare_text_tasks(documents.sparkSession)
     text = F.coalesce(F.col(TEXT).cast("string"), F.lit(""))
     return spread(identified(documents).select(F.col(DOC_ID).cast("long"), text.alias(TEXT), *more))
 

@@ -9,8 +9,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterwatt.cluster import ship_package
-from quarterwatt.llm.corpus import DOC_ID, TEXT, identified, texts_of
+from quarterwatt.llm.corpus import DOC_ID, TEXT, identified, prepare_text_tasks, texts_of
 from quarterwatt.llm.frames import balanced_sample, store
 
 _NEWTON_STEPS = 100
@@ -122,7 +121,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 
 def keep_good(documents: DataFrame, model: QualityModel, least_score: float) -> DataFrame:
     """The rows that score at least `least_score`, with all their columns."""
-    ship_package(documents.sparkSession)
+    prepare_text_tasks(documents.sparkSession)
     return identified(documents).where(_scorer(model)(F.col(TEXT).cast("string")) >= least_score)
 
 

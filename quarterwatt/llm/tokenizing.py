@@ -21,7 +21,9 @@ TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 
 _CHUNK_BYTES = 4 << 20
 _MEMORY_BYTES = 64 << 20
+_MAX_SEGMENTS = 256
 _FRAGMENTS_PER_CALL = 512
+_KNOWN = pa.schema({"fragment": pa.binary(), "ids": pa.list_(pa.uint32())})
 
 # Classes of bytes: the first bytes in UTF-8 of all white space, ASCII letters, and the marks that end a clause.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -51,7 +53,9 @@ class Vocabulary:
         encoder = _encoder(self.definition.value)
         for chunk in in_chunks(batches, TEXT, _CHUNK_BYTES):
             ids, offsets = encoder.encode(chunk[TEXT])
-            yield chunk[DOC_ID], np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
+            ids = np.insert(ids, offsets[1:], self.end_id)
+            pa.default_memory_pool().release_unused()
+            yield chunk[DOC_ID], ids, offsets + np.arange(len(offsets))
 
 
 class FragmentEncoder:
@@ -67,8 +71,7 @@ class FragmentEncoder:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._memory_bytes = memory_bytes
-        self._fragments = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._known = _KNOWN.empty_table()
         probe = " ".join([_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values()), _PROBE])
         self.cuts_words = True
         from_fragments, _ = self.encode(pa.array([probe]))
@@ -87,19 +90,20 @@ class FragmentEncoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)].astype(np.int64)
 
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
-        wanted_as = pc.index_in(self._fragments, value_set=distinct).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_as >= 0)
-        places = np.full(len(distinct), -1)
-        places[wanted_as[known]] = known
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._fragments) + np.arange(len(unknown))
+        wanted_as = pc.index_in(self._known["fragment"], value_set=distinct)
+        places = wanted_as.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), places)
         new = distinct.take(unknown)
         calls = (new.slice(start, _FRAGMENTS_PER_CALL) for start in range(0, len(new), _FRAGMENTS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *map(self._tokenize, calls)])
-        self._fragments = pa.concat_arrays([self._fragments, new])
-        ids = self._ids.take(places)
-        if self._fragments.nbytes + self._ids.nbytes > self._memory_bytes:
-            self._fragments, self._ids = distinct, ids
+        new_ids = pa.chunked_array(map(self._tokenize, calls), _KNOWN.field("ids").type).combine_chunks()
+        found = self._known["ids"].filter(wanted_as.is_valid())
+        ids = pa.concat_arrays([*found.chunks, new_ids]).take(np.argsort(np.append(places, unknown)))
+        if self._known.nbytes > self._memory_bytes:
+            self._known = pa.table([distinct, ids], schema=_KNOWN)
+        else:
+            self._known = pa.concat_tables([self._known, pa.table([new, new_ids], schema=_KNOWN)])
+        if self._known["ids"].num_chunks > _MAX_SEGMENTS:
+            self._known = self._known.combine_chunks()
         return ids
 
     def _tokenize(self, fragments: pa.Array) -> pa.ListArray:
