@@ -55,7 +55,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.where(node != parent).select(node, parent)
     while True:
         lowest = F.min(parent).over(Window.partitionBy("node"))
-        stars = store(edges.repartition("node").distinct().withColumn("root", lowest))
+        stars = store(edges.distinct().withColumn("root", lowest))
         above = stars.where(parent == root).select("node", "root").toDF("root", "above")
         hooked = stars.join(above, "root", "left")
         if not hooked.where((parent != root) | F.isnotnull("above")).count():
