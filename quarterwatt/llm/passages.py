@@ -60,8 +60,9 @@ def anchored_runs(texts: pa.Array, window: int, anchor_bytes: int) -> np.ndarray
     # In periodic text the anchor moves on at every period but stays the same; such runs are united.
     opens = changes(rows, keys, starts // max(1, (window - anchor_bytes) // 2))
     closes = np.roll(opens, -1)
-    fields = {"key": keys[opens], "doc_id": rows[opens], "start": starts[opens], "length": ends[closes] - starts[opens]}
-    return occurrences(np.count_nonzero(opens), repeated=~closes[opens], **fields)
+    places = {"doc_id": rows[opens], "start": starts[opens], "length": ends[closes] - starts[opens]}
+    # The lowest hashes all begin with zeros, and would share a bucket unless they were mixed again.
+    return occurrences(np.count_nonzero(opens), key=mix(keys[opens]), repeated=~closes[opens], **places)
 
 
 def _anchor_moves(data: np.ndarray, window: int, anchor_bytes: int) -> tuple[np.ndarray, np.ndarray]:

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quarterwatt.llm import queries
+from quarterwatt.llm import occurrences, queries
 from quarterwatt.llm.arrays import flat_bytes
 from quarterwatt.llm.corpus import texts_of
 from quarterwatt.llm.passages import anchored_runs, suspect_passages
@@ -24,7 +24,7 @@ LONG = prose(2, 15_000)
 TEXTS = by_id(
     [
         *ODD_TEXTS,
-        *(f"{prose(seed, seed % 40)}\n{NOTICE} {prose(-seed, 30, 'äöü')}" for seed in range(10, 50)),
+        *(f"{prose(seed, seed % 40)}\n{NOTICE} {prose(-seed, 30, 'aäöü')}" for seed in range(10, 50)),
         *(edited(prose(3, 200), seed, 2) for seed in range(12)),
         *[prose(4, 50)] * 3,
         LONG,
@@ -81,15 +81,15 @@ def test_no_anchor_stays_crowded(spark):
 
 def test_groups_list_all_occurrences_and_cover_what_is_removed(spark):
     contents = {doc_id: (text or "").encode() for doc_id, text in TEXTS.items()}
-    groups, covered = {}, {doc_id: set() for doc_id in TEXTS}
+    groups, occurrences_of, covered = {}, {}, {doc_id: set() for doc_id in TEXTS}
     for group_id, length, doc_id, start in repeat_groups(documents(spark, TEXTS)).collect():
         groups.setdefault(group_id, []).append((contents[doc_id][start : start + length], doc_id))
         covered[doc_id].update(range(start, start + length))
     for members in groups.values():
         (content,) = {content for content, _ in members}
         assert len(members) > 1 and len(content) >= 200
-        if content in NOTICE.encode():
-            assert len(members) == 40
+        occurrences_of[content] = len(members)
+    assert [occurrences_of[text.encode()] for text in (f"\n{NOTICE} ", prose(4, 50), prose(5, 50))] == [40, 3, 2]
     wanted = brute_force.without_repeated_bytes(TEXTS, 200)
     assert {doc_id: len(places) for doc_id, places in covered.items()} == {key: row[1] for key, row in wanted.items()}
 
@@ -100,6 +100,18 @@ def test_removed_words_equal_brute_force(spark, window):
     assert keyed(cleaned, "n_words", "n_removed", "text") == brute_force.without_repeated_windows(TEXTS, window)
 
 
+def test_parcels_that_are_relayed_give_the_same_result(spark, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", 7)
+    monkeypatch.setattr(occurrences, "MAX_PARCELS_PER_CHUNK", 2)
+    cleaned = remove_repeated_windows(documents(spark, TEXTS), window_words=10)
+    assert keyed(cleaned, "n_words", "n_removed", "text") == brute_force.without_repeated_windows(TEXTS, 10)
+
+
+def test_anchors_spread_evenly_over_the_buckets():
+    keys = anchored_runs(pa.array([LONG]), window=200, anchor_bytes=100)["key"]
+    assert np.bincount((keys >> 61).astype(int), minlength=8).min() > len(keys) / 10
+
+
 def test_repeated_halves_alone_do_not_make_a_repeated_window(spark):
     first, second = prose(1, 10), prose(2, 10)
     texts = {1: f"{first} x {second}", 2: f"{second} {first}", 3: f"{first} {second}"}
