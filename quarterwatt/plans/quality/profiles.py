@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarterwatt.columns import PRICE, STAMP, TABLE_NAME, WEATHER_MEASURES, ZONE
 from quarterwatt.functions.numbers import finite
-from quarterwatt.operators.quantiles import approximate_quantiles, exact_quantiles
+from quarterwatt.operators.quantiles import approximate_quantiles, exact_description
 from quarterwatt.sources.tables import DAM_LATEST, PRICE_HISTORIES, WEATHER, for_each_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -50,10 +50,7 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every zone's finite prices in each history."""
     finite_price = finite(PRICE).alias("price")
     prices = for_each_table(spark, data_dir, PRICE_HISTORIES, lambda table: table.select(ZONE, finite_price))
-    keys = [TABLE_NAME, ZONE]
-    moments = prices.groupBy(*keys).agg(*_description(F.col("price"), "price"))
-    described = moments.join(exact_quantiles(prices, keys, "price", QUARTILES), keys, "left")
-    return described.select(*keys, "price_count", "mean_price", "std_price", "min_price", *QUARTILES, "max_price")
+    return exact_description(prices, [TABLE_NAME, ZONE], "price", QUARTILES)
 
 
 def approx_describe(spark: SparkSession, data_dir: str) -> DataFrame:

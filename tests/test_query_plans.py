@@ -69,7 +69,7 @@ def test_scans_read_only_what_is_needed(plan_of, configure):
         ("cutoff_serving_row", 4, 6),
         ("unkeyed_series_features", 3, 5),
         ("sort_by_time", 2, 3),
-        ("describe_numeric", 9, 7),
+        ("describe_numeric", 3, 7),
     ],
 )
 def test_cut_series_need_few_passes_and_no_single_task_loop_or_python(plan_of, short_slices, name, scans, shuffles):
