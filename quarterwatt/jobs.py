@@ -20,6 +20,7 @@ from quarterwatt.plans.evaluation.forests import (
     walk_forward_backtest,
     weather_forest_backtest,
 )
+from quarterwatt.plans.evaluation.intervals import prediction_intervals
 from quarterwatt.plans.evaluation.sequences import (
     recurrent_network_fit,
     sequence_backtest_no_leak,
@@ -41,6 +42,7 @@ from quarterwatt.plans.quality.defects import (
     series_gap_report,
     timestamp_parts,
 )
+from quarterwatt.plans.quality.drift import feature_drift_report
 from quarterwatt.plans.quality.feeds import feed_health_report, feed_revision_report, weather_measure_check
 from quarterwatt.plans.quality.previews import head_tail_preview, latest_n, latest_row, tail_mean
 from quarterwatt.plans.quality.profiles import approx_describe, describe_numeric, null_profile, series_summary
@@ -118,6 +120,7 @@ __all__ = [
     "dam_latest_merge",
     "describe_numeric",
     "duplicate_stamp_report",
+    "feature_drift_report",
     "feature_importance",
     "feed_health_report",
     "feed_history_upsert",
@@ -147,6 +150,7 @@ __all__ = [
     "outer_align",
     "per_zone_backtest",
     "prediction_csv_sink",
+    "prediction_intervals",
     "prediction_scorecard",
     "price_change",
     "quarter_hour_feature_table",
