@@ -7,20 +7,24 @@
 4. A tile compares MinHash values a step at a time, and drops a pair once the posterior probability that
    it reaches the threshold is below the tolerance (BayesLSH-Lite; Satuluri and Parthasarathy, 2012).
 5. Only documents with a pair left send their shingles, and these pairs are verified exactly.
+
+Counting links takes every tile. Finding classes does not: two documents that are already connected need
+no comparison, so dropping a huge group of near copies costs tiles by its size and not by its square.
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quarterwatt.llm.arrays import binary_array, flat_values, in_chunks, offsets_of
 from quarterwatt.llm.corpus import DOC_ID, TEXT, keep_first_of_groups, texts_of
 from quarterwatt.llm.frames import broadcast_if_small, partition_count, store, with_copy_groups
-from quarterwatt.llm.links import TILE_REPORT, link_classes, tile_report
+from quarterwatt.llm.links import TILE_REPORT, connected_components, link_classes, tile_report
 from quarterwatt.llm.minhash import (
     SIGNATURE_VALUE,
     JaccardSettings,
@@ -32,6 +36,7 @@ from quarterwatt.llm.minhash import (
 
 BLOCK_ROWS = 512
 BLOCK_SHINGLES = 1 << 19
+CROWDED_BLOCKS = 16
 
 _CHUNK_BYTES = 1 << 18
 _TILE = ["low", "high"]
@@ -45,17 +50,78 @@ def jaccard_classes(
     A text with fewer words than a shingle links only with texts of the same words, and one without words
     with nothing. The copies of a repeated row count as linked with each other.
     """
-    texts = texts_of(documents)
-    members = store(with_copy_groups(store(_sketches(texts, settings)), ["digest"], DOC_ID).drop("digest"))
-    firsts = members.where(F.col(DOC_ID) == F.col("first_id"))
-    survivors = store(_prune(_seats(firsts, settings, block_rows), settings))
-    return link_classes(members, DOC_ID, _verify(survivors, texts, settings))
+    join = _Join.of(documents, settings, block_rows)
+    reports = join.compare(join.candidates, join.blocks_of(join.candidates), F.col("other.blocks"))
+    return link_classes(join.members, DOC_ID, reports)
+
+
+def drop_near_copies(
+    documents: DataFrame, settings: JaccardSettings = JaccardSettings(), block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """The documents with all their columns; of each class of `jaccard_classes`, one row with the smallest id stays."""
+    join = _Join.of(documents, settings, block_rows)
+    roots = connected_components(_spanning_links(join)).withColumnRenamed("node", "first_id")
+    grouped = join.members.join(roots, "first_id", "left").where(F.isnotnull("root") | (F.col("copies") > 1))
+    return keep_first_of_groups(documents, grouped.select(DOC_ID, F.coalesce("root", "first_id").alias("keep_id")))
 
 
-def drop_near_copies(documents: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
-    """The documents with all their columns; of each class, one row with the smallest id stays."""
-    grouped = jaccard_classes(documents, settings).where(F.col("n_links") > 0)
-    return keep_first_of_groups(documents, grouped.select(DOC_ID, F.col("class_id").alias("keep_id")))
+@dataclass(frozen=True)
+class _Join:
+    """The stored tables from which tiles are made.
+
+    members     every row with its sketch, and the `first_id` and number of `copies` of its shingle set
+    entries     each first id with each `bucket` that it shares
+    candidates  the members that have an entry, with their `home`
+    """
+
+    texts: DataFrame
+    members: DataFrame
+    entries: DataFrame
+    candidates: DataFrame
+    settings: JaccardSettings
+    block_rows: int
+
+    @classmethod
+    def of(cls, documents: DataFrame, settings: JaccardSettings, block_rows: int) -> "_Join":
+        texts = texts_of(documents)
+        members = store(with_copy_groups(store(_sketches(texts, settings)), ["digest"], DOC_ID).drop("digest"))
+        firsts = members.where(F.col(DOC_ID) == F.col("first_id"))
+        entries = _shared_buckets(firsts, settings)
+        homes = entries.groupBy(DOC_ID).agg(F.max(F.struct("count", "bucket"))["bucket"].alias("home"))
+        candidates = store(firsts.join(homes, DOC_ID).dropDuplicates([DOC_ID]))
+        return cls(texts, members, entries, candidates, settings, block_rows)
+
+    def blocks_of(self, candidates: DataFrame) -> DataFrame:
+        """A stored table of the number of `blocks` of each `home`."""
+        load = F.greatest(F.count("*") / self.block_rows, F.sum("size") / BLOCK_SHINGLES)
+        return store(candidates.groupBy("home").agg(F.ceil(load).alias("blocks")))
+
+    def compare(self, candidates: DataFrame, blocks: DataFrame, blocks_met: Column) -> DataFrame:
+        """The reports of the tiles in which each candidate meets the first `blocks_met` blocks of an `other` home."""
+        seats = _seats(self.entries, candidates.join(blocks, "home"), blocks_met)
+        return _verify(store(_prune(seats, self.settings)), self.texts, self.settings)
+
+
+def _spanning_links(join: _Join) -> DataFrame:
+    """Edges from `node` to `parent` that connect the same documents as all links do.
+
+    If a home is crowded, a first pass compares every block with the first of its home, and those with
+    each other. Each large class found there becomes a home whose blocks need not meet in the second pass.
+    """
+    blocks = join.blocks_of(join.candidates)
+    all_blocks, at_home = F.col("other.blocks"), F.col("other.home") == F.col("home")
+    if not blocks.where(F.col("blocks") > CROWDED_BLOCKS).count():
+        return store(join.compare(join.candidates, blocks, all_blocks))
+
+    stars = F.when(F.col("block") == 0, F.when(at_home, all_blocks).otherwise(1)).otherwise(at_home.cast("int"))
+    roots = connected_components(store(join.compare(join.candidates, blocks, stars)))
+    classed = join.candidates.join(roots.withColumnRenamed("node", DOC_ID), DOC_ID, "left")
+    classed = store(classed.withColumn("root", F.xxhash64(F.coalesce("root", DOC_ID))))
+    large = join.blocks_of(classed.withColumn("home", F.col("root"))).where(F.col("blocks") > 1)
+    large = broadcast_if_small(large.select(F.col("home").alias("root"), F.col("home").alias("class_home")))
+    moved = classed.join(large, "root", "left").withColumn("home", F.coalesce("class_home", "home"))
+    strangers = F.when(at_home & F.isnotnull("class_home"), 0).otherwise(all_blocks)
+    return store(join.compare(moved, join.blocks_of(moved), strangers)).select("node", "parent").union(roots)
 
 
 def _sketches(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
@@ -79,25 +145,27 @@ def _sketches(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
     return sketches.withColumn("digest", F.when(F.col("size") > 0, F.col("digest")).otherwise(own_digest))
 
 
-def _seats(firsts: DataFrame, settings: JaccardSettings, block_rows: int) -> DataFrame:
-    """One row for each document and each tile in which it may have a candidate."""
+def _shared_buckets(firsts: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """A stored table of each `bucket` with several documents: their `count`, and a row for each `doc_id`."""
     width = settings.band_values * SIGNATURE_VALUE.itemsize
     starts = range(1, settings.bands * width, width)
     bands = [F.xxhash64(F.lit(start), F.substring("signature", start, width)) for start in starts]
     entries = firsts.where(F.col("size") > 0).select(DOC_ID, F.explode(F.array(*bands)).alias("bucket"))
     buckets = store(entries.groupBy("bucket").count().where(F.col("count") > 1))
-    entries = store(entries.join(buckets, "bucket"))
+    return store(entries.join(buckets, "bucket"))
 
-    homes = entries.groupBy(DOC_ID).agg(F.max(F.struct("count", "bucket"))["bucket"].alias("home"))
-    candidates = store(firsts.join(homes, DOC_ID).dropDuplicates([DOC_ID]))
-    load = F.greatest(F.count("*") / block_rows, F.sum("size") / BLOCK_SHINGLES)
-    candidates = candidates.join(store(candidates.groupBy("home").agg(F.ceil(load).alias("blocks"))), "home")
 
+def _seats(entries: DataFrame, candidates: DataFrame, blocks_met: Column) -> DataFrame:
+    """One row for each document and each tile in which it may have a candidate."""
     neighbours = entries.join(candidates, DOC_ID).select("bucket", F.struct("home", "blocks").alias("other")).distinct()
     visits = entries.join(store(neighbours), "bucket").select(DOC_ID, "other").distinct()
-    other_blocks = F.sequence(F.lit(0), F.col("other.blocks") - 1)
-    seats = visits.join(candidates, DOC_ID).withColumn("block", F.explode(other_blocks))
-    own, other = F.xxhash64("home", F.pmod(F.xxhash64(DOC_ID), F.col("blocks"))), F.xxhash64("other.home", "block")
+    seats = (
+        visits.join(candidates, DOC_ID)
+        .withColumn("block", F.pmod(F.xxhash64(DOC_ID), F.col("blocks")))
+        .where(blocks_met > 0)
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks_met - 1)))
+    )
+    own, other = F.xxhash64("home", "block"), F.xxhash64("other.home", "other_block")
     tile = [F.least(own, other).alias("low"), F.greatest(own, other).alias("high")]
     return seats.select(*tile, own.alias("own"), DOC_ID, "copies", "signature")
 

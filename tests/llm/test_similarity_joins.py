@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quarterwatt.llm import queries
+from quarterwatt.llm import jaccard_join, queries
 from quarterwatt.llm.embedding_dedup import embedding_classes
 from quarterwatt.llm.jaccard_join import drop_near_copies, jaccard_classes
 from quarterwatt.llm.links import connected_components
@@ -54,6 +54,26 @@ def test_one_row_of_each_class_stays_with_its_columns(spark):
     assert sorted(kept.collect()) == sorted(rows.where("doc_id IN (3, 9)").collect())
 
 
+@pytest.mark.parametrize("block_rows", [1000, 2])
+def test_dropping_keeps_the_first_of_each_brute_force_class_with_and_without_crowded_homes(spark, block_rows):
+    kept = drop_near_copies(documents(spark, TEXTS), block_rows=block_rows)
+    firsts = {first for _, first in brute_force.jaccard_classes(TEXTS).values()}
+    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == sorted(firsts)
+
+
+def test_dropping_a_huge_group_takes_a_few_seats_for_each_document(spark, monkeypatch):
+    seats, prune = [], jaccard_join._prune
+
+    def counting_prune(rows, settings):
+        seats.append(rows.count())
+        return prune(rows, settings)
+
+    monkeypatch.setattr(jaccard_join, "_prune", counting_prune)
+    texts = by_id([edited(prose(1, 200), seed) for seed in range(1000)])
+    assert [row.doc_id for row in drop_near_copies(documents(spark, texts), block_rows=10).collect()] == [min(texts)]
+    assert sum(seats) < 4 * len(texts)
+
+
 def test_the_posterior_is_the_tail_of_a_beta_distribution():
     similarity = np.linspace(0, 1, 200_001)
     for matches in (0, 12, 24, 30):
