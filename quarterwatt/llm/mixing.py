@@ -10,7 +10,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterwatt.llm.arrays import in_chunks
@@ -82,8 +82,10 @@ def document_sizes(documents: DataFrame) -> DataFrame:
 
 def cyclic_weights(sizes: DataFrame, cycle: tuple[float, ...]) -> DataFrame:
     """`source` and `weight`: the cycle repeated over the sources in code-point order, with the null source last."""
-    place = (F.row_number().over(Window.orderBy(F.col(SOURCE).asc_nulls_last())) - 1) % len(cycle)
-    return sizes.select(SOURCE).distinct().withColumn("weight", F.array(*map(F.lit, cycle))[place])
+    by_name = F.col(SOURCE).asc_nulls_last()
+    sources = store(sizes.select(SOURCE).distinct().orderBy(by_name).withColumn("stretch", F.spark_partition_id()))
+    ranked = with_total_before(sources, "rank", F.lit(1), [], F.col("stretch"), [by_name])
+    return ranked.select(SOURCE, F.array(*map(F.lit, cycle))[F.col("rank") % len(cycle)].alias("weight"))
 
 
 def mix_sources(sizes: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()) -> Mix:
@@ -94,7 +96,7 @@ def mix_sources(sizes: DataFrame, weights: DataFrame, settings: MixSettings = Mi
     not on the order or partitioning of the rows.
     """
     sizes = sizes.select(DOC_ID, SOURCE, "size", _source_key().alias("source_key"))
-    targets = store(_targets(sizes, weights, settings))
+    targets = _targets(sizes, weights, settings)
     quotas = store(_shard_quotas(targets, settings))
     return Mix(sizes, targets, quotas, _select_blocks(sizes, targets, quotas, settings))
 
@@ -110,20 +112,20 @@ def _joinable(targets: DataFrame) -> DataFrame:
 def _targets(sizes: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
     """Share the words by weight, and reshare what exceeds a source's epochs until nothing does.
 
-    Sources reach their limit in the order of limit over weight. Supposing that all before one have, the
-    rest would get a certain level of words per weight, and the highest such level is the true one.
+    Each pass is one aggregate over the stored sources. It raises the level of words per weight to what the
+    sources that are full at the present level leave for the others.
     """
     weights = weights.select(_source_key().alias("source_key"), F.col("weight").cast("double"))
     sources = sizes.groupBy("source_key", SOURCE).agg(F.sum("size").alias("source_size"))
-    sources = sources.join(weights.where(F.col("weight") > 0), "source_key", "left").fillna(0, ["weight"])
-    limit = F.col("source_size") * settings.max_epochs
-    order = Window.orderBy(F.try_divide(limit, "weight").asc_nulls_last(), "source_key")
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    words_left = settings.share * F.sum("source_size").over(whole) - (F.sum(limit).over(so_far) - limit)
-    weight_left = F.sum("weight").over(whole) - F.sum("weight").over(so_far) + F.col("weight")
-    levels = sources.withColumn("level", F.coalesce(F.try_divide(words_left, weight_left), F.lit(0.0)))
-    return levels.withColumn("target", F.least(limit, F.col("weight") * F.max("level").over(whole))).drop("level")
+    sources = store(sources.join(weights.where(F.col("weight") > 0), "source_key", "left").fillna(0, ["weight"]))
+    weight, limit, level = F.col("weight"), F.col("source_size") * settings.max_epochs, 0.0
+    while True:
+        is_full = limit <= weight * level
+        words_left = settings.share * F.sum("source_size") - F.sum(F.when(is_full, limit).otherwise(0))
+        (raised,) = sources.agg(F.try_divide(words_left, F.sum(F.when(~is_full, weight)))).first()
+        if not (raised and raised > level):
+            return sources.withColumn("target", F.least(limit, weight * level))
+        level = raised
 
 
 def _shard_quotas(targets: DataFrame, settings: MixSettings) -> DataFrame:

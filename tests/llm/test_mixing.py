@@ -55,6 +55,14 @@ def test_sources_come_within_a_block_of_their_reshared_targets(mix):
     assert max(Counter(row.source for row in found if row.size and row.taken % row.size).values()) <= 2
 
 
+def test_weights_cycle_over_many_sources_in_many_partitions(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    names = [*sorted(["", "\uff5e", "🙂", *(f"host{number}" for number in range(3000))]), None]
+    sizes = spark.createDataFrame([(name,) for name in names[::-1] * 2], "source string")
+    wanted = {name: ((5, 2, 1)[place % 3],) for place, name in enumerate(names)}
+    assert keyed(cyclic_weights(sizes, (5, 2, 1)), "weight") == wanted
+
+
 def test_quotas_are_those_of_handing_out_one_block_at_a_time(mix):
     sources, seats, wanted = mix.targets.orderBy("source_key").collect(), Counter(), Counter()
     for block in range(round(sum(row.target for row in sources) / 16)):
