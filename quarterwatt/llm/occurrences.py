@@ -3,12 +3,14 @@
 As Spark rows they would cost many times their size. They travel instead as parcels: the records that one
 chunk has for one bucket, stored byte column by byte column and compressed. With very many buckets, a chunk
 would have hardly a record for each, so parcels then go to ranges of buckets first and are sorted anew there.
+Every hop is a shuffle. Keys therefore travel in as many waves as there are hops, one wave after the other,
+which keeps the shuffle files that exist at a time to about one copy of the records.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -59,8 +61,10 @@ def find_repeated(source: DataFrame, produce: Callable[[Batches], Iterable[np.nd
     hops = max(1, math.ceil(math.log(buckets, MAX_PARCELS_PER_CHUNK)))
     requests, answers = _Route(_request_hashes, buckets, hops), _Route(_document_hashes, buckets, hops)
 
-    def send(batches: Batches) -> Iterator[pa.RecordBatch]:
+    def send(wave: int, batches: Batches) -> Iterator[pa.RecordBatch]:
         for records in produce(batches):
+            if hops > 1:
+                records = records.compress(records["key"] % hops == wave)
             _mark_repeats(records)
             yield requests.wrap(records)
 
@@ -71,7 +75,8 @@ def find_repeated(source: DataFrame, produce: Callable[[Batches], Iterable[np.nd
         records["check"] = 0
         yield answers.wrap(records)
 
-    return answers.deliver(store(requests.deliver(source.mapInArrow(send, _PARCEL)).mapInArrow(answer, _PARCEL)))
+    waves = (requests.deliver(source.mapInArrow(partial(send, wave), _PARCEL)) for wave in range(hops))
+    return answers.deliver(reduce(DataFrame.union, (store(wave.mapInArrow(answer, _PARCEL)) for wave in waves)))
 
 
 def read_documents(batches: Batches) -> np.ndarray:
