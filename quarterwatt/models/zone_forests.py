@@ -1,22 +1,25 @@
-"""A separate random forest for every zone, all grown together, one level per pass.
+"""A separate random forest for every zone, all grown together.
+
+Fitting thousands of MLlib forests one after another would leave the cluster idle. Here every zone is cut
+into chunks of rows, which form bundles of bounded size, and its trees into groves. Splits are chosen from
+histograms by tree, node, feature and bin. These are far larger than the rows that they count, so they stay
+in their task if the zone fits into one bundle. A longer zone takes one pass per level, which merges the
+histograms of its bundles; both ways give the same trees.
 
-Fitting thousands of MLlib forests one after another would leave the cluster idle. Here every zone, of any
-size, is cut into chunks of rows, and its trees into groves. A pass joins chunks with groves, adds each
-chunk up by tree, node, feature and bin, and merges these histograms per grove to choose the next splits.
 Bootstraps follow a row's position in its zone, and labels are summed as whole numbers, so a zone's forest
 depends neither on other zones nor on the partitioning.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterwatt.cluster import ship_package, task_count
+from quarterwatt.cluster import prepare_worker, ship_package, task_count
 from quarterwatt.columns import ACTUAL, PREDICTED, ZONE
 from quarterwatt.features.feature_set import FeatureSet
 from quarterwatt.models.forest import ForestSettings
@@ -26,10 +29,16 @@ from quarterwatt.operators.timeline import POSITION
 from quarterwatt.storage.workspace import materialize
 
 CHUNK_ROWS = 4_096
+BUNDLE_CHUNKS = 256
 GROVE_TREES = 20
 
+_DRAWS_AT_ONCE = 8_192
+_DRAW_BITS = 26
 _LABEL_UNIT = 1e-3
 _GROVE = [ZONE, "grove"]
+_BUNDLE = [*_GROVE, "bundle"]
+_NODES = f"{ZONE} bigint, grove bigint, nodes binary"
+_VOTES = f"{ZONE} bigint, {POSITION} bigint, {ACTUAL} double, total double, voters bigint"
 
 # A grove is an array of these as [tree, node]. The root is node 1, and the children of n are 2n and 2n + 1.
 # A row goes right if its bin of `feature` is at least `cut`; a `cut` of 0 marks a leaf.
@@ -38,35 +47,44 @@ _NODE = np.dtype([("feature", "i2"), ("cut", "i2"), ("mean", "f8")])
 _CELL = np.dtype([("cell", "i8"), ("totals", "f8", 3)])
 
 
+class _Sample(NamedTuple):
+    """The rows that some trees of a grove drew, once for each tree: its bins as [feature, row], draws and label."""
+
+    trees: slice
+    owners: np.ndarray
+    bins: np.ndarray
+    draws: np.ndarray
+    labels: np.ndarray
+
+
 def predict_per_zone(
-    rows: DataFrame, features: FeatureSet, settings: ForestSettings, chunk_rows: int = CHUNK_ROWS
+    rows: DataFrame,
+    features: FeatureSet,
+    settings: ForestSettings,
+    chunk_rows: int = CHUNK_ROWS,
+    bundle_chunks: int = BUNDLE_CHUNKS,
 ) -> DataFrame:
     """`actual` and `predicted` for the test rows of every zone that has training rows.
 
-    `rows` is a stored result of `split_in_time`.
+    `rows` is a stored result of `split_in_time`. A task holds up to `bundle_chunks` chunks at a time.
     """
     ship_package(rows.sparkSession)
-    tasks = task_count(rows.sparkSession, rows.count() * settings.trees, least=50_000, most=20_000_000)
+    tasks = task_count(rows.sparkSession, rows.count() * settings.trees, least=50_000, most=5_000_000)
+    numbers = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(math.ceil(settings.trees / GROVE_TREES) - 1)))
     chunks = materialize(_binned_chunks(rows, features, settings, chunk_rows))
+    long_zones = chunks.where(F.col("chunk") >= bundle_chunks).select(ZONE).distinct()
 
-    def meet(split: str, groves: DataFrame, step: Callable[[dict], dict], schema: str) -> DataFrame:
-        pairs = part(chunks, split).join(groves, ZONE).repartition(tasks, *_GROVE, "chunk")
-        return pairs.mapInArrow(partial(_for_each_row, step), f"{ZONE} bigint, {schema}")
-
-    def split_nodes(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes = _next_level(*_merge_histograms(parts), len(features.names), settings)
-        yield pa.record_batch({ZONE: [key[0]], "grove": [key[1]], "nodes": [nodes.tobytes()]})
-
-    numbers = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(math.ceil(settings.trees / GROVE_TREES) - 1)))
-    roots = F.lit(np.zeros((GROVE_TREES, 2), _NODE).tobytes())
-    groves = part(chunks, TRAIN).select(ZONE).distinct().select(ZONE, numbers.alias("grove"), roots.alias("nodes"))
-    for _ in range(settings.max_depth):
-        counted = meet(TRAIN, groves, partial(_histogram, settings), "grove bigint, nodes binary, cells binary")
-        by_grove = counted.repartition(tasks, *_GROVE).groupBy(*_GROVE)
-        groves = materialize(by_grove.applyInArrow(split_nodes, f"{ZONE} bigint, grove bigint, nodes binary"))
+    def per_grove(some: DataFrame) -> DataFrame:
+        return some.select("*", F.floor(F.col("chunk") / bundle_chunks).alias("bundle"), numbers.alias("grove"))
 
-    votes = meet(TEST, groves, _vote, f"{POSITION} bigint, {ACTUAL} double, total double, voters bigint")
-    return votes.groupBy(ZONE, POSITION, ACTUAL).agg(F.try_divide(F.sum("total"), F.sum("voters")).alias(PREDICTED))
+    if long_zones.isEmpty():
+        votes = _votes_in_one_pass(per_grove(chunks), settings, tasks)
+    else:
+        short, long = (per_grove(chunks.join(long_zones, ZONE, how)) for how in ("left_anti", "left_semi"))
+        by_levels = _votes_by_levels(long, len(features.names), settings, tasks)
+        votes = _votes_in_one_pass(short, settings, tasks).unionByName(by_levels)
+    mean = F.try_divide(F.sum("total"), F.sum("voters"))
+    return materialize(votes.groupBy(ZONE, POSITION, ACTUAL).agg(mean.alias(PREDICTED)))
 
 
 def bootstraps(settings: ForestSettings, grove: int, chunk: int, rows: int) -> np.ndarray:
@@ -96,47 +114,117 @@ def _binned_chunks(rows: DataFrame, features: FeatureSet, settings: ForestSettin
     return chunks.select(ZONE, SPLIT, "chunk", f"rows.{POSITION}", "rows.label", bins)
 
 
-def _for_each_row(step: Callable[[dict], dict], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for index in range(len(batch)):
-            yield pa.record_batch(step(batch.slice(index, 1).to_pylist()[0]))
-
-
-def _descend(pair: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A grove's nodes, a chunk's bins as [feature, row], and the node that each row reaches as [tree, row]."""
-    nodes = np.frombuffer(pair["nodes"], _NODE).reshape(GROVE_TREES, -1)
-    bins = np.frombuffer(pair["bins"], np.int16).reshape(-1, len(pair["label"]))
-    reached = np.ones((GROVE_TREES, bins.shape[1]), np.int64)
-    while (cuts := np.take_along_axis(nodes["cut"], reached, 1)).any():
-        values = np.take_along_axis(bins, np.take_along_axis(nodes["feature"], reached, 1), 0)
-        reached = np.where(cuts > 0, 2 * reached + (values >= cuts), reached)
-    return nodes, bins, reached
-
-
-def _histogram(settings: ForestSettings, pair: dict) -> dict:
-    """The occupied cells of a chunk in the nodes of a grove's newest level."""
-    nodes, bins, reached = _descend(pair)
-    draws = bootstraps(settings, pair["grove"], pair["chunk"], bins.shape[1])
-    trees, rows = np.nonzero((draws > 0) & (reached >= nodes.shape[1] // 2))
-    occupied, slots = np.unique(trees * nodes.shape[1] + reached[trees, rows], return_inverse=True)
-    per_node = len(bins) * settings.max_bins
-    cells = (slots * per_node + np.arange(0, per_node, settings.max_bins)[:, None] + bins[:, rows]).ravel()
-    weights = draws[trees, rows]
-    labels = np.rint(np.array(pair["label"]) / _LABEL_UNIT)[rows]
-    counts = np.bincount(cells)
-    used = np.flatnonzero(counts)
-    found = np.empty(len(used), _CELL)
-    found["cell"] = occupied[used // per_node] * per_node + used % per_node
-    sums = (np.bincount(cells, np.tile(values, len(bins)))[used] for values in (weights, weights * labels))
-    found["totals"] = np.column_stack([counts[used], *sums])
-    return {ZONE: [pair[ZONE]], "grove": [pair["grove"]], "nodes": [pair["nodes"]], "cells": [found.tobytes()]}
+def _votes_in_one_pass(chunks: DataFrame, settings: ForestSettings, tasks: int) -> DataFrame:
+    """Grow and apply each grove where its zone's only bundle lies."""
+
+    def grow(sample: _Sample) -> np.ndarray:
+        nodes = np.zeros((GROVE_TREES, 2), _NODE)[sample.trees]
+        for _ in range(settings.max_depth):
+            nodes = _next_level(nodes, *_histogram(nodes, sample, settings), len(sample.bins), settings)
+        return nodes
+
+    def grow_and_vote(bundle: list[dict]) -> dict:
+        train, test = ([chunk for chunk in bundle if chunk[SPLIT] == split] for split in (TRAIN, TEST))
+        return _vote(np.vstack([grow(sample) for sample in _samples(train, settings)]), test) if test else {}
+
+    return _for_each_bundle(chunks, tasks, grow_and_vote, _VOTES)
+
+
+def _votes_by_levels(chunks: DataFrame, width: int, settings: ForestSettings, tasks: int) -> DataFrame:
+    """Grow all groves by one level per pass, from the merged histograms of their bundles, and apply them."""
+
+    def meet(split: str, groves: DataFrame, step: Callable[[np.ndarray, list[dict]], dict], schema: str) -> DataFrame:
+        pairs = part(chunks, split).join(groves, _GROVE)
+        return _for_each_bundle(pairs, tasks, lambda bundle: step(_nodes(bundle[0]["nodes"]), bundle), schema)
+
+    def count_cells(nodes: np.ndarray, bundle: list[dict]) -> dict:
+        packed = []
+        for sample in _samples(bundle, settings):
+            cells, totals = _histogram(nodes[sample.trees], sample, settings)
+            found = np.empty(len(cells), _CELL)
+            found["cell"] = cells + sample.trees.start * nodes.shape[1] * width * settings.max_bins
+            found["totals"] = totals.T
+            packed.append(found.tobytes())
+        return {name: [bundle[0][name]] for name in (*_GROVE, "nodes")} | {"cells": [b"".join(packed)]}
+
+    def split_nodes(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nodes = _next_level(*_merge_histograms(parts), width, settings)
+        yield pa.record_batch({ZONE: [key[0]], "grove": [key[1]], "nodes": [nodes.tobytes()]})
+
+    roots = F.lit(np.zeros((GROVE_TREES, 2), _NODE).tobytes())
+    groves = part(chunks, TRAIN).select(_GROVE).distinct().withColumn("nodes", roots)
+    for _ in range(settings.max_depth):
+        counted = meet(TRAIN, groves, count_cells, f"{_NODES}, cells binary")
+        groves = materialize(counted.repartition(tasks, *_GROVE).groupBy(*_GROVE).applyInArrow(split_nodes, _NODES))
+    return meet(TEST, groves, _vote, _VOTES)
+
+
+def _for_each_bundle(chunks: DataFrame, tasks: int, step: Callable[[list[dict]], dict], schema: str) -> DataFrame:
+    """Apply a step to the chunks of each bundle and grove, in their order."""
+
+    def apply(bundle: pa.Table) -> pa.Table:
+        prepare_worker()
+        rows = bundle.drop_columns([POSITION, "label"]).to_pylist()
+        for row, positions, labels in zip(rows, bundle[POSITION], bundle["label"]):
+            row |= {POSITION: positions.values.to_numpy(), "label": labels.values.to_numpy(zero_copy_only=False)}
+        return pa.table(step(sorted(rows, key=lambda row: row["chunk"])))
+
+    return chunks.repartition(tasks, *_BUNDLE).groupBy(*_BUNDLE).applyInArrow(apply, schema)
+
+
+def _nodes(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, _NODE).reshape(GROVE_TREES, -1)
+
+
+def _bins_and_labels(chunks: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    bins = [np.frombuffer(chunk["bins"], np.int16).reshape(-1, len(chunk["label"])) for chunk in chunks]
+    return np.hstack(bins), np.concatenate([chunk["label"] for chunk in chunks])
+
+
+def _samples(chunks: list[dict], settings: ForestSettings) -> Iterator[_Sample]:
+    """A grove's bootstraps of the chunks, for as few trees at a time as keeps their histograms small."""
+    bins, labels = _bins_and_labels(chunks)
+    labels, at_once = np.rint(labels / _LABEL_UNIT), max(1, _DRAWS_AT_ONCE // len(labels))
+    per_chunk = (bootstraps(settings, chunk["grove"], chunk["chunk"], len(chunk["label"])) for chunk in chunks)
+    draws = np.hstack([counts.astype(np.uint8) for counts in per_chunk])
+    for first in range(0, GROVE_TREES, at_once):
+        trees = slice(first, first + at_once)
+        owners, rows = np.nonzero(draws[trees])
+        yield _Sample(trees, owners, bins.take(rows, axis=1), draws[trees][owners, rows].astype(float), labels[rows])
+
+
+def _descend(nodes: np.ndarray, trees: np.ndarray | int, bins: np.ndarray) -> np.ndarray:
+    """The node that each row reaches in its tree, for bins given as [feature, row]."""
+    rows, reached, roots = np.arange(bins.shape[1]), np.ones(bins.shape[1], np.intp), trees * nodes.shape[1]
+    all_cuts, columns = nodes["cut"].ravel(), nodes["feature"].astype(np.intp).ravel() * len(rows)
+    while (cuts := all_cuts.take(places := roots + reached)).any():
+        reached = np.where(cuts > 0, 2 * reached + (bins.take(columns.take(places) + rows) >= cuts), reached)
+    return reached
+
+
+def _histogram(nodes: np.ndarray, sample: _Sample, settings: ForestSettings) -> tuple[np.ndarray, np.ndarray]:
+    """The cells that a sample occupies in the newest level of its trees, in order, and their totals."""
+    reached, width = _descend(nodes, sample.owners, sample.bins), len(sample.bins)
+    rows = np.flatnonzero(reached >= nodes.shape[1] // 2)
+    places, per_node = (sample.owners * nodes.shape[1] + reached)[rows], width * settings.max_bins
+    is_occupied = np.bincount(places) > 0
+    cells = sample.bins.take(rows, axis=1) + ((is_occupied.cumsum() - 1) * per_node)[places]
+    cells += np.arange(0, per_node, settings.max_bins)[:, None]
+
+    # One sum counts both the rows, in its high bits, and their draws.
+    weights = sample.draws[rows] + 2**_DRAW_BITS, (sample.draws * sample.labels)[rows]
+    counts, labels = (np.bincount(cells.ravel(), np.tile(values, width)) for values in weights)
+    used = np.flatnonzero(counts > 0)
+    counts, labels = counts.take(used).astype(np.int64), labels.take(used).astype(np.int64)
+    skipped = (~is_occupied).cumsum()[is_occupied] * per_node
+    return used + skipped.take(used // per_node), np.array([counts >> _DRAW_BITS, counts & 2**_DRAW_BITS - 1, labels])
 
 
 def _merge_histograms(parts: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A grove's nodes, its occupied cells in order, and their totals. One chunk is held at a time."""
+    """A grove's nodes, its occupied cells in order, and their totals. One bundle is held at a time."""
     cells, totals = np.zeros(0, np.int64), np.zeros((3, 0))
     for batch in parts:
-        nodes = np.frombuffer(batch["nodes"][0].as_py(), _NODE).reshape(GROVE_TREES, -1)
+        nodes = _nodes(batch["nodes"][0].as_py())
         for packed in batch["cells"]:
             more = np.frombuffer(packed.as_py(), _CELL)
             cells, places = np.unique(np.append(cells, more["cell"]), return_inverse=True)
@@ -148,39 +236,48 @@ def _next_level(
     nodes: np.ndarray, cells: np.ndarray, totals: np.ndarray, width: int, settings: ForestSettings
 ) -> np.ndarray:
     """Split each node of the newest level where that removes most squared error, midway between occupied bins."""
-    series, firsts, sizes = np.unique(cells // settings.max_bins, return_index=True, return_counts=True)
-    running = totals.cumsum(axis=1)
-    left = running - np.repeat((running - totals)[:, firsts], sizes, axis=1)
-    whole = left[:, firsts + sizes - 1]
-    right = np.repeat(whole, sizes, axis=1) - left
-
-    cuts = np.flatnonzero(np.minimum(left[0], right[0]) >= max(1, settings.min_leaf_rows))
-    _, draws, labels = np.stack([left[:, cuts], right[:, cuts]], axis=1)
-    means, owners = labels / draws * _LABEL_UNIT, cells[cuts] // (width * settings.max_bins)
-    best = _first_best(owners, (means[0] - means[1]) ** 2 * draws.prod(axis=0, dtype=float) / draws.sum(axis=0))
-
-    grown = np.hstack([nodes, np.zeros_like(nodes)])
-    if nodes.shape[1] == 2:
+    grown, is_root = np.hstack([nodes, np.zeros_like(nodes)]), nodes.shape[1] == 2
+    if is_root:
         grown["mean"][:, 1] = np.nan
-        grown["mean"][series // (2 * width), 1] = whole[2] / whole[1] * _LABEL_UNIT
-    trees, parents = np.divmod(owners[best], nodes.shape[1])
-    feature, cut = np.divmod((cells[cuts[best]] + cells[cuts[best] + 1] + 1) // 2, settings.max_bins)
+    if not len(cells):
+        return grown
+
+    # Every feature of a node counts the same rows, so the running sums restart by the node's totals.
+    per_node = width * settings.max_bins
+    sizes = np.diff(cells.searchsorted(np.arange(nodes.size + 1) * per_node))
+    owners, sizes = np.flatnonzero(sizes), sizes[sizes > 0]
+    firsts = cells.searchsorted(owners[:, None] * per_node + np.arange(0, per_node, settings.max_bins))
+    whole = np.add.reduceat(totals, firsts[:, 0], axis=1) // width
+    left = totals.copy()
+    left[:, firsts.ravel()[1:]] -= whole.repeat(width, axis=1)[:, :-1]
+    right = whole.repeat(sizes, axis=1) - left.cumsum(axis=1, out=left)
+
+    draws = left[1].astype(float), np.maximum(right[1], 1).astype(float)
+    means = left[2] / draws[0] * _LABEL_UNIT, right[2] / draws[1] * _LABEL_UNIT
+    gains = (means[0] - means[1]) ** 2 * (draws[0] * draws[1]) / (draws[0] + draws[1])
+    gains *= np.minimum(left[0], right[0]) >= max(1, settings.min_leaf_rows)
+    best = _first_best(gains, firsts[:, 0], sizes)
+
+    if is_root:
+        grown["mean"][owners // 2, 1] = whole[2] / whole[1] * _LABEL_UNIT
+    trees, parents = np.divmod(cells[best] // per_node, nodes.shape[1])
+    feature, cut = np.divmod((cells[best] + cells[best + 1] + 1) // 2, settings.max_bins)
     grown["feature"][trees, parents], grown["cut"][trees, parents] = feature % width, cut
-    grown["mean"][trees, 2 * parents], grown["mean"][trees, 2 * parents + 1] = means[:, best]
+    grown["mean"][trees, 2 * parents], grown["mean"][trees, 2 * parents + 1] = means[0][best], means[1][best]
     return grown
 
 
-def _first_best(owners: np.ndarray, gains: np.ndarray) -> np.ndarray:
-    """For each owner with a positive gain, the index of its first highest one."""
-    highest = np.zeros(owners.max(initial=0) + 1)
-    np.maximum.at(highest, owners, gains)
-    best = np.flatnonzero((gains == highest[owners]) & (gains > 0))
-    return best[np.unique(owners[best], return_index=True)[1]]
+def _first_best(gains: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each run of gains that has a positive one, the index of its first highest."""
+    highest = np.maximum.reduceat(gains, firsts)
+    best = np.flatnonzero(gains == highest.repeat(sizes))
+    return best[best.searchsorted(firsts[highest > 0])]
 
 
-def _vote(pair: dict) -> dict:
-    """A grove's summed predictions for a chunk. A tree that drew no row of a tiny zone has no vote."""
-    nodes, _, reached = _descend(pair)
-    means = np.take_along_axis(nodes["mean"], reached, 1)
-    rows = {ZONE: np.full(means.shape[1], pair[ZONE]), POSITION: pair[POSITION], ACTUAL: pair["label"]}
+def _vote(nodes: np.ndarray, chunks: list[dict]) -> dict:
+    """A grove's summed predictions for some chunks. A tree that drew no row of a tiny zone has no vote."""
+    bins, labels = _bins_and_labels(chunks)
+    means = np.array([nodes["mean"][tree, _descend(nodes, tree, bins)] for tree in range(len(nodes))])
+    zones, positions = np.full(len(labels), chunks[0][ZONE]), np.concatenate([chunk[POSITION] for chunk in chunks])
+    rows = {ZONE: zones, POSITION: positions, ACTUAL: pa.array(labels, from_pandas=True)}
     return rows | {"total": np.nansum(means, axis=0), "voters": np.isfinite(means).sum(axis=0)}
