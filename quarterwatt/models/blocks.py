@@ -5,13 +5,13 @@ depend on the data. The blocks are kept in an RDD because a pass then needs neit
 conversion to Arrow, and because `treeReduce` adds the statistics up on the executors.
 """
 
-import gc
 import io
 import math
 import pickle
-from collections.abc import Callable, Iterator, Mapping
+import zlib
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.serializers import BatchedSerializer, CPickleSerializer
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterwatt.cluster import ship_package
+from quarterwatt.cluster import prepare_worker, ship_package
 from quarterwatt.storage import files
 from quarterwatt.validation import InputError
 
@@ -32,9 +32,7 @@ def cached_blocks(frame: DataFrame, pack: Callable[[pa.Table], Any], block_rows:
     ship_package(frame.sparkSession)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Workers collect garbage after every task. Sparing them the imported modules shortens each pass.
-        if not gc.get_freeze_count():
-            gc.freeze()
+        prepare_worker()
         for rows in _regroup(batches, block_rows):
             yield pa.record_batch({"block": [pickle.dumps(pack(rows))]})
 
@@ -52,15 +50,15 @@ def zippable(blocks: RDD) -> RDD:
 
 
 def add_up(statistics: RDD) -> np.ndarray:
-    """The sum of equally shaped arrays. Counts may travel in narrow types; they are added as doubles."""
+    """The sum of equally shaped arrays, as doubles. A task sends one sum, however many blocks it has."""
     depth = max(1, math.ceil(math.log(statistics.getNumPartitions(), _RESULTS_PER_REDUCER)))
-    return np.asarray(statistics.treeReduce(lambda a, b: np.add(a, b, dtype=np.float64), depth), np.float64)
+    sums = statistics.mapPartitions(_partition_sum)
+    return sums.treeReduce(lambda a, b: _Sum(a.values + b.values), depth).values.astype(np.float64)
 
 
 def tally(cells: np.ndarray, *shape: int) -> np.ndarray:
-    """A histogram of flat cell numbers, in the narrowest type that holds its counts."""
-    counts = np.bincount(cells, minlength=math.prod(shape))
-    return counts.astype(np.min_scalar_type(counts.max())).reshape(shape)
+    """A histogram of flat cell numbers."""
+    return np.bincount(cells, minlength=math.prod(shape)).reshape(shape)
 
 
 def save_arrays(spark: SparkSession, path: str, arrays: Mapping[str, Any]) -> None:
@@ -77,6 +75,32 @@ def load_arrays(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
     return dict(np.load(io.BytesIO(files.read_bytes(spark, path))))
 
 
+class _Sum(NamedTuple):
+    """A statistic on its way to the driver. Counts are mostly small or 0, so they travel narrowed and compressed."""
+
+    values: np.ndarray
+
+    def __reduce__(self) -> tuple:
+        if self.values.dtype.kind == "f" or self.values.min() < 0:
+            return _Sum, (self.values,)
+        narrow = self.values.astype(np.min_scalar_type(self.values.max())).reshape(-1, 1)
+        return _unpack_counts, (zlib.compress(narrow.view(np.uint8).T.tobytes(), 1), narrow.dtype, self.values.shape)
+
+
+def _unpack_counts(packed: bytes, kind: np.dtype, shape: tuple[int, ...]) -> _Sum:
+    by_significance = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(kind.itemsize, -1)
+    return _Sum(by_significance.T.copy().view(kind).astype(np.int64).reshape(shape))
+
+
+def _partition_sum(statistics: Iterable[np.ndarray]) -> Iterator[_Sum]:
+    prepare_worker()
+    total = None
+    for statistic in statistics:
+        total = statistic.astype(np.result_type(statistic, np.int64)) if total is None else total + statistic
+    if total is not None:
+        yield _Sum(total)
+
+
 def _regroup(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     pending: list[pa.RecordBatch] = []
     for batch in batches:
