@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterwatt.cluster import task_count, task_rows
 from quarterwatt.columns import ZONE
 from quarterwatt.features.histories import Histories
 from quarterwatt.functions.numbers import finite
@@ -30,17 +31,23 @@ def feature_drift(rows: DataFrame, is_recent: Column, features: Sequence[str]) -
     """
     keys, sides = [ZONE, "feature"], {"earlier": ~F.col("is_recent"), "recent": F.col("is_recent")}
     cents = (F.rint(finite(name) * 100).alias(name) for name in features)
-    counts = materialize(
-        rows.select(ZONE, is_recent.alias("is_recent"), *cents)
-        .unpivot([ZONE, "is_recent"], list(features), "feature", "cents")
-        .dropna(subset="cents")
-        .groupBy(*keys, "cents")
-        .agg(*(F.count_if(belongs).alias(side) for side, belongs in sides.items()))
-    )
+    values = rows.select(ZONE, is_recent.alias("is_recent"), *cents).withColumn("draw", F.hash(*features))
+    most = task_rows(rows.sparkSession)
+    tasks = task_count(rows.sparkSession, rows.count() * len(features), least=1 + most // 10, most=most)
+
+    # Values are counted within slices of zones, a few to a task, since an input split may hold very many.
+    zones = Timeline.measure(values, order=["draw"])
+    pairs = F.array(*(F.struct(F.lit(name).alias("feature"), F.col(name).alias("cents")) for name in features))
+    single = zones.deal(values, tasks).select("*", F.inline(pairs)).drop("draw", *features).dropna(subset="cents")
+    per_slice = single.groupBy(single.drop("is_recent").columns)
+    counts = materialize(zones.merge(per_slice.agg(*(F.count_if(sides[side]).alias(side) for side in sides))))
+
     totals = counts.groupBy(*keys).agg(*(F.sum(side).alias(f"{side}_rows") for side in sides))
     timeline = Timeline.measure(counts, keys=keys, order=["cents"])
+    dealt = timeline.deal(counts, tasks)
+    merged = dealt.groupBy(dealt.drop(*sides).columns).agg(*(F.sum(side).alias(side) for side in sides))
     surplus = F.try_divide("recent", "recent_rows") - F.try_divide("earlier", "earlier_rows")
-    gaps = timeline.number(timeline.attach(counts, totals).withColumn("surplus", surplus), weight="surplus")
+    gaps = timeline.number(timeline.attach(merged, totals).withColumn("surplus", surplus), weight="surplus")
     return gaps.groupBy(*keys, "earlier_rows", "recent_rows").agg(
         (F.sum(F.col("surplus") * F.col("cents")) / 100).alias("mean_shift"),
         F.round(F.max(F.abs(POSITION)), 9).alias("ks_distance"),
