@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterwatt.columns import PRICE, ROW_ID, STAMP, ZONE
-from quarterwatt.operators.versions import current_prices, stamped_rows
+from quarterwatt.operators.versions import stamped_rows, winning_rows
 
 RANK = "rank"
 
@@ -45,4 +45,4 @@ def _leading_prices(table: DataFrame, count: int, order: Column) -> DataFrame:
         .withColumn(RANK, F.dense_rank().over(in_split))
         .where(F.col(RANK) <= count)
     )
-    return leading_rows(current_prices(candidates), count, order)
+    return leading_rows(winning_rows(stamped_rows(candidates), [ZONE, STAMP], ROW_ID).drop(ROW_ID), count, order)

@@ -1,13 +1,18 @@
 """Choosing one version among the repeats and revisions of a row."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterwatt.cluster import task_count, task_rows
 from quarterwatt.columns import PRICE, ROW_ID, STAMP, ZONE
 from quarterwatt.functions.numbers import finite
 
+_SAMPLES_PER_TASK = 50
+_SOURCE = "_source"
+
 
 def winning_rows(rows: DataFrame, keys: Sequence[str], precedence: Column | str) -> DataFrame:
     """One row per key: the one with the highest precedence. Rows that tie must be copies.
@@ -19,6 +24,24 @@ def winning_rows(rows: DataFrame, keys: Sequence[str], precedence: Column | str)
     return rows.groupBy(*keys).agg(*values).select(rows.columns)
 
 
+def by_key(rows: DataFrame, keys: Sequence[str], size: int, pick: Callable[[DataFrame, list], DataFrame]) -> DataFrame:
+    """Apply `pick`, which keeps one row per given keys, to at most `size` stored rows whose keys mostly differ.
+
+    Ahead of a shuffle, such an aggregate saves nothing and holds a whole input split in memory. So large
+    inputs are first dealt by key to as many tasks as their size needs. If one key alone would fill a task,
+    its copies are thinned out split by split before they meet.
+    """
+    most = task_rows(rows.sparkSession)
+    if size <= most:
+        return pick(rows, list(keys))
+    tasks = task_count(rows.sparkSession, size, least=1, most=most)
+    sampled = rows.select(*keys).sample(min(1.0, _SAMPLES_PER_TASK / most), seed=0).groupBy(*keys).count()
+    if not sampled.where(F.col("count") >= _SAMPLES_PER_TASK).isEmpty():
+        apart = rows.withColumn(_SOURCE, F.spark_partition_id()).repartition(tasks, *keys, _SOURCE)
+        rows = pick(apart, [*keys, _SOURCE]).drop(_SOURCE)
+    return pick(rows.repartition(tasks, *keys), list(keys))
+
+
 def stamped_rows(table: DataFrame, values: Sequence[str] = (PRICE,), keys: Sequence[str] = (ZONE,)) -> DataFrame:
     """All versions in a stored table that have a stamp, with non-finite values made null."""
     return table.where(F.isnotnull(STAMP)).select(*keys, STAMP, ROW_ID, *(finite(name).alias(name) for name in values))
@@ -26,7 +49,8 @@ def stamped_rows(table: DataFrame, values: Sequence[str] = (PRICE,), keys: Seque
 
 def current_values(table: DataFrame, values: Sequence[str]) -> DataFrame:
     """A stored table as a clean series: one row per zone and stamp, from the latest load."""
-    return winning_rows(stamped_rows(table, values), [ZONE, STAMP], ROW_ID).drop(ROW_ID)
+    latest = partial(winning_rows, precedence=ROW_ID)
+    return by_key(stamped_rows(table, values), [ZONE, STAMP], table.count(), latest).drop(ROW_ID)
 
 
 def current_prices(table: DataFrame, name: str = PRICE) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quarterwatt.cluster import run_together
 from quarterwatt.columns import DATASET, PRICE, PRICE_DATASETS, STAMP, ZONE
 from quarterwatt.features.histories import delivered_dam, incoming_prices, series_of
-from quarterwatt.operators.versions import current_prices, overlay
+from quarterwatt.operators.versions import overlay
 from quarterwatt.sources.deliveries import parse_price_deliveries, read_deliveries
 from quarterwatt.sources.polls import last_published, parse_polls, read_polls
 from quarterwatt.sources.tables import ACTUALS, DAM_HISTORY, DAM_LATEST, FORECASTS, read_table, read_tables
@@ -22,6 +22,7 @@ from quarterwatt.storage.histories import (
     delivery_quarantine,
     feed_quarantine,
     merge_prices,
+    open_copied_history,
     open_price_history,
     price_history,
     quarantine_unusable_prices,
@@ -40,7 +41,7 @@ def dam_latest_merge(spark: SparkSession, data_dir: str, output_dir: str | None
     stored, latest = read_tables(spark, data_dir, DAM_HISTORY, DAM_LATEST)
     history, _ = run_together(
         spark,
-        lambda: open_price_history(folder, "dam", current_prices(stored)),
+        lambda: open_copied_history(folder, "dam", stored),
         lambda: quarantine_unusable_prices(folder, latest),
     )
     return merge_prices(history, delivered_dam(latest)).select(ZONE, STAMP, PRICE, CHANGE)
@@ -57,7 +58,7 @@ def feed_history_upsert(spark: SparkSession, data_dir: str, output_dir: str | No
     records, *histories = run_together(
         spark,
         lambda: materialize(parse_polls(read_polls(spark, data_dir, *stored))),
-        *(partial(open_price_history, folder, dataset, current_prices(table)) for dataset, table in stored.items()),
+        *(partial(open_copied_history, folder, dataset, table) for dataset, table in stored.items()),
     )
     incoming = last_published(records.where(F.isnull("reason")))
 

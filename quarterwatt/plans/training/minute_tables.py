@@ -11,12 +11,11 @@ from quarterwatt.features.histories import Histories, incoming_prices, series_of
 from quarterwatt.features.minute import MINUTE_COLUMNS, MINUTE_FEATURES, minute_training_rows
 from quarterwatt.features.refresh import MinuteStore
 from quarterwatt.operators.splits import SPLIT, THREE_WAY, split_in_time
-from quarterwatt.operators.versions import current_prices
 from quarterwatt.sources.deliveries import MISSING_COLUMN, parse_price_deliveries, read_deliveries
 from quarterwatt.sources.polls import parse_polls, read_polls
 from quarterwatt.sources.tables import DAM_LATEST, PRICE_HISTORIES, read_tables
 from quarterwatt.storage import files
-from quarterwatt.storage.histories import delivered_history, delivery_quarantine, open_price_history, store_parsed
+from quarterwatt.storage.histories import delivered_history, delivery_quarantine, open_copied_history, store_parsed
 from quarterwatt.storage.workspace import JobFolder, materialize
 from quarterwatt.validation import InputError
 
@@ -67,7 +66,7 @@ def minute_feature_refresh(spark: SparkSession, data_dir: str, output_dir: str |
     incoming, *histories = run_together(
         spark,
         lambda: materialize(incoming_prices(records, dam_latest)),
-        *(partial(open_price_history, folder, *each) for each in zip(PRICE_DATASETS, map(current_prices, stored))),
+        *(partial(open_copied_history, folder, *each) for each in zip(PRICE_DATASETS, stored)),
     )
     store = MinuteStore.open(folder, dict(zip(PRICE_DATASETS, histories)))
     store.merge(incoming)

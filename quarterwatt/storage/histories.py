@@ -8,7 +8,7 @@ from quarterwatt.columns import DATASET, PRICE, ROW_ID, STAMP, ZONE
 from quarterwatt.functions.clock import STORED_FIELDS, calendar
 from quarterwatt.functions.numbers import finite
 from quarterwatt.operators.incremental import Scope, blocks_of
-from quarterwatt.operators.versions import overlay
+from quarterwatt.operators.versions import current_prices, overlay
 from quarterwatt.storage.keyed_table import KeyedTable
 from quarterwatt.storage.workspace import JobFolder
 
@@ -72,6 +72,12 @@ def open_price_history(folder: JobFolder, name: str, initial: DataFrame) -> Keye
     return history
 
 
+def open_copied_history(folder: JobFolder, name: str, table: DataFrame) -> KeyedTable:
+    """A `price_history` of the job that starts from a stored price table. Later runs do not read that table."""
+    history = price_history(folder.spark, folder / name)
+    return history if history.exists() else open_price_history(folder, name, current_prices(table))
+
+
 def write_prices(history: KeyedTable, changes: DataFrame) -> DataFrame:
     """Upsert prices with their `change`, adding the stored date and clock fields."""
     return history.upsert(changes.withColumns(calendar(STAMP, *STORED_FIELDS)))
