@@ -20,7 +20,7 @@ from quarterwatt.functions.clock import (
 )
 from quarterwatt.functions.numbers import all_present, finite
 from quarterwatt.operators.timeline import Timeline
-from quarterwatt.operators.versions import stamped_rows
+from quarterwatt.operators.versions import by_key, stamped_rows
 from quarterwatt.sources.tables import (
     ACTUALS,
     DAM_HISTORY,
@@ -85,14 +85,11 @@ def timestamp_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     derived = calendar(STAMP, *STORED_FIELDS)
     intact = F.struct(*STORED_FIELDS) == F.struct(*(value.alias(name) for name, value in derived.items()))
-    return (
-        read_table(spark, data_dir, FORECASTS)
-        .where(F.isnotnull(STAMP))
-        .select(ROW_ID, ZONE, STAMP, finite(PRICE).alias(PRICE), (~intact).alias("repaired"))
-        .dropDuplicates([ROW_ID])
-        .withColumns(derived)
-        .select(ROW_ID, ZONE, STAMP, *STORED_FIELDS, PRICE, "repaired")
-    )
+    table = read_table(spark, data_dir, FORECASTS)
+    stamped = table.where(F.isnotnull(STAMP))
+    loads = stamped.select(ROW_ID, ZONE, STAMP, finite(PRICE).alias(PRICE), (~intact).alias("repaired"))
+    distinct = by_key(loads, [ROW_ID], table.count(), lambda rows, keys: rows.dropDuplicates(keys))
+    return distinct.withColumns(derived).select(ROW_ID, ZONE, STAMP, *STORED_FIELDS, PRICE, "repaired")
 
 
 def incomplete_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
