@@ -1,10 +1,12 @@
 """The shortcuts that make a boosting round cheap leave its results as they are."""
 
 import numpy as np
+import pytest
 
 from quarterwatt.features.feature_set import FeatureSet
 from quarterwatt.models import boosting
 from quarterwatt.models.blocks import zippable
+from quarterwatt.models.boosted_model import BINS, LEAVES
 from quarterwatt.models.boosting import BoostingSettings, fit_boosted
 
 FEATURES = FeatureSet(("signal", "noise"), "actual")
@@ -29,3 +31,27 @@ def test_looked_up_residual_cells_equal_computed_ones():
     residuals = random.normal(size=200_000) * 10 ** random.uniform(-4, 8, 200_000)
     residuals = np.append(residuals, [0.0, -0.0, 5e-324, 1e308, -1e308, np.inf, -np.inf])
     np.testing.assert_array_equal(boosting._residual_cells(residuals), boosting._RESIDUAL_GRID.cell(residuals))
+
+
+def test_passes_read_blocks_that_need_no_decompression(spark):
+    blocks = zippable(spark.sparkContext.parallelize([b"block"], 1))
+    level = blocks.getStorageLevel()
+    blocks.unpersist()
+    assert level.deserialized and level.useMemory and level.useDisk
+
+
+@pytest.mark.parametrize("step", [0.0, 0.125, 16.0])
+def test_rows_near_zero_give_all_changes_of_sign(step):
+    random = np.random.default_rng(0)
+    block = random.integers(0, BINS, (8, 20_000), np.uint8), random.integers(-200, 200, 20_000) / 8
+    branch = np.arange(BINS, dtype=np.uint8) // 16
+    leaves = np.arange(0, LEAVES, 8, np.uint8)[:, None] + branch
+    *pending, tree = (
+        boosting._Tree(root, branch, random.permutation(8), leaves, np.zeros(8), random.integers(-1, 2, LEAVES) * step)
+        for root in range(4)
+    )
+    before, after = (boosting._advance(trees, block) for trees in (pending, [*pending, tree]))
+    turned = boosting._count_turned(pending, tree, block)
+    change = boosting._count_root_signs(after) - boosting._count_root_signs(before)
+    np.testing.assert_array_equal(turned - turned[..., ::-1], change)
+    assert (len(boosting._within_reach([*pending, tree], block)[1]) < 1_000) == (step < 1)
