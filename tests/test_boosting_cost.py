@@ -55,3 +55,17 @@ def test_rows_near_zero_give_all_changes_of_sign(step):
     change = boosting._count_root_signs(after) - boosting._count_root_signs(before)
     np.testing.assert_array_equal(turned - turned[..., ::-1], change)
     assert (len(boosting._within_reach([*pending, tree], block)[1]) < 1_000) == (step < 1)
+
+
+@pytest.mark.parametrize(("rows", "spread"), [(0, 1), (3, 20), (50, 0.02), (50, 20), (5_000, 20)])
+def test_tasks_send_few_cells_and_the_medians_stay_exact(rows, spread):
+    random, grid = np.random.default_rng(0), boosting._RESIDUAL_GRID
+    centres = random.normal(0, spread / 100, (LEAVES, 1))
+    tasks = [random.laplace(centres, spread, (LEAVES, rows * share)) for share in (0, 1, 1, 3)]
+    tasks[1][:4] += np.array([[-1e9], [-50], [50], [1e9]])
+    counts = [np.array([np.bincount(grid.cell(leaf), minlength=grid.size) for leaf in task]) for task in tasks]
+    rank_above_zero = np.ceil(5 * rows / 2) - (np.hstack(tasks) <= 0).sum(axis=1)
+    sent = [next(boosting._fold_tails(rank_above_zero, [whole])) for whole in counts]
+    np.testing.assert_array_equal(grid.quantile(sum(sent), 0.5), grid.quantile(sum(counts), 0.5))
+    np.testing.assert_array_equal(sum(sent).sum(axis=1), 5 * rows)
+    assert np.count_nonzero(sent) <= np.count_nonzero(counts) / (5 if rows > 1_000 else 1)
