@@ -29,7 +29,7 @@ def live_minute_rows(folder: JobFolder, data_dir: str) -> DataFrame:
     """`minute_serving_row` as a step of another job's run."""
     dam = read_table(folder.spark, data_dir, DAM_LATEST)
     polls = read_polls(folder.spark, data_dir, "forecast", "actual")
-    published = materialize(last_published(parse_polls(polls).where(F.isnotnull(STAMP))))
+    published = materialize(last_published(materialize(parse_polls(polls).where(F.isnotnull(STAMP)))))
     timeline = Timeline.measure(published, dam)
     forecast, actual = series_of(published, "forecast"), series_of(published, "actual")
     newest = newest_minute_rows(Histories(forecast, actual, price_versions(dam, timeline), timeline))

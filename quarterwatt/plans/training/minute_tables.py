@@ -65,7 +65,7 @@ def minute_feature_refresh(spark: SparkSession, data_dir: str, output_dir: str |
     records = parse_polls(read_polls(spark, data_dir, "forecast", "actual"))
     incoming, *histories = run_together(
         spark,
-        lambda: materialize(incoming_prices(records, dam_latest)),
+        lambda: materialize(incoming_prices(materialize(records), dam_latest)),
         *(partial(open_copied_history, folder, *each) for each in zip(PRICE_DATASETS, stored)),
     )
     store = MinuteStore.open(folder, dict(zip(PRICE_DATASETS, histories)))

@@ -1,5 +1,7 @@
 """Answers of the live feed: JSON payloads that list the newest records of one series."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from quarterwatt.cluster import spread
 from quarterwatt.columns import DATASET, PRICE, STAMP, ZONE
 from quarterwatt.functions.numbers import finite
 from quarterwatt.functions.parsing import parse_stamp
+from quarterwatt.operators.versions import by_key, winning_rows
 from quarterwatt.sources.tables import POLLS, REQUIRED_COLUMNS, read_table
 
 POLL_SCHEMA = "poll_id bigint, zone_id bigint, dataset string, payload string"
@@ -84,13 +87,19 @@ def last_publication_wins() -> Column:
 
 
 def last_published(records: DataFrame) -> DataFrame:
-    """One price per zone, dataset and stamp, as last published."""
-    return records.groupBy(ZONE, DATASET, STAMP).agg(F.max_by(PRICE, last_publication_wins()).alias(PRICE))
+    """One price per zone, dataset and stamp of stored records, as last published."""
+    return _published(records, last_publication_wins())
 
 
 def first_published_prices(records: DataFrame) -> DataFrame:
-    """One price per zone, dataset and stamp, as first published."""
-    return records.groupBy(ZONE, DATASET, STAMP).agg(F.max_by(PRICE, first_publication_wins()).alias(PRICE))
+    """One price per zone, dataset and stamp of stored records, as first published."""
+    return _published(records, first_publication_wins())
+
+
+def _published(records: DataFrame, precedence: Column) -> DataFrame:
+    keys = [ZONE, DATASET, STAMP]
+    versions = records.select(*keys, PRICE, "poll_id", "position")
+    return by_key(versions, keys, versions.count(), partial(winning_rows, precedence=precedence)).select(*keys, PRICE)
 
 
 def _results(payload: Column, element_type: str) -> Column:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterwatt.operators.versions import current_prices
+from quarterwatt.sources.polls import first_published_prices, last_published
 from tests.outputs import values
 
 
@@ -19,3 +20,16 @@ def test_no_task_holds_the_stamps_of_a_whole_split(spark, configure, capsys, cop
     assert plan.count("Exchange ") == plan.count(", 8), REPARTITION_BY_NUM") == shuffles
     assert "Aggregate" not in plan.rpartition("Exchange ")[2]
     assert values(prices, "price_eur_mwh") == list(range(copies - 1, 4_000))
+
+
+@pytest.mark.parametrize(("published", "winner"), [(first_published_prices, 0), (last_published, 2)])
+def test_no_task_sorts_the_feed_records_of_a_whole_split(spark, configure, capsys, published, winner):
+    configure("spark.quarterwatt.taskRows", 500)
+    keys = "id div 2000 as zone_id", "if(id < 3000, 'forecast', 'actual') as dataset"
+    versions = "id div 2 as poll_id", "int(id % 2) as position", "double(id) as price_eur_mwh"
+    prices = published(spark.range(4_000).selectExpr(*keys, "timestamp_seconds(id div 4) as datetime_utc", *versions))
+    prices.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange ") == plan.count(", 8), REPARTITION_BY_NUM") == 1
+    assert "Aggregate" not in plan.rpartition("Exchange ")[2]
+    assert values(prices, "price_eur_mwh") == list(range(winner, 4_000, 4))
